@@ -1,0 +1,50 @@
+"""Catalog lookups embedded in the plan.
+
+The tag catalog is a small dimension. When at most ``limit`` entries are collected
+(which proves the bound) they become a literal map, so per-row lookups are narrow
+projections with no join or shuffle. Callers fall back to a join when the bound fails.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_LOOKUP_LIMIT = 1_000
+
+
+@dataclass(frozen=True)
+class LookupMap:
+    """A literal map from a text key to a struct value, built from a bounded relation."""
+
+    expr: Column
+
+    def get(self, key: Column) -> Column:
+        return F.try_element_at(self.expr, key)
+
+
+def build_lookup(df: DataFrame, key: Column, value: Column, limit: int = DEFAULT_LOOKUP_LIMIT):
+    """A :class:`LookupMap` when ``df`` has at most ``limit`` rows, else None.
+
+    ``key`` must be distinct across rows; ``value`` is a struct column.
+    """
+    if limit <= 0:
+        return None
+    rows = df.select(key.alias("k"), value.alias("v")).limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    if not rows:
+        return None
+    value_type = df.select(value.alias("v")).schema["v"].dataType
+    parts: list[Column] = []
+    for row in rows:
+        parts.append(F.lit(row["k"]))
+        parts.append(F.lit(row["v"]).cast(value_type) if not isinstance(row["v"], tuple) else _struct_lit(row["v"], value_type))
+    return LookupMap(F.create_map(*parts))
+
+
+def _struct_lit(value, value_type) -> Column:
+    fields = value_type.fields
+    return F.struct(*[F.lit(value[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
