@@ -432,3 +432,76 @@ def keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "keyed_copy")
     result.write.parquet(out)
     return spark.read.parquet(out)
+
+
+# -- streaming -------------------------------------------------------------------------
+def streaming_gender_tagging(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender tags from the document stream merged into the profile; run, then restarted."""
+    from ruletag.streaming.gender_tagging import stream_gender_tags
+
+    tables = _tables(folder)
+    work = new_work_dir(spark, "streaming_gender_tagging")
+    store = ProfileStore(spark, f"{work}/profile", base=_profile_path(folder))
+    docs_path = tables.path("user_docs")
+    schema = spark.read.parquet(docs_path).schema
+    for _ in range(2):  # the second start resumes from the checkpoint and finds nothing new
+        stream_gender_tags(
+            spark, _catalog(spark, folder), tables, docs_path, schema, store, f"{work}/checkpoint", f"{work}/quarantine"
+        )
+    commit = store.compact({"step": "compact"})
+    return store.read_commit(commit) if commit is not None else store.current()
+
+
+def streaming_keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The mirror kept up to date from the document stream (latest document wins per id)."""
+    from ruletag.plans.store import VersionedTable
+    from ruletag.streaming.keyed_copy import mirror_after_copy, stream_keyed_copy
+
+    tables = _tables(folder)
+    work = new_work_dir(spark, "streaming_keyed_copy")
+    table = VersionedTable(spark, f"{work}/copies")
+    docs_path = tables.path("user_docs")
+    schema = spark.read.parquet(docs_path).schema
+    for _ in range(2):
+        stream_keyed_copy(spark, docs_path, schema, table, f"{work}/checkpoint")
+    result = mirror_after_copy(table, _read(spark, folder, "user_mirror"))
+    result.write.parquet(f"{work}/mirror")
+    return spark.read.parquet(f"{work}/mirror")
+
+
+def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile with a stream of mirror tag-set updates applied by user id."""
+    from ruletag.plans.store import VersionedTable
+    from ruletag.streaming.profile_upsert import profile_after_updates, stream_profile_updates
+
+    tables = _tables(folder)
+    work = new_work_dir(spark, "streaming_profile_upsert")
+    table = VersionedTable(spark, f"{work}/updates")
+    path = tables.path("user_mirror")
+    schema = spark.read.parquet(path).schema
+    for _ in range(2):
+        stream_profile_updates(spark, path, schema, table, f"{work}/checkpoint")
+    result = profile_after_updates(table, _read(spark, folder, "user_profile"))
+    result.write.parquet(f"{work}/profile")
+    return spark.read.parquet(f"{work}/profile")
+
+
+# -- mined tags ------------------------------------------------------------------------
+def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted gender for users whose code is unknown; hold-out accuracy saved beside it."""
+    from ruletag.operators.mining import infer_gender
+
+    result = infer_gender(latest_per_key(_read(spark, folder, "user_docs"), "id"))
+    work = new_work_dir(spark, "gender_inference")
+    metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_users": result.holdout_size}
+    files.publish_text(spark, f"{work}/metrics.json", json.dumps(metrics))
+    result.predictions.write.parquet(f"{work}/predictions")
+    result.release()
+    return spark.read.parquet(f"{work}/predictions")
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Demographic segment of every user (k-means over latest documents)."""
+    from ruletag.operators.mining import demographic_segments
+
+    return demographic_segments(latest_per_key(_read(spark, folder, "user_docs"), "id"))

@@ -60,3 +60,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     if not done:
         fs.delete(tmp, False)
     return done
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
