@@ -198,24 +198,22 @@ def exact_tag_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Users a gender run and an age run would tag or leave untagged."""
-    cat = _catalog(spark, folder)
-    g = descriptor_for(cat, GENDER_MODEL_ID)
-    a = descriptor_for(cat, AGE_MODEL_ID)
-    docs = _tables(folder).read(spark, g.source)
+    g = _prepared(spark, folder, GENDER)
+    a = _prepared(spark, folder, AGE_BAND)
+    docs = _tables(folder).read(spark, g.descriptor.source)
     return reports.model_coverage(
         docs,
-        g.key_field,
-        (GENDER_MODEL_ID, g.attribute_field, catalog_src.value_rules(cat, GENDER_MODEL_ID)),
-        (AGE_MODEL_ID, a.attribute_field, catalog_src.value_rules(cat, AGE_MODEL_ID)),
+        g.descriptor.key_field,
+        (GENDER_MODEL_ID, g.descriptor.attribute_field, g.rules),
+        (AGE_MODEL_ID, a.descriptor.attribute_field, a.rules),
     )
 
 
 def untagged_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users none of whose documents falls into an age band."""
-    cat = _catalog(spark, folder)
-    d = descriptor_for(cat, AGE_MODEL_ID)
-    docs = read_source(spark, d, _tables(folder))
-    return reports.untagged_users(docs, d.key_field, d.attribute_field, catalog_src.value_rules(cat, AGE_MODEL_ID))
+    p = _prepared(spark, folder, AGE_BAND)
+    d = p.descriptor
+    return reports.untagged_users(p.source, d.key_field, d.attribute_field, p.rules)
 
 
 # -- profile reports -------------------------------------------------------------------
@@ -487,21 +485,32 @@ def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- mined tags ------------------------------------------------------------------------
+def _latest_docs_persisted(spark, folder) -> DataFrame:
+    from pyspark import StorageLevel
+
+    return latest_per_key(_read(spark, folder, "user_docs"), "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted gender for users whose code is unknown; hold-out accuracy saved beside it."""
     from ruletag.operators.mining import infer_gender
 
-    result = infer_gender(latest_per_key(_read(spark, folder, "user_docs"), "id"))
+    latest = _latest_docs_persisted(spark, folder)
+    result = infer_gender(latest)
     work = new_work_dir(spark, "gender_inference")
     metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_users": result.holdout_size}
     files.publish_text(spark, f"{work}/metrics.json", json.dumps(metrics))
     result.predictions.write.parquet(f"{work}/predictions")
-    result.release()
+    latest.unpersist()
     return spark.read.parquet(f"{work}/predictions")
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Demographic segment of every user (k-means over latest documents)."""
+    """Demographic segment of every user (k-means over latest documents), saved as a table."""
     from ruletag.operators.mining import demographic_segments
 
-    return demographic_segments(latest_per_key(_read(spark, folder, "user_docs"), "id"))
+    latest = _latest_docs_persisted(spark, folder)
+    work = new_work_dir(spark, "user_segments")
+    demographic_segments(latest).write.parquet(f"{work}/segments")
+    latest.unpersist()
+    return spark.read.parquet(f"{work}/segments")

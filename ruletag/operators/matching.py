@@ -31,6 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ruletag.functions.dates import date_key
 from ruletag.functions.rules import attribute_text, range_end, range_start
+from ruletag.operators.literal import literal_frame
 
 DEFAULT_BROADCAST_LIMIT = 10_000
 # Number of split points used by the bucketed range join when rules are not broadcast.
@@ -58,12 +59,15 @@ class Rules:
 
 
 def bounded_rules(rules: DataFrame, schema: StructType, limit: int) -> Rules:
-    """Bring at most ``limit`` rules into a local relation; otherwise keep them distributed."""
+    """Bring at most ``limit`` rules into a local relation; otherwise keep them distributed.
+
+    The collected rows become a literal relation, so the broadcast side is built in the
+    JVM from the plan itself.
+    """
     if limit > 0:
         rows = rules.limit(limit + 1).collect()
         if len(rows) <= limit:
-            spark = rules.sparkSession
-            return Rules(spark.createDataFrame(rows, schema), True)
+            return Rules(literal_frame(rules.sparkSession, rows, schema), True)
     return Rules(rules, False)
 
 

@@ -9,14 +9,14 @@
   coded attributes (one-hot), each user tagged with a segment number.
 
 Both run as Spark ML pipelines over the latest document per user, so training and
-scoring are distributed and nothing but model coefficients reaches the driver.
+scoring are distributed and nothing but model coefficients reaches the driver. Both
+read their input several times (fit, score, predict); callers should persist it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -44,12 +44,6 @@ class GenderInference:
     predictions: DataFrame
     holdout_accuracy: float
     holdout_size: int
-    cached: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached per-user features once the predictions are written."""
-        if self.cached is not None:
-            self.cached.unpersist()
 
 
 def clean_name(username: Column) -> Column:
@@ -91,7 +85,7 @@ def infer_gender(latest_docs: DataFrame, num_features: int = 1 << 18) -> GenderI
         "gender",
         F.split(name, "").alias("chars"),
         name_edges(name).alias("edges"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     labelled = users.where(F.col("gender").isin(1, 2)).withColumn(
         "label", (F.col("gender") == 2).cast("double")
     )
@@ -111,7 +105,7 @@ def infer_gender(latest_docs: DataFrame, num_features: int = 1 << 18) -> GenderI
         (F.col("prediction").cast("int") + F.lit(1)).alias("predicted_gender"),
         F.array_max(probs).alias("confidence"),
     )
-    return GenderInference(predictions, accuracy, n, users)
+    return GenderInference(predictions, accuracy, n)
 
 
 CODE_COLUMNS = ("job", "marriage", "politicalFace", "nationality", "vipLevel")
@@ -146,6 +140,6 @@ def demographic_segments(latest_docs: DataFrame, k: int = 8, seed: int = 7) -> D
         inputCols=["_year", "_year_unknown", "_reg", *[f"_{c}_v" for c in CODE_COLUMNS]], outputCol="_raw"
     )
     scale = StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True)
-    kmeans = KMeans(k=k, seed=seed, maxIter=30)
+    kmeans = KMeans(k=k, seed=seed, maxIter=20, initSteps=2)
     model = Pipeline(stages=[onehot, assemble, scale, kmeans]).fit(prepared)
     return model.transform(prepared).select("userId", F.col("prediction").cast("int").alias("segment"))

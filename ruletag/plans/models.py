@@ -20,13 +20,21 @@ documents (tag null) so every seen user gets a row, range matchers keep matches
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ruletag.operators.catalog_checks import model_problems
+from ruletag.operators.catalog_checks import (
+    BAD_DESCRIPTOR,
+    DUPLICATE_VALUES,
+    NO_RULES,
+    model_problems,
+)
+from ruletag.operators.literal import literal_frame
 from ruletag.operators.matching import (
     DEFAULT_BROADCAST_LIMIT,
     exact_matches,
@@ -35,8 +43,14 @@ from ruletag.operators.matching import (
 )
 from ruletag.operators.profiles import MERGE, REPLACE, merged_profile
 from ruletag.plans.store import Commit, ProfileStore
-from ruletag.sources.catalog import value_rules
-from ruletag.sources.descriptors import SourceDescriptor, descriptor_for
+from ruletag.sources.catalog import MODEL_LEVEL, value_rules
+from ruletag.sources.descriptors import (
+    InvalidDescriptor,
+    SourceDescriptor,
+    descriptor_for,
+    descriptor_struct,
+    to_descriptor,
+)
 from ruletag.sources.tables import read_source
 
 Matcher = Callable[[DataFrame, DataFrame, SourceDescriptor], DataFrame]
@@ -104,14 +118,75 @@ class PreparedModel:
         return new_tag_sets(self.matches())
 
 
-def prepare(spark: SparkSession, model: TagModel, catalog: DataFrame, tables, *, validate: bool = True) -> PreparedModel:
-    """Validate a model and resolve its rules and source (lazy DataFrames)."""
-    if validate:
-        problems = model_problems(catalog, model.model_id)
-        if problems:
-            raise ModelRejected(model.model_id, problems)
-    descriptor = descriptor_for(catalog, model.model_id)
-    rules = value_rules(catalog, model.model_id)
+def _model_spec(catalog: DataFrame, model_id: int, limit: int):
+    """The model row, its parsed descriptor and its value rules in one small job.
+
+    Returns (own rows, child rows) or None when more than ``limit`` rows exist.
+    """
+    candidates = catalog.where((F.col("id") == model_id) | (F.col("pid") == model_id))
+    rows = (
+        candidates.select("id", "rule", "pid", "level", descriptor_struct(F.col("rule")).alias("d"))
+        .limit(limit + 2)
+        .collect()
+    )
+    if len(rows) > limit + 1:
+        return None
+    own = [r for r in rows if r["id"] == model_id]
+    children = [r for r in rows if r["pid"] == model_id]
+    return own, children
+
+
+def spec_problems(own: list, children: list) -> list[str]:
+    """The problems :func:`catalog_validation` reports for a model, from its collected rows."""
+    if not own or own[0]["level"] != MODEL_LEVEL:
+        return ["not_a_model"]
+    problems = []
+    if not own[0]["d"]["valid"]:
+        problems.append(BAD_DESCRIPTOR)
+    if not children:
+        problems.append(NO_RULES)
+    texts = Counter(r["rule"] for r in children if r["rule"] is not None)
+    if any(n > 1 for n in texts.values()):
+        problems.append(DUPLICATE_VALUES)
+    return sorted(problems)
+
+
+_RULES_SCHEMA = StructType([StructField("id", LongType()), StructField("rule", StringType())])
+
+
+def prepare(
+    spark: SparkSession,
+    model: TagModel,
+    catalog: DataFrame,
+    tables,
+    *,
+    validate: bool = True,
+    rule_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> PreparedModel:
+    """Validate a model and resolve its rules and source (lazy DataFrames).
+
+    A model with at most ``rule_limit`` rules is checked from one small collected job
+    and its rules become a local relation; larger rule sets stay distributed and are
+    checked with :func:`catalog_validation`.
+    """
+    spec = _model_spec(catalog, model.model_id, rule_limit)
+    if spec is not None:
+        own, children = spec
+        if validate:
+            problems = spec_problems(own, children)
+            if problems:
+                raise ModelRejected(model.model_id, problems)
+        if not own:
+            raise InvalidDescriptor(f"catalog has no model with id {model.model_id}")
+        descriptor = to_descriptor(model.model_id, own[0]["d"])
+        rules = literal_frame(spark, [(r["id"], r["rule"]) for r in children], _RULES_SCHEMA)
+    else:
+        if validate:
+            problems = model_problems(catalog, model.model_id)
+            if problems:
+                raise ModelRejected(model.model_id, problems)
+        descriptor = descriptor_for(catalog, model.model_id)
+        rules = value_rules(catalog, model.model_id)
     source = read_source(spark, descriptor, tables)
     return PreparedModel(model, descriptor, rules, source)
 

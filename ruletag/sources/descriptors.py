@@ -5,6 +5,7 @@ esIndex, esType and selectFields. Parsing runs as one Spark job over the whole c
 (higher-order functions, no Python per row):
 
 * each piece splits at its first ``=``; the value keeps any later ``=``;
+* pieces are matched with regular expressions, which stay inside generated code;
 * a repeated key takes its last value;
 * ``source`` is esIndex without one trailing ``/_doc``; ``fields`` is selectFields split
   at commas with each name trimmed;
@@ -50,67 +51,78 @@ class SourceDescriptor:
         return self.fields[1]
 
 
-def _pairs(rule: Column) -> Column:
-    pieces = F.split(rule, "##", -1)
-    return F.transform(
-        pieces,
-        lambda p: F.struct(
-            F.get(F.split(p, "=", 2), 0).alias("k"),
-            F.get(F.split(p, "=", 2), 1).alias("v"),
-            (F.instr(p, "=") > 0).alias("has_eq"),
-        ),
-    )
+# A piece's value runs to the next "##" or the end of the rule.
+_VALUE = r"((?:(?!##).)*)"
 
 
-def _last_value(pairs: Column, key: str) -> Column:
-    return F.try_element_at(F.filter(pairs, lambda x: x["k"] == F.lit(key)), F.lit(-1))["v"]
+def _value_of(rule: Column, key: str) -> Column:
+    """The value of the last piece whose key is ``key``, or null when no piece has that key.
 
+    The greedy prefix makes the match end at the last such piece; the value keeps any
+    later '=' since only the first '=' of a piece separates key and value.
+    """
+    present = rule.rlike(f"(?s)(^|##){key}=")
+    value = F.regexp_extract(rule, f"(?s)^(?:.*##)?{key}={_VALUE}(?:##.*)?$", 1)
+    return F.when(present, value)
 
-def parse_descriptors(rules: DataFrame) -> DataFrame:
-    """Parse (id, rule) rows into (id, inType, esNodes, esIndex, esType, source, fields, valid)."""
-    allowed = F.array(*[F.lit(k) for k in DESCRIPTOR_KEYS])
-    parsed = rules.select("id", "rule", _pairs(F.col("rule")).alias("_kv"))
-    values = {k: _last_value(F.col("_kv"), k) for k in DESCRIPTOR_KEYS}
-    valid = (
-        F.col("rule").isNotNull()
-        & F.forall("_kv", lambda x: x["has_eq"])
-        & F.forall("_kv", lambda x: F.array_contains(allowed, x["k"]))
-        & F.forall(allowed, lambda k: F.exists("_kv", lambda x: x["k"] == k))
-    )
-    return parsed.select(
-        F.col("id"),
+
+def _well_formed(rule: Column) -> Column:
+    """Every piece is ``key=value`` with one of the five keys, and all five keys occur."""
+    keys = "|".join(DESCRIPTOR_KEYS)
+    piece = f"(?:{keys})=(?:(?!##).)*"
+    shape = rule.rlike(f"(?s)^{piece}(?:##{piece})*$")
+    present = [rule.rlike(f"(?s)(^|##){k}=") for k in DESCRIPTOR_KEYS]
+    out = shape
+    for p in present:
+        out = out & p
+    return out
+
+
+def descriptor_struct(rule: Column) -> Column:
+    """The parsed descriptor as a struct (inType, esNodes, esIndex, esType, source, fields, valid)."""
+    values = {k: _value_of(rule, k) for k in DESCRIPTOR_KEYS}
+    return F.struct(
         values["inType"].alias("inType"),
         values["esNodes"].alias("esNodes"),
         values["esIndex"].alias("esIndex"),
         values["esType"].alias("esType"),
         F.regexp_replace(values["esIndex"], "/_doc$", "").alias("source"),
         F.transform(F.split(values["selectFields"], ",", -1), lambda f: F.trim(f)).alias("fields"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.coalesce(_well_formed(rule), F.lit(False)).alias("valid"),
     )
 
 
+def parse_descriptors(rules: DataFrame) -> DataFrame:
+    """Parse (id, rule) rows into (id, inType, esNodes, esIndex, esType, source, fields, valid)."""
+    return rules.select("id", descriptor_struct(F.col("rule")).alias("_d")).select("id", "_d.*")
+
+
 def source_descriptors(catalog: DataFrame) -> DataFrame:
     """Parsed descriptors of every model (level-4 row) in the catalog."""
     return parse_descriptors(catalog.where(F.col("level") == MODEL_LEVEL).select("id", "rule"))
 
 
-def descriptor_for(catalog: DataFrame, model_id: int) -> SourceDescriptor:
-    """Fetch and validate one model's descriptor (a single row reaches the driver)."""
-    rows = parse_descriptors(catalog.where(F.col("id") == model_id).select("id", "rule")).take(2)
-    if not rows:
-        raise InvalidDescriptor(f"catalog has no model with id {model_id}")
-    row = rows[0]
-    if not row["valid"]:
+def to_descriptor(model_id: int, parsed) -> SourceDescriptor:
+    """A validated :class:`SourceDescriptor` from a parsed descriptor row or struct."""
+    if parsed is None or not parsed["valid"]:
         raise InvalidDescriptor(f"model {model_id} has an invalid source descriptor")
-    fields = tuple(row["fields"])
+    fields = tuple(parsed["fields"])
     if len(fields) < 2 or any(f == "" for f in fields):
         raise InvalidDescriptor(f"model {model_id} must list a key field and an attribute field")
     return SourceDescriptor(
         model_id=model_id,
-        in_type=row["inType"],
-        nodes=row["esNodes"],
-        index=row["esIndex"],
-        doc_type=row["esType"],
-        source=row["source"],
+        in_type=parsed["inType"],
+        nodes=parsed["esNodes"],
+        index=parsed["esIndex"],
+        doc_type=parsed["esType"],
+        source=parsed["source"],
         fields=fields,
     )
+
+
+def descriptor_for(catalog: DataFrame, model_id: int) -> SourceDescriptor:
+    """Fetch and validate one model's descriptor (a single row reaches the driver)."""
+    rows = parse_descriptors(catalog.where(F.col("id") == model_id).select("id", "rule")).take(2)
+    if not rows:
+        raise InvalidDescriptor(f"catalog has no model with id {model_id}")
+    return to_descriptor(model_id, rows[0])
