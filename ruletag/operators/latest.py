@@ -24,4 +24,6 @@ def latest_per_key(
     rest = [c for c in columns if c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     latest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_latest"))
-    return latest.select(*[F.col("_latest")[c].alias(c) for c in columns])
+    # The key is taken from the grouping column itself so the result keeps the hash
+    # partitioning of the aggregate and a following keyed join or window needs no shuffle.
+    return latest.select(*[F.col(key) if c == key else F.col("_latest")[c].alias(c) for c in columns])

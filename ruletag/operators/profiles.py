@@ -60,19 +60,23 @@ class InvalidUpdates(ValueError):
     """Raised (inside the job) when updates have a null or repeated key."""
 
 
-def checked_updates(updates: DataFrame, key: str) -> DataFrame:
-    """Updates whose key column raises when null or repeated, checked as part of the plan.
+def update_check(key: str) -> Column:
+    """True for every update row; raises inside the job for a null or repeated key.
 
-    The count per key is a window over the key, so its hash partitioning and sort are
-    reused by the following join on the same key.
+    The count per key is a window over the key, so its partitioning and ordering are
+    reused by a following join on the same key; the key column itself is left as it is.
     """
-    counted = updates.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    checked = (
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+    return (
         F.when(F.col(key).isNull(), F.raise_error(F.lit(f"update with null {key}")))
-        .when(F.col("_n") > 1, F.raise_error(F.concat(F.lit(f"repeated update {key} "), F.col(key).cast("string"))))
-        .otherwise(F.col(key))
+        .when(repeated, F.raise_error(F.concat(F.lit(f"repeated update {key} "), F.col(key).cast("string"))))
+        .otherwise(F.lit(True))
     )
-    return counted.withColumn(key, checked.cast(updates.schema[key].dataType)).drop("_n")
+
+
+def checked_updates(updates: DataFrame, key: str) -> DataFrame:
+    """Updates that fail the job when read if a key is null or repeated."""
+    return updates.withColumn("_checked", update_check(key)).where(F.col("_checked")).drop("_checked")
 
 
 def upsert(
@@ -87,14 +91,18 @@ def upsert(
 
     A supplied null overwrites (columns are picked by a row-present marker, not by
     ``coalesce``). Target columns not supplied keep their values for existing keys and
-    are null for inserted keys. Keys only in the target are unchanged.
+    are null for inserted keys. Keys only in the target are unchanged. With ``validate``
+    the marker itself raises for a null or repeated update key, so the check runs in
+    the same job as the write and nothing is committed when it fails.
     """
     supplied = [c for c in (columns or updates.columns) if c != key]
-    upd = checked_updates(updates, key) if validate else updates
-    upd = upd.select(key, *[F.col(c).alias(f"_u_{c}") for c in supplied]).withColumn("_present", F.lit(True))
+    if not supplied:
+        raise ValueError("an upsert must supply at least one column besides the key")
+    marker = update_check(key) if validate else F.lit(True)
+    upd = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in supplied], marker.alias("_present"))
     if target is None:
-        return upd.select(key, *[F.col(f"_u_{c}").alias(c) for c in supplied])
-    out_cols = [c for c in target.columns]
+        return upd.select(key, *[F.when(F.col("_present"), F.col(f"_u_{c}")).alias(c) for c in supplied])
+    out_cols = list(target.columns)
     joined = target.join(upd, key, "full_outer")
     picked: list[Column] = []
     for c in out_cols:
@@ -104,7 +112,7 @@ def upsert(
             picked.append(F.when(F.col("_present"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
         else:
             picked.append(F.col(c))
-    extra = [F.col(f"_u_{c}").alias(c) for c in supplied if c not in out_cols]
+    extra = [F.when(F.col("_present"), F.col(f"_u_{c}")).alias(c) for c in supplied if c not in out_cols]
     return joined.select(*picked, *extra)
 
 
