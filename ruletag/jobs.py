@@ -173,9 +173,13 @@ def user_docs_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Documents the tagging jobs cannot use, with reasons; written to their own table."""
     docs = _read(spark, folder, "user_docs")
     rules = catalog_src.value_rules(_catalog(spark, folder), GENDER_MODEL_ID)
-    flagged = reports.quarantine_reasons(docs, rules)
+    from pyspark import StorageLevel
+
+    flagged = reports.quarantine_reasons(docs, rules).persist(StorageLevel.MEMORY_AND_DISK)
     out = new_work_dir(spark, "user_docs_quarantine")
     flagged.where(F.size("reasons") > 0).select("doc_id", "id", "reasons").write.parquet(f"{out}/quarantine")
+    flagged.where(F.size("reasons") == 0).select(*docs.columns).write.parquet(f"{out}/accepted")
+    flagged.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -191,8 +195,15 @@ def range_tag_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_tag_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's gender tags; users with no matching document get one null row."""
+    """Each user's gender tags; users with no matching document get one null row.
+
+    Documents whose code matches no rule (or whose key is null) are written to a side
+    table in the run's folder, so they can be inspected.
+    """
+    from ruletag.plans.models import quarantine_for
+
     p = _prepared(spark, folder, GENDER)
+    quarantine_for(p).write.parquet(f"{new_work_dir(spark, 'exact_tag_match')}/unmatched")
     return matches_with_unmatched(p.matches())
 
 

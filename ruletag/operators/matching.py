@@ -23,6 +23,7 @@ user key (a shared guest account) is combined map-side before the shuffle.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,12 @@ from ruletag.functions.rules import attribute_text, range_end, range_start
 from ruletag.operators.literal import literal_frame
 
 DEFAULT_BROADCAST_LIMIT = 10_000
-# Number of split points used by the bucketed range join when rules are not broadcast.
-RANGE_BUCKETS = 512
+# Range rules are tested against every document in a broadcast nested-loop join, so
+# fewer of them are broadcast; larger band sets use the bucketed join.
+RANGE_BROADCAST_LIMIT = 256
+# Bounds on the number of split points of the bucketed range join.
+MIN_RANGE_BUCKETS = 16
+MAX_RANGE_BUCKETS = 1024
 
 _EXACT_SCHEMA = StructType([StructField("_value", StringType()), StructField("tag", StringType())])
 _BAND_SCHEMA = StructType(
@@ -133,7 +138,7 @@ def range_matches(
         "userId",
         (date_key(F.col(attribute)) if key_column is None else key_column).alias("_key"),
     ).where(F.col("_key").isNotNull())
-    bands = bounded_rules(range_bands(rules), _BAND_SCHEMA, broadcast_limit)
+    bands = bounded_rules(range_bands(rules), _BAND_SCHEMA, min(broadcast_limit, RANGE_BROADCAST_LIMIT))
     if bands.small:
         cond = (F.col("_key") >= F.col("_start")) & (F.col("_key") <= F.col("_end"))
         return docs.join(bands.join_side(), cond, "inner").select("userId", "tag")
@@ -143,14 +148,17 @@ def range_matches(
 def _bucketed_range_matches(docs: DataFrame, bands: DataFrame) -> DataFrame:
     """Exact range join without broadcasting the bands: equi-join on a bucket number.
 
-    Split points are up to ``RANGE_BUCKETS`` distinct band starts picked by hash (a
-    distributed top-k, so no task sees all bands). Any choice of split points gives the
-    same rows; a hash sample spreads them like quantiles of the starts. bucket(x) counts
-    split points <= x, which never decreases as x grows, so start <= key <= end implies
-    bucket(start) <= bucket(key) <= bucket(end).
+    About sqrt(number of bands) distinct band starts are picked by hash as split points (a
+    distributed top-k, so no task sees all bands); each document then tests that many
+    split points and meets about as many candidate bands. Any choice of split points gives
+    the same rows; a hash sample spreads them like quantiles of the starts. bucket(x)
+    counts split points <= x, which never decreases as x grows, so start <= key <= end
+    implies bucket(start) <= bucket(key) <= bucket(end).
     """
     starts = bands.select(F.col("_start").alias("s")).distinct()
-    picked = starts.orderBy(F.xxhash64("s")).limit(RANGE_BUCKETS).collect()
+    n = starts.count()
+    buckets = max(MIN_RANGE_BUCKETS, min(MAX_RANGE_BUCKETS, int(math.sqrt(n)) + 1))
+    picked = starts.orderBy(F.xxhash64("s")).limit(buckets).collect()
     splits_list = sorted(row["s"] for row in picked)
     splits = F.array(*[F.lit(s) for s in splits_list]) if splits_list else F.array().cast("array<string>")
     keyed = docs.withColumn("_bucket", _bucket_of(F.col("_key"), splits))

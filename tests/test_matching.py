@@ -66,3 +66,25 @@ def test_scans_prune_and_push_filters(spark, sf001):
 
     plan = model_rows(catalog, 4)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(EqualTo(id,4),EqualTo(pid,4))]" in plan
+
+
+def test_many_bands_use_bucketed_join_and_match_brute_force(spark):
+    # One band per year and one per decade (overlapping), built from a rule, not typed in.
+    bands = [(1000 + y, f"{y}0101-{y}1231") for y in range(1900, 2200)]
+    bands += [(5000 + d, f"{d}0101-{d + 9}1231") for d in range(1900, 2200, 10)]
+    keys = ["1975-06-15", "1900-01-01", "2199-12-31", "1899-12-31", "2200-01-01", "1975-6-5", "19", "",
+            "1950/06/15", "2000-02-29 10:00:00", None, "abc", "1999-12-31T23:59:59Z"]
+    docs = [(i % 7, k) for i, k in enumerate(keys * 4)]
+    got = _set(range_matches(spark.createDataFrame(docs, "id bigint, birthday string"), "id", "birthday",
+                             spark.createDataFrame(bands, "id bigint, rule string")))
+    expected = set()
+    for uid, raw in docs:
+        if raw is None:
+            continue
+        key = raw[:10].replace("-", "")
+        for tag, rule in bands:
+            start, end = rule.split("-")[:2]
+            if start <= key <= end:
+                expected.add((uid, str(tag)))
+    assert sorted(set(got)) == sorted(expected)
+    assert len(bands) > 256
