@@ -268,6 +268,22 @@ def profile_tag_names(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_tag_names(_read(spark, folder, "user_profile"), _catalog(spark, folder))
 
 
+def model_tag_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Holders of each model's tags and their share of all stored profiles."""
+    return reports.model_tag_shares(_read(spark, folder, "user_profile"), _catalog(spark, folder))
+
+
+def stale_gender_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored gender tags that the user's latest document no longer gives."""
+    p = _prepared(spark, folder, GENDER)
+    d = p.descriptor
+    raw = _tables(folder).read(spark, d.source).select(*dict.fromkeys([*d.fields, "modified", "doc_id"]))
+    latest = latest_per_key(raw, d.key_field).select(*d.fields)
+    now = GENDER.matcher(latest, p.rules, d)
+    tags = p.rules.select(F.col("id").cast("string").alias("tag"))
+    return reports.stale_model_tags(_read(spark, folder, "user_profile"), now, tags)
+
+
 # -- profile runs ----------------------------------------------------------------------
 def _store(spark, folder, name, base=None) -> ProfileStore:
     return ProfileStore(spark, new_work_dir(spark, name), base=_profile_path(folder) if base is None else base)

@@ -175,3 +175,34 @@ def quarantine_reasons(docs: DataFrame, gender_rules: DataFrame, broadcast_limit
         )
     )
     return tagged.withColumn("reasons", F.array_sort(reasons)).drop("_value", "_hit")
+
+
+def model_tag_shares(profile: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(model_id, tag_id, name, users, share): holders of each value-rule tag and their share of profiles.
+
+    Tags are clean tokens equal to a level-5 catalog id; ``share`` divides by the number
+    of profile rows. Counting happens per token before the (small) catalog join.
+    """
+    counts = profile_tags_long(profile).groupBy("tag_id").agg(F.count(F.lit(1)).alias("users"))
+    values = catalog.where(F.col("level") == VALUE_LEVEL).select(
+        F.col("pid").alias("model_id"), F.col("id").cast("string").alias("tag_id"), "name"
+    )
+    total = profile.select(F.count(F.lit(1))).scalar()
+    joined = counts.join(values, "tag_id", "inner")
+    return joined.select("model_id", "tag_id", "name", "users", (F.col("users") / total).alias("share"))
+
+
+def stale_model_tags(profile: DataFrame, latest_matches: DataFrame, model_tags: DataFrame) -> DataFrame:
+    """(userId, stale): a model's stored tags that the user's current data no longer gives.
+
+    ``latest_matches`` holds (userId, tag) from the user's latest document (tag null when
+    nothing matched); ``model_tags`` the model's tag ids (tag). Only users with both a
+    stored profile and a latest document are checked.
+    """
+    current = latest_matches.groupBy("userId").agg(F.collect_set("tag").alias("_now"))
+    owned = model_tags.select(F.col("tag").alias("tag_id")).distinct()
+    held = profile_tags_long(profile).join(F.broadcast(owned), "tag_id", "inner")
+    per_user = held.groupBy("userId").agg(F.collect_set("tag_id").alias("_held"))
+    joined = per_user.join(current, "userId", "inner")
+    stale = F.array_sort(F.array_except("_held", "_now"))
+    return joined.select("userId", stale.alias("stale")).where(F.size("stale") > 0)
