@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from ruletag.operators.matching import new_tag_sets
 from ruletag.plans.models import GENDER, PreparedModel, TagModel, prepare, quarantine_for
-from ruletag.plans.store import TAG_DELTA, ProfileStore
-from ruletag.streaming.sinks import file_stream, batch_committer, run_until_caught_up
+from ruletag.plans.store import TAG_DELTA, ProfileStore, VersionedTable
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
+
+QUARANTINE = "quarantine"
 
 
 def stream_model_tags(
@@ -37,6 +39,8 @@ def stream_model_tags(
     """Process every available document file into tag deltas of ``store``, then stop.
 
     Restarting with the same ``checkpoint`` resumes after the last processed batch.
+    Quarantined documents are committed per batch to a versioned table at
+    ``quarantine_dir`` (read it with :func:`quarantined`).
     """
     prepared = prepare(spark, model, catalog, tables)
     d = prepared.descriptor
@@ -48,10 +52,16 @@ def stream_model_tags(
 
     commit_tags = batch_committer(store, stream_name, TAG_DELTA, tags_of)
 
+    def held_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        return quarantine_for(PreparedModel(model, d, rules, batch))
+
+    commit_held = None
+    if quarantine_dir is not None:
+        commit_held = batch_committer(VersionedTable(spark, quarantine_dir), stream_name, QUARANTINE, held_of)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if quarantine_dir is not None:
-            held = quarantine_for(PreparedModel(model, d, rules, batch))
-            held.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        if commit_held is not None:
+            commit_held(batch, batch_id)
         commit_tags(batch, batch_id)
 
     query = (
@@ -68,6 +78,9 @@ def stream_gender_tags(spark, catalog, tables, docs_path, docs_schema, store, ch
     stream_model_tags(spark, GENDER, catalog, tables, docs_path, docs_schema, store, checkpoint, quarantine_dir, **kw)
 
 
-def quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """All quarantined documents written so far."""
-    return spark.read.parquet(quarantine_dir).drop("batch")
+def quarantined(spark: SparkSession, quarantine_dir: str, stream_name: str = "docs") -> DataFrame | None:
+    """All quarantined documents of committed batches (None before the first batch)."""
+    versions = batch_versions(VersionedTable(spark, quarantine_dir), stream_name)
+    if not versions:
+        return None
+    return spark.read.parquet(*[c.path for c in versions])

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.profiles import upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import file_stream, batch_committer, batch_versions, run_until_caught_up
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
 
 LATEST_DOCS = "latest_docs"
 COPIED = ("id", "birthday", "modified", "doc_id")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ruletag.operators.profiles import checked_updates, upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import file_stream, batch_committer, batch_versions, run_until_caught_up
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
 
 TAG_UPDATES = "tag_updates"
 

@@ -56,3 +56,18 @@ def test_profile_upsert_stream(spark, sf001):
     stream_profile_updates(spark, upd_dir, schema, table, f"{work}/cp", max_files_per_trigger=1)
     got = profile_after_updates(table, spark.read.parquet(tables.path("user_profile")))
     assert _rows(got) == _rows(jobs.profile_upsert(spark, sf001))
+
+
+def test_gender_stream_quarantine_matches_batch(spark, sf001):
+    from ruletag.plans.models import GENDER, prepare, quarantine_for
+    from ruletag.streaming.gender_tagging import quarantined
+
+    tables = ParquetTables(sf001)
+    docs_dir, schema = _split_copy(spark, tables.path("user_docs"), 3)
+    work = tempfile.mkdtemp(prefix="ruletag-stream-")
+    store = ProfileStore(spark, f"{work}/profile", base=tables.path("user_profile"))
+    catalog = spark.read.parquet(tables.path("tag_catalog"))
+    stream_gender_tags(spark, catalog, tables, docs_dir, schema, store, f"{work}/cp", f"{work}/q", max_files_per_trigger=1)
+    held = quarantined(spark, f"{work}/q")
+    batch = quarantine_for(prepare(spark, GENDER, catalog, tables))
+    assert _rows(held.select("id", "gender", "reasons")) == _rows(batch.select("id", "gender", "reasons"))
