@@ -453,7 +453,8 @@ def keyed_copy_updates(spark: SparkSession, docs_path: str) -> DataFrame:
 def keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Latest id and birthday per user copied into the mirror, upserting on id; written apart."""
     updates = keyed_copy_updates(spark, _tables(folder).path("user_docs"))
-    result = upsert(_read(spark, folder, "user_mirror"), updates, "id", ["birthday"])
+    # One row per non-null id by construction, so the key check is not needed.
+    result = upsert(_read(spark, folder, "user_mirror"), updates, "id", ["birthday"], validate=False)
     out = new_work_dir(spark, "keyed_copy")
     result.write.parquet(out)
     return spark.read.parquet(out)

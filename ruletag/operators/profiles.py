@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.functions.tags import clean_tokens, merge_tag_sets, raw_token_set, tag_text
@@ -60,23 +60,25 @@ class InvalidUpdates(ValueError):
     """Raised (inside the job) when updates have a null or repeated key."""
 
 
-def update_check(key: str) -> Column:
-    """True for every update row; raises inside the job for a null or repeated key.
+def with_update_check(updates: DataFrame, key: str, name: str = "_present") -> DataFrame:
+    """Add ``name``: True on every row, raising inside the job for a null or repeated key.
 
-    The count per key is a window over the key, so its partitioning and ordering are
-    reused by a following join on the same key; the key column itself is left as it is.
+    Repeats are found with a partially aggregated count per key (a hot key costs one row
+    per input partition, never a buffered group), joined back on the key. The join
+    leaves the updates hash-partitioned on the key, so a following keyed join reuses it.
     """
-    repeated = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
-    return (
+    counts = updates.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    check = (
         F.when(F.col(key).isNull(), F.raise_error(F.lit(f"update with null {key}")))
-        .when(repeated, F.raise_error(F.concat(F.lit(f"repeated update {key} "), F.col(key).cast("string"))))
+        .when(F.col("_n") > 1, F.raise_error(F.concat(F.lit(f"repeated update {key} "), F.col(key).cast("string"))))
         .otherwise(F.lit(True))
     )
+    return updates.join(counts, key, "left").withColumn(name, check).drop("_n")
 
 
 def checked_updates(updates: DataFrame, key: str) -> DataFrame:
     """Updates that fail the job when read if a key is null or repeated."""
-    return updates.withColumn("_checked", update_check(key)).where(F.col("_checked")).drop("_checked")
+    return with_update_check(updates, key, "_checked").where(F.col("_checked")).drop("_checked")
 
 
 def upsert(
@@ -98,8 +100,8 @@ def upsert(
     supplied = [c for c in (columns or updates.columns) if c != key]
     if not supplied:
         raise ValueError("an upsert must supply at least one column besides the key")
-    marker = update_check(key) if validate else F.lit(True)
-    upd = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in supplied], marker.alias("_present"))
+    checked = with_update_check(updates, key) if validate else updates.withColumn("_present", F.lit(True))
+    upd = checked.select(key, *[F.col(c).alias(f"_u_{c}") for c in supplied], "_present")
     if target is None:
         return upd.select(key, *[F.when(F.col("_present"), F.col(f"_u_{c}")).alias(c) for c in supplied])
     out_cols = list(target.columns)

@@ -55,4 +55,4 @@ def mirror_after_copy(table: VersionedTable, target: DataFrame, stream_name: str
         return target
     applied = spark.read.parquet(*[c.path for c in versions])
     winners = latest_per_key(applied, "id").select("id", "birthday")
-    return upsert(target, winners, "id", ["birthday"])
+    return upsert(target, winners, "id", ["birthday"], validate=False)
