@@ -12,12 +12,13 @@ from the checkpoint — equals one batch run over all documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ruletag.operators.matching import new_tag_sets
 from ruletag.plans.models import GENDER, PreparedModel, TagModel, prepare, quarantine_for
 from ruletag.plans.store import TAG_DELTA, ProfileStore, VersionedTable
-from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, start
 
 QUARANTINE = "quarantine"
 
@@ -34,11 +35,13 @@ def stream_model_tags(
     quarantine_dir: str | None = None,
     *,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
     stream_name: str = "docs",
-) -> None:
-    """Process every available document file into tag deltas of ``store``, then stop.
+) -> StreamingQuery | None:
+    """Tag arriving documents into tag deltas of ``store``.
 
-    Restarting with the same ``checkpoint`` resumes after the last processed batch.
+    By default every available file is processed and the call returns when done; with
+    a ``trigger`` the stream keeps running and its query is returned. Restarting with the same ``checkpoint`` resumes after the last processed batch.
     Quarantined documents are committed per batch to a versioned table at
     ``quarantine_dir`` (read it with :func:`quarantined`).
     """
@@ -64,18 +67,16 @@ def stream_model_tags(
             commit_held(batch, batch_id)
         commit_tags(batch, batch_id)
 
-    query = (
+    writer = (
         docs.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    return start(writer, trigger)
 
 
-def stream_gender_tags(spark, catalog, tables, docs_path, docs_schema, store, checkpoint, quarantine_dir=None, **kw) -> None:
+def stream_gender_tags(spark, catalog, tables, docs_path, docs_schema, store, checkpoint, quarantine_dir=None, **kw):
     """:func:`stream_model_tags` for the gender model."""
-    stream_model_tags(spark, GENDER, catalog, tables, docs_path, docs_schema, store, checkpoint, quarantine_dir, **kw)
+    return stream_model_tags(spark, GENDER, catalog, tables, docs_path, docs_schema, store, checkpoint, quarantine_dir, **kw)
 
 
 def quarantined(spark: SparkSession, quarantine_dir: str, stream_name: str = "docs") -> DataFrame | None:

@@ -11,12 +11,13 @@ The per-id document time lives in the committed versions, which survive restarts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.profiles import upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, start
 
 LATEST_DOCS = "latest_docs"
 COPIED = ("id", "birthday", "modified", "doc_id")
@@ -30,21 +31,20 @@ def stream_keyed_copy(
     checkpoint: str,
     *,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
     stream_name: str = "docs",
-) -> None:
-    """Process every available document file into latest-per-id versions, then stop."""
+) -> StreamingQuery | None:
+    """Copy arriving documents as latest-per-id versions (until caught up, or continuously with ``trigger``)."""
     docs = file_stream(spark, docs_path, docs_schema, max_files_per_trigger).select(*COPIED)
 
     def latest(batch: DataFrame, batch_id: int) -> DataFrame:
         return latest_per_key(batch, "id")
 
-    query = (
+    writer = (
         docs.writeStream.foreachBatch(batch_committer(table, stream_name, LATEST_DOCS, latest))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    return start(writer, trigger)
 
 
 def mirror_after_copy(table: VersionedTable, target: DataFrame, stream_name: str = "docs") -> DataFrame:

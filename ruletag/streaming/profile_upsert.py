@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ruletag.operators.profiles import checked_updates, upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, run_until_caught_up
+from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, start
 
 TAG_UPDATES = "tag_updates"
 
@@ -28,21 +29,20 @@ def stream_profile_updates(
     *,
     key_column: str = "id",
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
     stream_name: str = "updates",
-) -> None:
-    """Process every available update file into batch versions, then stop."""
+) -> StreamingQuery | None:
+    """Commit arriving updates as batch versions (until caught up, or continuously with ``trigger``)."""
     updates = file_stream(spark, updates_path, updates_schema, max_files_per_trigger).select(F.col(key_column).alias("userId"), "tagsId")
 
     def checked(batch: DataFrame, batch_id: int) -> DataFrame:
         return checked_updates(batch, "userId").withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
-    query = (
+    writer = (
         updates.writeStream.foreachBatch(batch_committer(table, stream_name, TAG_UPDATES, checked))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    return start(writer, trigger)
 
 
 def profile_after_updates(table: VersionedTable, profile: DataFrame, stream_name: str = "updates") -> DataFrame:

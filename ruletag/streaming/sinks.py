@@ -38,6 +38,19 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise error
 
 
+def start(writer, trigger: dict | None) -> StreamingQuery | None:
+    """Start a stream writer.
+
+    With no ``trigger`` the stream processes everything available and stops (the call
+    waits and returns None); otherwise it runs with the given trigger, for example
+    ``{"processingTime": "1 minute"}``, and the running query is returned.
+    """
+    if trigger is None:
+        run_until_caught_up(writer.trigger(availableNow=True).start())
+        return None
+    return writer.trigger(**trigger).start()
+
+
 def batch_versions(table: VersionedTable, stream: str) -> list:
     """Committed batch versions of one stream, in commit order."""
     return [c for c in table.commits() if c.meta.get("stream") == stream]

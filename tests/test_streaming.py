@@ -71,3 +71,18 @@ def test_gender_stream_quarantine_matches_batch(spark, sf001):
     held = quarantined(spark, f"{work}/q")
     batch = quarantine_for(prepare(spark, GENDER, catalog, tables))
     assert _rows(held.select("id", "gender", "reasons")) == _rows(batch.select("id", "gender", "reasons"))
+
+
+def test_continuous_trigger_returns_running_query(spark, sf001):
+    tables = ParquetTables(sf001)
+    work = tempfile.mkdtemp(prefix="ruletag-stream-")
+    table = VersionedTable(spark, f"{work}/copies")
+    docs = tables.path("user_docs")
+    query = stream_keyed_copy(spark, docs, spark.read.parquet(docs).schema, table, f"{work}/cp",
+                              trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = mirror_after_copy(table, spark.read.parquet(tables.path("user_mirror")))
+    assert _rows(got) == _rows(jobs.keyed_copy(spark, sf001))
