@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,6 +23,7 @@ from ruletag.functions.text import name_length as name_length_expr
 from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
 from ruletag.operators.latest import latest_per_key
+from ruletag.operators.mining import demographic_segments, infer_gender
 from ruletag.operators.matching import (
     distinct_matches,
     exact_matches,
@@ -47,15 +50,19 @@ from ruletag.plans.models import (
     REGISTER_COHORT,
     TagModel,
     prepare,
+    quarantine_for,
     run_catalog,
     run_model,
 )
-from ruletag.plans.store import ProfileStore
+from ruletag.plans.store import ProfileStore, VersionedTable
 from ruletag.plans.workspace import new_work_dir
 from ruletag.sources import catalog as catalog_src
 from ruletag.sources.descriptors import descriptor_for
 from ruletag.sources.descriptors import source_descriptors as source_descriptors_op
-from ruletag.sources.tables import ParquetTables, read_source
+from ruletag.sources.tables import ParquetTables, is_missing_path, read_source
+from ruletag.streaming.gender_tagging import stream_gender_tags
+from ruletag.streaming.keyed_copy import mirror_after_copy, stream_keyed_copy
+from ruletag.streaming.profile_upsert import profile_after_updates, stream_profile_updates
 
 GENDER_MODEL_ID = 4
 AGE_MODEL_ID = 14
@@ -173,8 +180,6 @@ def user_docs_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Documents the tagging jobs cannot use, with reasons; written to their own table."""
     docs = _read(spark, folder, "user_docs")
     rules = catalog_src.value_rules(_catalog(spark, folder), GENDER_MODEL_ID)
-    from pyspark import StorageLevel
-
     flagged = reports.quarantine_reasons(docs, rules).persist(StorageLevel.MEMORY_AND_DISK)
     out = new_work_dir(spark, "user_docs_quarantine")
     flagged.where(F.size("reasons") > 0).select("doc_id", "id", "reasons").write.parquet(f"{out}/quarantine")
@@ -200,8 +205,6 @@ def exact_tag_match(spark: SparkSession, folder: str) -> DataFrame:
     Documents whose code matches no rule (or whose key is null) are written to a side
     table in the run's folder, so they can be inspected.
     """
-    from ruletag.plans.models import quarantine_for
-
     p = _prepared(spark, folder, GENDER)
     quarantine_for(p).write.parquet(f"{new_work_dir(spark, 'exact_tag_match')}/unmatched")
     return matches_with_unmatched(p.matches())
@@ -437,10 +440,6 @@ DOC_COPY_SCHEMA = StructType(
 
 def keyed_copy_updates(spark: SparkSession, docs_path: str) -> DataFrame:
     """Latest (id, birthday) per user from the documents; an absent source gives none."""
-    from pyspark.errors import AnalysisException
-
-    from ruletag.sources.tables import is_missing_path
-
     try:
         docs = spark.read.parquet(docs_path).select("id", "birthday", "modified", "doc_id")
     except AnalysisException as error:
@@ -463,8 +462,6 @@ def keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------------
 def streaming_gender_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Gender tags from the document stream merged into the profile; run, then restarted."""
-    from ruletag.streaming.gender_tagging import stream_gender_tags
-
     tables = _tables(folder)
     work = new_work_dir(spark, "streaming_gender_tagging")
     store = ProfileStore(spark, f"{work}/profile", base=_profile_path(folder))
@@ -480,9 +477,6 @@ def streaming_gender_tagging(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
     """The mirror kept up to date from the document stream (latest document wins per id)."""
-    from ruletag.plans.store import VersionedTable
-    from ruletag.streaming.keyed_copy import mirror_after_copy, stream_keyed_copy
-
     tables = _tables(folder)
     work = new_work_dir(spark, "streaming_keyed_copy")
     table = VersionedTable(spark, f"{work}/copies")
@@ -497,9 +491,6 @@ def streaming_keyed_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The profile with a stream of mirror tag-set updates applied by user id."""
-    from ruletag.plans.store import VersionedTable
-    from ruletag.streaming.profile_upsert import profile_after_updates, stream_profile_updates
-
     tables = _tables(folder)
     work = new_work_dir(spark, "streaming_profile_upsert")
     table = VersionedTable(spark, f"{work}/updates")
@@ -514,15 +505,11 @@ def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- mined tags ------------------------------------------------------------------------
 def _latest_docs_persisted(spark, folder) -> DataFrame:
-    from pyspark import StorageLevel
-
     return latest_per_key(_read(spark, folder, "user_docs"), "id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted gender for users whose code is unknown; hold-out accuracy saved beside it."""
-    from ruletag.operators.mining import infer_gender
-
     latest = _latest_docs_persisted(spark, folder)
     result = infer_gender(latest)
     work = new_work_dir(spark, "gender_inference")
@@ -535,8 +522,6 @@ def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Demographic segment of every user (k-means over latest documents), saved as a table."""
-    from ruletag.operators.mining import demographic_segments
-
     latest = _latest_docs_persisted(spark, folder)
     work = new_work_dir(spark, "user_segments")
     demographic_segments(latest).write.parquet(f"{work}/segments")

@@ -121,3 +121,16 @@ def test_scan_missing_only_when_absent(spark, sf001):
     gone = SourceDescriptor(1, "t", "n", "gone", "_doc", "gone", ("id", "birthday"))
     empty = read_source(spark, gone, ParquetTables(root), missing_ok=True, schema=jobs.ARCHIVED_SCHEMA)
     assert empty.count() == 0 and empty.columns == ["id", "birthday"]
+
+
+def test_tree_paths_deep_chain_and_broken_link(spark):
+    from ruletag.operators.catalog_checks import tag_tree_paths
+
+    # A chain of depth 11 (more than the checkpoint interval), a second root and a row
+    # whose parent is missing; names are generated.
+    rows = [(1, "n1", None)] + [(i, f"n{i}", i - 1) for i in range(2, 12)] + [(20, "root2", None), (21, "x", 99), (22, "y", 21)]
+    catalog = spark.createDataFrame(rows, "id bigint, name string, pid bigint")
+    got = {r["id"]: (r["path"], r["depth"]) for r in tag_tree_paths(catalog, checkpoint_every=2).collect()}
+    assert got[11] == (" / ".join(f"n{i}" for i in range(1, 12)), 11)
+    assert got[1] == ("n1", 1) and got[20] == ("root2", 1)
+    assert got[21] == (None, None) and got[22] == (None, None)
