@@ -23,6 +23,7 @@ from ruletag.functions.text import name_length as name_length_expr
 from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
 from ruletag.operators.latest import latest_per_key
+from ruletag.operators.literal import literal_frame
 from ruletag.operators.mining import demographic_segments, infer_gender
 from ruletag.operators.matching import (
     distinct_matches,
@@ -445,7 +446,7 @@ def keyed_copy_updates(spark: SparkSession, docs_path: str) -> DataFrame:
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
-        return spark.createDataFrame([], "id bigint, birthday string")
+        return literal_frame(spark, [], ARCHIVED_SCHEMA)
     return latest_per_key(docs, "id").select("id", "birthday")
 
 

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ruletag.operators.literal import literal_frame
 from ruletag.sources.descriptors import SourceDescriptor
 
 
@@ -86,6 +87,6 @@ def read_source(
         if missing_ok and is_missing_path(error):
             if schema is None:
                 raise ValueError("an absent source needs a declared schema") from error
-            return spark.createDataFrame([], schema).select(*fields)
+            return literal_frame(spark, [], schema).select(*fields)
         raise
     return df.select(*fields)
