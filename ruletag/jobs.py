@@ -30,7 +30,6 @@ from ruletag.operators.matching import (
     exact_matches,
     matches_with_unmatched,
     new_tag_sets,
-    range_matches,
 )
 from ruletag.operators.profiles import (
     holding_all,
@@ -430,15 +429,6 @@ def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-DOC_COPY_SCHEMA = StructType(
-    [
-        StructField("doc_id", StringType()),
-        StructField("id", LongType()),
-        StructField("birthday", StringType()),
-    ]
-)
-
-
 def keyed_copy_updates(spark: SparkSession, docs_path: str) -> DataFrame:
     """Latest (id, birthday) per user from the documents; an absent source gives none."""
     try:

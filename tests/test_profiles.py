@@ -1,6 +1,5 @@
 """Upserts, the versioned profile store, first runs and restarts."""
 
-import json
 import os
 import tempfile
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ruletag import jobs
 from ruletag.operators.latest import latest_per_key
-from ruletag.operators.matching import new_tag_sets
 from ruletag.operators.profiles import merged_profile
 from ruletag.plans.models import GENDER, prepare
 from ruletag.sources.tables import ParquetTables
