@@ -21,6 +21,7 @@ Writers must be serialised per store (run models one after another on one profil
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -83,12 +84,26 @@ class VersionedTable:
         """True when a committed version carries all the given metadata values."""
         return any(all(c.meta.get(k) == v for k, v in meta.items()) for c in self.commits())
 
-    def commit(self, df: DataFrame, kind: str, meta: dict | None = None) -> Commit:
-        """Write ``df`` as the next version and publish its marker."""
+    def commit(
+        self,
+        df: DataFrame,
+        kind: str,
+        meta: dict | None = None,
+        writer: Callable[[DataFrame, str, int], dict] | None = None,
+    ) -> Commit:
+        """Write ``df`` as the next version and publish its marker.
+
+        ``writer(df, path, version)`` replaces the plain Parquet write; what it returns is
+        added to the version's metadata.
+        """
         version = self.latest_version() + 1
         path = f"{self.root}/data/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        commit = Commit(version, kind, path, dict(meta or {}))
+        meta = dict(meta or {})
+        if writer is None:
+            df.write.parquet(path)
+        else:
+            meta.update(writer(df, path, version))
+        commit = Commit(version, kind, path, meta)
         if self.before_publish is not None:
             self.before_publish(version, commit.meta)
         marker = f"{self.root}/_commits/v{version:06d}.json"
@@ -105,15 +120,45 @@ class ProfileStore(VersionedTable):
 
     ``base`` is read when no snapshot has been committed yet. An absent base means an
     empty profile (first run); a base that exists but cannot be read raises.
+
+    With ``buckets`` set, snapshots are written bucketed and sorted by userId and read
+    back as bucketed tables of the session catalog, so the next run's keyed merge reads
+    the profile without shuffling it; only the new tag sets are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, buckets: int | None = None):
         super().__init__(spark, root)
         self.base = base
+        self.buckets = buckets
+
+    def _table_name(self, version: int) -> str:
+        return f"ruletag_profile_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}_v{version:06d}"
+
+    def _bucketed_writer(self, df: DataFrame, path: str, version: int) -> dict:
+        name = self._table_name(version)
+        df.write.bucketBy(self.buckets, "userId").sortBy("userId").option("path", path).saveAsTable(name)
+        return {"table": name, "buckets": self.buckets}
+
+    def _read_snapshot(self, commit: Commit) -> DataFrame:
+        name, buckets = commit.meta.get("table"), commit.meta.get("buckets")
+        if name is None:
+            return self.spark.read.parquet(commit.path).select("userId", "tagsId")
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} (userId BIGINT, tagsId STRING) USING parquet "
+                f"CLUSTERED BY (userId) SORTED BY (userId) INTO {int(buckets)} BUCKETS LOCATION '{commit.path.replace("'", "''")}'"
+            )
+        return self.spark.table(name).select("userId", "tagsId")
+
+    def read_commit(self, commit: Commit) -> DataFrame:
+        if commit.kind == SNAPSHOT:
+            return self._read_snapshot(commit)
+        return super().read_commit(commit)
 
     def commit_snapshot(self, profile: DataFrame, meta: dict | None = None) -> Commit:
         """Write a full profile (userId, tagsId) as the next version."""
-        return self.commit(profile.select("userId", "tagsId"), SNAPSHOT, meta)
+        writer = self._bucketed_writer if self.buckets else None
+        return self.commit(profile.select("userId", "tagsId"), SNAPSHOT, meta, writer)
 
     def commit_tag_delta(self, new_sets: DataFrame, meta: dict | None = None) -> Commit:
         """Write per-user new tag sets (userId, new) to be merged, as the next version."""
@@ -135,7 +180,7 @@ class ProfileStore(VersionedTable):
         last_snapshot = max((i for i, c in enumerate(commits) if c.kind == SNAPSHOT), default=None)
         if last_snapshot is None:
             return self._read_base(), commits
-        snap = self.spark.read.parquet(commits[last_snapshot].path).select("userId", "tagsId")
+        snap = self._read_snapshot(commits[last_snapshot])
         return snap, commits[last_snapshot + 1 :]
 
     def current(self) -> DataFrame | None:

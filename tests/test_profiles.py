@@ -133,3 +133,27 @@ def test_tree_paths_deep_chain_and_broken_link(spark):
     assert got[11] == (" / ".join(f"n{i}" for i in range(1, 12)), 11)
     assert got[1] == ("n1", 1) and got[20] == ("root2", 1)
     assert got[21] == (None, None) and got[22] == (None, None)
+
+
+def test_bucketed_snapshots_merge_without_shuffling_the_profile(spark, sf001):
+    from ruletag.operators.profiles import merged_profile
+
+    catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
+    tables = ParquetTables(sf001)
+    plain = ProfileStore(spark, scratch(), base=f"{sf001}/user_profile.parquet")
+    bucketed = ProfileStore(spark, scratch(), base=f"{sf001}/user_profile.parquet", buckets=8)
+    for store in (plain, bucketed):
+        run_model(spark, GENDER, catalog, tables, store)
+    first = bucketed.commits()[-1]
+    spark.sql(f"DROP TABLE {first.meta['table']}")  # as in a new session: registered again from its folder
+    merged = merged_profile(bucketed.current(), prepare(spark, GENDER, catalog, tables).new_sets())
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "ruletag_profile_" in line and "FileScan" in line]
+    assert scans
+    for i in scans:  # the operator right above the profile scan is not a shuffle
+        assert "Exchange" not in lines[i - 1]
+    a = run_model(spark, GENDER, catalog, tables, plain).profile
+    b = run_model(spark, GENDER, catalog, tables, bucketed).profile
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
