@@ -225,8 +225,15 @@ def run_model(
     store: ProfileStore,
     *,
     quarantine_path: str | None = None,
+    as_delta: bool = False,
 ) -> ModelRun:
-    """Run one model against the store's current profile and commit a new snapshot."""
+    """Run one model against the store's current profile and commit a new version.
+
+    By default the merged profile is committed as a snapshot. With ``as_delta`` (merge
+    mode only) just the model's new tag sets are committed, which costs in proportion to
+    the model's matches; ``profile`` then folds pending deltas on read and
+    :meth:`ProfileStore.compact` rewrites the profile once for many runs.
+    """
     prepared = prepare(spark, model, catalog, tables)
     profile = store.current()
     new_sets = prepared.new_sets()
@@ -234,8 +241,13 @@ def run_model(
     if quarantine_path is not None:
         quarantine_for(prepared).write.parquet(quarantine_path)
         quarantine = spark.read.parquet(quarantine_path)
-    result = merged_profile(profile, new_sets, model.mode)
-    commit = store.commit_snapshot(result, {"model_id": model.model_id, "mode": model.mode})
+    meta = {"model_id": model.model_id, "mode": model.mode}
+    if as_delta:
+        if model.mode != MERGE:
+            raise ValueError("only merge-mode models can be committed as deltas")
+        commit = store.commit_tag_delta(new_sets, meta)
+        return ModelRun(model, commit, store.current(), quarantine)
+    commit = store.commit_snapshot(merged_profile(profile, new_sets, model.mode), meta)
     return ModelRun(model, commit, store.read_commit(commit), quarantine)
 
 

@@ -157,3 +157,19 @@ def test_bucketed_snapshots_merge_without_shuffling_the_profile(spark, sf001):
     a = run_model(spark, GENDER, catalog, tables, plain).profile
     b = run_model(spark, GENDER, catalog, tables, bucketed).profile
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_delta_runs_then_compaction_equal_snapshot_runs(spark, sf001):
+    from ruletag.plans.models import AGE_BAND, REGISTER_COHORT
+
+    catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
+    tables = ParquetTables(sf001)
+    base = f"{sf001}/user_profile.parquet"
+    snap, delta = ProfileStore(spark, scratch(), base), ProfileStore(spark, scratch(), base)
+    for model in (GENDER, AGE_BAND, REGISTER_COHORT):
+        expected = run_model(spark, model, catalog, tables, snap).profile
+        got = run_model(spark, model, catalog, tables, delta, as_delta=True).profile
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    commit = delta.compact({"step": "compact"})
+    assert [c.kind for c in delta.commits()] == ["tag_delta"] * 3 + ["snapshot"]
+    assert sorted(map(tuple, delta.read_commit(commit).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
