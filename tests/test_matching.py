@@ -88,3 +88,22 @@ def test_many_bands_use_bucketed_join_and_match_brute_force(spark):
                 expected.add((uid, str(tag)))
     assert sorted(set(got)) == sorted(expected)
     assert len(bands) > 256
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    from ruletag.operators.latest import latest_per_key
+    from ruletag.operators.matching import new_tag_sets
+
+    # One key holds a third of the rows (a shared account); the rows are generated.
+    rows = [(1 if i % 3 == 0 else i, "1" if i % 2 else "2", f"2024-01-{i % 28 + 1:02d}", f"d{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id bigint, gender string, modified string, doc_id string").repartition(6)
+    rules = spark.createDataFrame([(5, "1"), (6, "2")], "id bigint, rule string")
+    sets = new_tag_sets(exact_matches(docs, "id", "gender", rules))
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_collect_set") > plan.index("Exchange hashpartitioning")  # partial below the shuffle
+    latest = latest_per_key(docs, "id", ("modified", "doc_id"))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan and plan.index("partial_max") > plan.index("Exchange hashpartitioning")
+    hot = {r["userId"]: sorted(r["new"]) for r in sets.collect()}[1]
+    assert hot == ["5", "6"]
+    assert latest.where("id = 1").first()["modified"] == "2024-01-28"

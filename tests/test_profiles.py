@@ -173,3 +173,15 @@ def test_delta_runs_then_compaction_equal_snapshot_runs(spark, sf001):
     commit = delta.compact({"step": "compact"})
     assert [c.kind for c in delta.commits()] == ["tag_delta"] * 3 + ["snapshot"]
     assert sorted(map(tuple, delta.read_commit(commit).collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_failed_write_leaves_previous_version_current(spark, sf001):
+    store = ProfileStore(spark, scratch(), base=f"{sf001}/user_profile.parquet")
+    good = spark.read.parquet(f"{sf001}/user_profile.parquet")
+    store.commit_snapshot(good, {"step": "first"})
+    before = sorted(map(tuple, store.current().collect()), key=str)
+    failing = good.withColumn("tagsId", F.when(F.col("userId") > 0, F.raise_error(F.lit("stop"))).otherwise(F.col("tagsId")))
+    with pytest.raises(Exception):
+        store.commit_snapshot(failing, {"step": "second"})
+    assert [c.meta["step"] for c in store.commits()] == ["first"]
+    assert sorted(map(tuple, store.current().collect()), key=str) == before
