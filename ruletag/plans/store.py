@@ -39,6 +39,11 @@ SNAPSHOT = "snapshot"
 TAG_DELTA = "tag_delta"
 
 
+def _sql_text(value: str) -> str:
+    """Escape text for a single-quoted Spark SQL literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same version first."""
 
@@ -131,11 +136,13 @@ class ProfileStore(VersionedTable):
         self.base = base
         self.buckets = buckets
 
-    def _table_name(self, version: int) -> str:
-        return f"ruletag_profile_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}_v{version:06d}"
+    def _table_name(self, path: str) -> str:
+        """A catalog name unique to one write attempt (its data folder), so a retried version never collides."""
+        attempt = path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        return f"ruletag_profile_{hashlib.sha1(self.root.encode()).hexdigest()[:10]}_{attempt}"
 
     def _bucketed_writer(self, df: DataFrame, path: str, version: int) -> dict:
-        name = self._table_name(version)
+        name = self._table_name(path)
         df.write.bucketBy(self.buckets, "userId").sortBy("userId").option("path", path).saveAsTable(name)
         return {"table": name, "buckets": self.buckets}
 
@@ -146,7 +153,7 @@ class ProfileStore(VersionedTable):
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} (userId BIGINT, tagsId STRING) USING parquet "
-                f"CLUSTERED BY (userId) SORTED BY (userId) INTO {int(buckets)} BUCKETS LOCATION '{commit.path.replace("'", "''")}'"
+                f"CLUSTERED BY (userId) SORTED BY (userId) INTO {int(buckets)} BUCKETS LOCATION '{_sql_text(commit.path)}'"
             )
         return self.spark.table(name).select("userId", "tagsId")
 

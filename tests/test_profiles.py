@@ -185,3 +185,18 @@ def test_failed_write_leaves_previous_version_current(spark, sf001):
         store.commit_snapshot(failing, {"step": "second"})
     assert [c.meta["step"] for c in store.commits()] == ["first"]
     assert sorted(map(tuple, store.current().collect()), key=str) == before
+
+
+def test_bucketed_version_retry_after_failed_publish(spark, sf001):
+    store = ProfileStore(spark, scratch(), base=f"{sf001}/user_profile.parquet", buckets=4)
+    profile = spark.read.parquet(f"{sf001}/user_profile.parquet")
+
+    def crash(version, meta):
+        raise RuntimeError("stopped before commit")
+
+    store.before_publish = crash
+    with pytest.raises(RuntimeError):
+        store.commit_snapshot(profile)
+    store.before_publish = None
+    commit = store.commit_snapshot(profile)  # same version number, new attempt
+    assert commit.version == 1 and store.read_commit(commit).count() == profile.count()
