@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ from ruletag.operators.matching import (
     range_matches,
 )
 from ruletag.operators.profiles import MERGE, REPLACE, merged_profile
+from ruletag.operators.reports import rule_texts
 from ruletag.plans.store import Commit, ProfileStore
 from ruletag.sources.catalog import MODEL_LEVEL, value_rules
 from ruletag.sources.descriptors import (
@@ -83,22 +84,34 @@ def range_matcher(broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> Matcher:
     return match
 
 
+EXACT = "exact"
+RANGE = "range"
+CUSTOM = "custom"
+
+
 @dataclass(frozen=True)
 class TagModel:
+    """A catalog model id, its matcher, merge or replace mode, and its rule form.
+
+    ``form`` is ``exact`` when rules are codes compared as text (documents whose code
+    matches no rule are then quarantined), ``range`` for date bands, ``custom`` otherwise.
+    """
+
     model_id: int
     matcher: Matcher
     mode: str = MERGE
     name: str = ""
+    form: str = CUSTOM
 
 
 # The catalog's built-in models and how their rules are written.
-GENDER = TagModel(4, exact_matcher(), MERGE, "gender")
-JOB = TagModel(8, exact_matcher(), MERGE, "job")
-AGE_BAND = TagModel(14, range_matcher(), MERGE, "age band")
-AGE_BAND_REPLACE = TagModel(14, range_matcher(), REPLACE, "age band (replace)")
-MARRIAGE = TagModel(25, exact_matcher(), MERGE, "marriage")
-POLICY_AGE = TagModel(30, range_matcher(), MERGE, "policy client age")
-REGISTER_COHORT = TagModel(35, range_matcher(), MERGE, "register cohort")
+GENDER = TagModel(4, exact_matcher(), MERGE, "gender", EXACT)
+JOB = TagModel(8, exact_matcher(), MERGE, "job", EXACT)
+AGE_BAND = TagModel(14, range_matcher(), MERGE, "age band", RANGE)
+AGE_BAND_REPLACE = TagModel(14, range_matcher(), REPLACE, "age band (replace)", RANGE)
+MARRIAGE = TagModel(25, exact_matcher(), MERGE, "marriage", EXACT)
+POLICY_AGE = TagModel(30, range_matcher(), MERGE, "policy client age", RANGE)
+REGISTER_COHORT = TagModel(35, range_matcher(), MERGE, "register cohort", RANGE)
 
 # Models of a full catalog run, in run order.
 CATALOG_RUN = (GENDER, AGE_BAND, JOB, MARRIAGE, POLICY_AGE, REGISTER_COHORT)
@@ -197,23 +210,23 @@ class ModelRun:
     commit: Commit
     profile: DataFrame
     quarantine: DataFrame | None = None
-    notes: dict = field(default_factory=dict)
 
 
 def quarantine_for(prepared: PreparedModel) -> DataFrame:
-    """Documents with a null key, or (for exact rules) whose attribute matches no rule."""
-    from ruletag.operators.reports import rule_texts
+    """Source rows a model cannot use, with sorted ``reasons``.
 
+    ``null_id`` for a null user key; for exact-form models also ``unmatched_code`` when
+    the attribute's text equals no rule (the rule texts are broadcast behind a size check).
+    """
     d = prepared.descriptor
     src = prepared.source
+    null_key = F.when(F.col(d.key_field).isNull(), F.lit("null_id"))
+    if prepared.model.form != EXACT:
+        reasons = F.array_compact(F.array(null_key))
+        return src.withColumn("reasons", reasons).where(F.size("reasons") > 0)
     texts = rule_texts(prepared.rules)
     flagged = src.withColumn("_value", F.col(d.attribute_field).cast("string")).join(texts.join_side(), "_value", "left")
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col(d.key_field).isNull(), F.lit("null_id")),
-            F.when(F.col("_hit").isNull(), F.lit("unmatched_code")),
-        )
-    )
+    reasons = F.array_sort(F.array_compact(F.array(null_key, F.when(F.col("_hit").isNull(), F.lit("unmatched_code")))))
     return flagged.withColumn("reasons", reasons).where(F.size("reasons") > 0).drop("_value", "_hit")
 
 
