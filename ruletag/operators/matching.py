@@ -10,8 +10,8 @@ Two rule forms exist:
 Rules come from the catalog and are few, so both joins broadcast the rules — but only
 after collecting at most ``broadcast_limit`` of them, which proves the bound. Beyond it:
 
-* exact rules are joined with a shuffled equi-join (adaptive execution splits skewed
-  attribute values);
+* exact rules are joined with a shuffled equi-join on distinct (user, value) pairs,
+  salted by user so a value held by many users is spread over many tasks;
 * range rules are joined on a bucket number: split points are taken from the rules'
   own bounds, each key falls in one bucket, and each band is repeated over the buckets
   it spans. The bucket test is monotone in string order, so the join stays exact.
@@ -38,6 +38,9 @@ DEFAULT_BROADCAST_LIMIT = 10_000
 # Range rules are tested against every document in a broadcast nested-loop join, so
 # fewer of them are broadcast; larger band sets use the bucketed join.
 RANGE_BROADCAST_LIMIT = 256
+# Salts of the non-broadcast joins: rule rows are repeated this many times so a value
+# shared by many users is spread over as many tasks.
+JOIN_SALTS = 32
 # Bounds on the number of split points of the bucketed range join.
 MIN_RANGE_BUCKETS = 16
 MAX_RANGE_BUCKETS = 1024
@@ -109,15 +112,38 @@ def exact_matches(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     value: Column | None = None,
 ) -> DataFrame:
-    """Per document with a non-null key: (userId, tag), tag null when no rule matched.
+    """(userId, tag) for documents with a non-null key; tag null when no rule matched.
 
-    ``value`` overrides the compared text (defaults to the attribute as decimal text).
+    A pair may repeat (callers reduce to distinct pairs or per-user sets). ``value`` overrides the compared text (defaults to the attribute as decimal text).
     """
     docs = keyed_documents(source, key).select(
         "userId", (attribute_text(F.col(attribute)) if value is None else value).alias("_value")
     )
     side = bounded_rules(exact_rule_values(rules), _EXACT_SCHEMA, broadcast_limit)
-    return docs.join(side.join_side(), "_value", "left").select("userId", "tag")
+    if side.small:
+        return docs.join(side.join_side(), "_value", "left").select("userId", "tag")
+    return _salted_exact_matches(docs, side.frame)
+
+
+def _salt(user: Column) -> Column:
+    return F.pmod(F.xxhash64(user), F.lit(JOIN_SALTS)).cast("int")
+
+
+def _salts() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
+
+
+def _salted_exact_matches(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Exact join without broadcasting the rules.
+
+    Documents are first reduced to distinct (user, value) pairs, which a partial
+    aggregate does before the shuffle (repeated copies and a hot user collapse); the
+    pairs are salted by a hash of the user and each rule row is repeated once per salt,
+    so one value held by many users is spread over ``JOIN_SALTS`` tasks.
+    """
+    pairs = docs.distinct().withColumn("_salt", _salt(F.col("userId")))
+    salted = values.withColumn("_salt", _salts())
+    return pairs.join(salted, ["_value", "_salt"], "left").select("userId", "tag")
 
 
 def _bucket_of(value: Column, splits: Column) -> Column:
@@ -133,7 +159,7 @@ def range_matches(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     key_column: Column | None = None,
 ) -> DataFrame:
-    """Every (userId, tag) with ``start <= date_key(attribute) <= end`` (one row per document match)."""
+    """Every (userId, tag) with ``start <= date_key(attribute) <= end``; a pair may repeat."""
     docs = keyed_documents(source, key).select(
         "userId",
         (date_key(F.col(attribute)) if key_column is None else key_column).alias("_key"),
@@ -161,13 +187,20 @@ def _bucketed_range_matches(docs: DataFrame, bands: DataFrame) -> DataFrame:
     picked = starts.orderBy(F.xxhash64("s")).limit(buckets).collect()
     splits_list = sorted(row["s"] for row in picked)
     splits = F.array(*[F.lit(s) for s in splits_list]) if splits_list else F.array().cast("array<string>")
-    keyed = docs.withColumn("_bucket", _bucket_of(F.col("_key"), splits))
-    spread = bands.where(F.col("_start") <= F.col("_end")).withColumn(
-        "_bucket",
-        F.explode(F.sequence(_bucket_of(F.col("_start"), splits), _bucket_of(F.col("_end"), splits))),
+    # Distinct (user, key) pairs first (partially aggregated), then salted by user so a
+    # bucket holding a popular key is spread over JOIN_SALTS tasks.
+    keyed = (
+        docs.distinct()
+        .withColumn("_bucket", _bucket_of(F.col("_key"), splits))
+        .withColumn("_salt", _salt(F.col("userId")))
+    )
+    spread = (
+        bands.where(F.col("_start") <= F.col("_end"))
+        .withColumn("_bucket", F.explode(F.sequence(_bucket_of(F.col("_start"), splits), _bucket_of(F.col("_end"), splits))))
+        .withColumn("_salt", _salts())
     )
     cond = (F.col("_key") >= F.col("_start")) & (F.col("_key") <= F.col("_end"))
-    return keyed.join(spread, "_bucket", "inner").where(cond).select("userId", "tag")
+    return keyed.join(spread, ["_bucket", "_salt"], "inner").where(cond).select("userId", "tag")
 
 
 def new_tag_sets(matches: DataFrame) -> DataFrame:

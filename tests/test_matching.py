@@ -12,7 +12,8 @@ DOCS = [(1, "1975-06-15"), (2, "1950-01-01"), (3, "1959-12-31"), (4, None), (5,
 
 
 def _set(df):
-    return sorted((r["userId"], r["tag"]) for r in df.collect())
+    """Distinct (user, tag) pairs: how often a pair repeats is not part of the result."""
+    return sorted({(r["userId"], r["tag"]) for r in df.collect()}, key=str)
 
 
 def test_range_edges(spark):
