@@ -30,8 +30,10 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ruletag.operators.profiles import MERGE, merged_profile
+from ruletag.operators.literal import literal_frame
+from ruletag.operators.profiles import MERGE, merged_profile, tag_set_diff
 from ruletag.plans import files
 from ruletag.sources.tables import is_missing_path
 
@@ -200,6 +202,38 @@ class ProfileStore(VersionedTable):
         combined = pending.groupBy("userId").agg(F.array_distinct(F.flatten(F.collect_list("new"))).alias("new"))
         return merged_profile(snapshot, combined, MERGE)
 
+    def as_of(self, version: int) -> DataFrame | None:
+        """The profile as it was after ``version`` was committed (0: the base profile)."""
+        commits = [c for c in self.commits() if c.version <= version]
+        snaps = [i for i, c in enumerate(commits) if c.kind == SNAPSHOT]
+        if snaps:
+            snapshot, pending = self._read_snapshot(commits[snaps[-1]]), commits[snaps[-1] + 1 :]
+        else:
+            snapshot, pending = self._read_base(), commits
+        deltas = [c for c in pending if c.kind == TAG_DELTA]
+        if not deltas:
+            return snapshot
+        folded = self.spark.read.parquet(*[c.path for c in deltas]).groupBy("userId").agg(
+            F.array_distinct(F.flatten(F.collect_list("new"))).alias("new")
+        )
+        return merged_profile(snapshot, folded, MERGE)
+
+    def diff(self, before: int, after: int) -> DataFrame:
+        """(userId, added, removed): raw tokens gained and lost between two versions.
+
+        One keyed full outer join of the two profiles; users whose token sets are equal
+        are left out.
+        """
+        a = self.as_of(before)
+        b = self.as_of(after)
+        empty = StructType([StructField("userId", LongType()), StructField("tagsId", StringType())])
+        a = a if a is not None else literal_frame(self.spark, [], empty)
+        b = b if b is not None else literal_frame(self.spark, [], empty)
+        joined = a.withColumnRenamed("tagsId", "_before").join(b.withColumnRenamed("tagsId", "_after"), "userId", "full_outer")
+        added, removed = tag_set_diff(F.col("_before"), F.col("_after"))
+        out = joined.select("userId", added.alias("added"), removed.alias("removed"))
+        return out.where((F.size("added") > 0) | (F.size("removed") > 0))
+
     def compact(self, meta: dict | None = None) -> Commit | None:
         """Fold pending deltas into a new snapshot; returns None when there is nothing to fold."""
         commits = self.commits()

@@ -200,3 +200,12 @@ def test_bucketed_version_retry_after_failed_publish(spark, sf001):
     store.before_publish = None
     commit = store.commit_snapshot(profile)  # same version number, new attempt
     assert commit.version == 1 and store.read_commit(commit).count() == profile.count()
+
+
+def test_version_diff_equals_run_diff(spark, sf001):
+    catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
+    store = ProfileStore(spark, scratch(), base=f"{sf001}/user_profile.parquet")
+    run_model(spark, GENDER, catalog, ParquetTables(sf001), store)
+    got = sorted(map(tuple, store.diff(0, 1).collect()), key=str)
+    assert got == sorted(map(tuple, jobs.profile_run_diff(spark, sf001).collect()), key=str)
+    assert all(not removed for _, _, removed in got)  # merging only adds
