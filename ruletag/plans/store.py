@@ -184,23 +184,9 @@ class ProfileStore(VersionedTable):
                 return None
             raise
 
-    def _snapshot_and_deltas(self) -> tuple[DataFrame | None, list[Commit]]:
-        commits = self.commits()
-        last_snapshot = max((i for i, c in enumerate(commits) if c.kind == SNAPSHOT), default=None)
-        if last_snapshot is None:
-            return self._read_base(), commits
-        snap = self._read_snapshot(commits[last_snapshot])
-        return snap, commits[last_snapshot + 1 :]
-
     def current(self) -> DataFrame | None:
         """The profile as of the last commit (None when there is none and no base yet)."""
-        snapshot, deltas = self._snapshot_and_deltas()
-        deltas = [c for c in deltas if c.kind == TAG_DELTA]
-        if not deltas:
-            return snapshot
-        pending = self.spark.read.parquet(*[c.path for c in deltas])
-        combined = pending.groupBy("userId").agg(F.array_distinct(F.flatten(F.collect_list("new"))).alias("new"))
-        return merged_profile(snapshot, combined, MERGE)
+        return self.as_of(self.latest_version())
 
     def as_of(self, version: int) -> DataFrame | None:
         """The profile as it was after ``version`` was committed (0: the base profile)."""
