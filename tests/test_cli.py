@@ -14,4 +14,7 @@ def test_list_names_every_job(capsys):
 def test_run_job_and_write(spark, sf001, tmp_path):
     target = str(tmp_path / "overlaps")
     assert main(["band_overlaps", sf001, "--output", target]) == 0
-    assert spark.read.parquet(target).count() == 2
+    from ruletag import jobs
+
+    written = sorted(map(tuple, spark.read.parquet(target).collect()))
+    assert written == sorted(map(tuple, jobs.band_overlaps(spark, sf001).collect()))

@@ -100,10 +100,15 @@ def test_interrupted_run_equals_uninterrupted(spark, sf001):
 def test_source_scan_rejects_invalid_descriptor(spark, sf001):
     from ruletag.plans.models import ModelRejected, TagModel, exact_matcher
 
+    from ruletag.sources.descriptors import source_descriptors
+
     catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
-    for model_id in (42, 44, 46, 47, 54):  # missing key, pair without "=", unknown key, trailing "##", no rule
-        with pytest.raises(ModelRejected):
+    invalid = [r["id"] for r in source_descriptors(catalog).where(~F.col("valid")).collect()]
+    assert invalid
+    for model_id in invalid:
+        with pytest.raises(ModelRejected) as rejected:
             prepare(spark, TagModel(model_id, exact_matcher()), catalog, ParquetTables(sf001))
+        assert "bad_descriptor" in rejected.value.problems
 
 
 def test_scan_missing_only_when_absent(spark, sf001):
