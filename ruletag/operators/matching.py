@@ -8,17 +8,20 @@ Two rule forms exist:
   strings, both ends inclusive. Implemented as a join on ``start <= key <= end``.
 
 Rules come from the catalog and are few, so both joins broadcast the rules — but only
-after collecting at most ``broadcast_limit`` of them, which proves the bound. Beyond it:
+after collecting at most ``broadcast_limit`` of them (``RANGE_BROADCAST_LIMIT`` for bands,
+which a nested-loop join tests against every document), which proves the bound. Beyond it:
 
 * exact rules are joined with a shuffled equi-join on distinct (user, value) pairs,
   salted by user so a value held by many users is spread over many tasks;
 * range rules are joined on a bucket number: split points are taken from the rules'
   own bounds, each key falls in one bucket, and each band is repeated over the buckets
-  it spans. The bucket test is monotone in string order, so the join stays exact.
+  it spans (and over the salts, as above). The bucket test is monotone in string order,
+  so the join stays exact.
 
-Documents whose key is null never match. Matches are returned per document; callers
-reduce them to per-user tag sets with a partially aggregated ``collect_set``, so a hot
-user key (a shared guest account) is combined map-side before the shuffle.
+Documents whose key is null never match. A (user, tag) pair may be returned more than
+once; callers reduce matches to per-user tag sets with a partially aggregated
+``collect_set``, so a hot user key (a shared guest account) is combined map-side before
+the shuffle.
 """
 
 from __future__ import annotations
