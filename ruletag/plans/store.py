@@ -84,8 +84,13 @@ class VersionedTable:
         return sorted(out, key=lambda c: c.version)
 
     def latest_version(self) -> int:
-        commits = self.commits()
-        return commits[-1].version if commits else 0
+        """The last committed version number, from marker names alone (no marker is read)."""
+        versions = [
+            int(name[1:-5])
+            for name in files.list_names(self.spark, f"{self.root}/_commits")
+            if name.startswith("v") and name.endswith(".json") and name[1:-5].isdigit()
+        ]
+        return max(versions, default=0)
 
     def has_commit(self, **meta) -> bool:
         """True when a committed version carries all the given metadata values."""

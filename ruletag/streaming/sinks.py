@@ -20,12 +20,22 @@ from ruletag.plans.store import VersionedTable
 def batch_committer(
     table: VersionedTable, stream: str, kind: str, transform: Callable[[DataFrame, int], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``transform(batch, batch_id)`` once per batch id."""
+    """A ``foreachBatch`` function writing ``transform(batch, batch_id)`` once per batch id.
+
+    The committed batch ids are read from the table once, when the first batch arrives
+    (which covers a batch replayed after a restart), and then tracked in memory, so a
+    long-running stream does not re-read its markers for every batch.
+    """
+    committed: set | None = None
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has_commit(stream=stream, batch=batch_id):
+        nonlocal committed
+        if committed is None:
+            committed = {c.meta.get("batch") for c in table.commits() if c.meta.get("stream") == stream}
+        if batch_id in committed:
             return
         table.commit(transform(batch, batch_id), kind, {"stream": stream, "batch": batch_id})
+        committed.add(batch_id)
 
     return commit_batch
 
