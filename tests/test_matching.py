@@ -108,3 +108,15 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     hot = {r["userId"]: sorted(r["new"]) for r in sets.collect()}[1]
     assert hot == ["5", "6"]
     assert latest.where("id = 1").first()["modified"] == "2024-01-28"
+
+
+def test_fallback_joins_are_salted_and_preaggregated(spark):
+    # Generated rows: a third of users share one code, and one user repeats many times.
+    rows = [(i, 1 if i % 3 == 0 else i % 50) for i in range(2000)] + [(7, 3)] * 500
+    docs = spark.createDataFrame(rows, "id bigint, code int")
+    rules = spark.createDataFrame([(100 + c, str(c)) for c in range(50)], "id bigint, rule string")
+    salted = exact_matches(docs, "id", "code", rules, broadcast_limit=0)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("HashAggregate") >= 2  # distinct pairs: partial before the shuffle, final after
+    assert _set(salted) == _set(exact_matches(docs, "id", "code", rules))
