@@ -1,6 +1,7 @@
 """Report paths agree whether the catalog is looked up in a literal map or joined."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ruletag.operators.reports import conflicting_model_tags, profile_tag_names
 
@@ -16,3 +17,22 @@ def test_lookup_and_join_paths_agree(spark, request, report, tables):
     profile = spark.read.parquet(f"{folder}/user_profile.parquet")
     catalog = spark.read.parquet(f"{folder}/tag_catalog.parquet")
     assert _rows(report(profile, catalog)) == _rows(report(profile, catalog, lookup_limit=0))
+
+
+def test_prepare_distributed_path_agrees(spark, sf001):
+    from ruletag.plans.models import AGE_BAND, GENDER, MARRIAGE, ModelRejected, prepare
+    from ruletag.sources.tables import ParquetTables
+
+    catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
+    tables = ParquetTables(sf001)
+    for model in (GENDER, AGE_BAND):
+        small = prepare(spark, model, catalog, tables)
+        large = prepare(spark, model, catalog, tables, rule_limit=0)
+        assert small.descriptor == large.descriptor
+        def sets(p):
+            return p.new_sets().select("userId", F.array_sort("new"))
+
+        assert _rows(sets(small)) == _rows(sets(large))
+    with pytest.raises(ModelRejected) as rejected:
+        prepare(spark, MARRIAGE, catalog, tables, rule_limit=0)
+    assert rejected.value.problems == ["duplicate_values"]
