@@ -73,7 +73,7 @@ def _holdout(key: Column) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("holdout")), F.lit(1000)) < F.lit(int(HOLDOUT_SHARE * 1000))
 
 
-def infer_gender(latest_docs: DataFrame, num_features: int = 1 << 18) -> GenderInference:
+def infer_gender(latest_docs: DataFrame, num_features: int = 1 << 16) -> GenderInference:
     """Predict gender 1 or 2 for users whose latest gender is null, 0 or 3.
 
     A multinomial naive Bayes model over hashed name tokens: one aggregation pass to
