@@ -10,6 +10,7 @@ back from the committed result.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -74,6 +75,8 @@ AUDIENCE_TAGS = ("5", "18")
 ARCHIVED_AGE_MODEL_ID = 51
 ARCHIVED_SCHEMA = StructType([StructField("id", LongType()), StructField("birthday", StringType())])
 
+log = logging.getLogger("ruletag.jobs")
+
 
 def _tables(folder: str) -> ParquetTables:
     return ParquetTables(folder)
@@ -379,6 +382,8 @@ def catalog_run_all(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder, "catalog_run_all")
     profile, report = run_catalog(spark, _catalog(spark, folder), _tables(folder), store, "run-1", CATALOG_RUN)
     files.publish_text(spark, f"{store.root}/_reports/run-1.json", json.dumps(report))
+    for entry in report:
+        log.info("model %s: %s %s", entry["model_id"], entry["status"], ",".join(entry["problems"]))
     return profile
 
 
@@ -505,6 +510,7 @@ def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
     result = infer_gender(latest)
     work = new_work_dir(spark, "gender_inference")
     metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_users": result.holdout_size}
+    log.info("gender inference hold-out accuracy %.4f on %d users", result.holdout_accuracy, result.holdout_size)
     files.publish_text(spark, f"{work}/metrics.json", json.dumps(metrics))
     result.predictions.write.parquet(f"{work}/predictions")
     latest.unpersist()

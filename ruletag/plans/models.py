@@ -20,6 +20,7 @@ documents (tag null) so every seen user gets a row, range matchers keep matches
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -56,6 +57,8 @@ from ruletag.sources.tables import read_source
 
 Matcher = Callable[[DataFrame, DataFrame, SourceDescriptor], DataFrame]
 
+log = logging.getLogger("ruletag.models")
+
 
 class ModelRejected(ValueError):
     """A model that cannot run, with the problems found."""
@@ -261,6 +264,7 @@ def run_model(
         commit = store.commit_tag_delta(new_sets, meta)
         return ModelRun(model, commit, store.current(), quarantine)
     commit = store.commit_snapshot(merged_profile(profile, new_sets, model.mode), meta)
+    log.info("model %s committed profile version %s at %s", model.model_id, commit.version, store.root)
     return ModelRun(model, commit, store.read_commit(commit), quarantine)
 
 
@@ -300,6 +304,7 @@ def run_catalog(
         try:
             prepared = prepare(spark, model, catalog, tables)
         except ModelRejected as rejected:
+            log.warning("model %s rejected: %s", model.model_id, ", ".join(rejected.problems))
             report.append({"model_id": model.model_id, "status": "rejected", "problems": rejected.problems})
             continue
         if on_step is not None:
