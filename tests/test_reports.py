@@ -36,3 +36,19 @@ def test_prepare_distributed_path_agrees(spark, sf001):
     with pytest.raises(ModelRejected) as rejected:
         prepare(spark, MARRIAGE, catalog, tables, rule_limit=0)
     assert rejected.value.problems == ["duplicate_values"]
+
+
+def test_catalog_table_locator_reads_like_parquet(spark, sf001):
+    from ruletag.sources.descriptors import descriptor_for
+    from ruletag.sources.tables import CatalogTables, ParquetTables, read_source
+
+    catalog = spark.read.parquet(f"{sf001}/tag_catalog.parquet")
+    d = descriptor_for(catalog, 14)
+    spark.read.parquet(f"{sf001}/{d.source}.parquet").createOrReplaceTempView(d.source)
+    try:
+        via_catalog = read_source(spark, d, CatalogTables())
+        via_files = read_source(spark, d, ParquetTables(sf001))
+        assert via_catalog.columns == via_files.columns == list(d.fields)
+        assert _rows(via_catalog) == _rows(via_files)
+    finally:
+        spark.catalog.dropTempView(d.source)
