@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ruletag.functions.dates import date_key as date_key_expr
 from ruletag.functions.text import increment_age as increment_age_expr
@@ -180,15 +180,26 @@ def increment_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_docs_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents the tagging jobs cannot use, with reasons; written to their own table."""
+    """Documents the tagging jobs cannot use, with reasons.
+
+    All documents are written once, partitioned by a ``quarantined`` flag: the
+    quarantined ones with their reasons, the others as they came (their reasons empty),
+    so both sides come from one scan without caching and each is read with partition
+    pruning. Returns the quarantined side.
+    """
     docs = _read(spark, folder, "user_docs")
     rules = catalog_src.value_rules(_catalog(spark, folder), GENDER_MODEL_ID)
-    flagged = reports.quarantine_reasons(docs, rules).persist(StorageLevel.MEMORY_AND_DISK)
-    out = new_work_dir(spark, "user_docs_quarantine")
-    flagged.where(F.size("reasons") > 0).select("doc_id", "id", "reasons").write.parquet(f"{out}/quarantine")
-    flagged.where(F.size("reasons") == 0).select(*docs.columns).write.parquet(f"{out}/accepted")
-    flagged.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    flagged = reports.quarantine_reasons(docs, rules).withColumn("quarantined", F.size("reasons") > 0)
+    out = f"{new_work_dir(spark, 'user_docs_quarantine')}/documents"
+    flagged.write.partitionBy("quarantined").parquet(out)
+    held = f"{out}/quarantined=true"
+    if not files.exists(spark, held):  # nothing was quarantined
+        schema = StructType(
+            [StructField("doc_id", StringType()), StructField("id", LongType()),
+             StructField("reasons", ArrayType(StringType()))]
+        )
+        return literal_frame(spark, [], schema)
+    return spark.read.parquet(held).select("doc_id", "id", "reasons")
 
 
 # -- matching --------------------------------------------------------------------------
