@@ -1,6 +1,7 @@
 """Word shingles of texts as sets of 64-bit hashes, computed for many texts at once.
 
-Words are runs of bytes other than ASCII white space, with A-Z in lower case.
+Words are runs of bytes other than ASCII white space, with A-Z in lower case; with ``fold``, all
+letters are in lower case and ASCII punctuation separates words, too.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+#: ASCII characters other than letters and digits become spaces.
+LETTERS_ONLY = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 
 
 @lru_cache(maxsize=1)
@@ -30,9 +33,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the index of each text's first word (with the end as last item)."""
-    raw = [t.encode("utf-8", "surrogatepass") for t in texts]
+    if fold:
+        raw = [t.lower().encode("utf-8", "surrogatepass").translate(LETTERS_ONLY) for t in texts]
+    else:
+        raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" " + b" ".join(raw).lower() + b" ", np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
@@ -44,12 +50,18 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix((sums[end] - sums[start]) * down[start]), np.searchsorted(start, first)
 
 
-def shingle_sets(texts: list[str], width: int = 5) -> list[np.ndarray]:
-    """Sorted distinct shingles per text; a shorter text is one shingle, one without words none."""
-    words, bounds = word_hashes(texts)
+def runs_of(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words starting at each position."""
     runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
         runs = mix(runs + words[k : k + len(runs)])
+    return runs
+
+
+def shingle_sets(texts: list[str], width: int = 5) -> list[np.ndarray]:
+    """Sorted distinct shingles per text; a shorter text is one shingle, one without words none."""
+    words, bounds = word_hashes(texts)
+    runs = runs_of(words, width)
     out = []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if end - start >= width:
