@@ -31,9 +31,14 @@ class Measure:
     """A share per document, and the least distance of its fence from the median."""
 
     name: str
-    value: Column
+    part: str
+    whole: str
     least_spread: float
 
+    @property
+    def value(self) -> Column:
+        return F.col(self.part) / F.greatest(F.col(self.whole), F.lit(1))
+
 
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
@@ -104,9 +109,9 @@ def text_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 MEASURES = (
-    Measure("symbol_share", F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)), 0.04),
-    Measure("repeat_share", F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)), 0.25),
-    Measure("duplicate_line_share", F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.3),
+    Measure("symbol_share", "n_symbols", "word_chars", 0.04),
+    Measure("repeat_share", "n_repeat_words", "n_words", 0.25),
+    Measure("duplicate_line_share", "n_dup_lines", "n_lines", 0.3),
 )
 
 
