@@ -26,4 +26,4 @@ def date_key(value: Column) -> Column:
 
 def is_well_formed_key(key: Column) -> Column:
     """True when a date key is exactly eight ASCII digits."""
-    return key.rlike("^[0-9]{8}$")
+    return key.rlike(r"^[0-9]{8}\z")

@@ -24,8 +24,8 @@ def raw_tokens(tags: Column) -> Column:
 
 def clean_tokens(tags: Column) -> Column:
     """Distinct tokens trimmed of ASCII spaces with empty ones dropped; null stays null."""
-    trimmed = F.transform(F.split(tags, ",", -1), lambda t: F.trim(t))
-    return F.array_distinct(F.filter(trimmed, lambda t: t != F.lit("")))
+    trimmed = F.regexp_replace(F.regexp_replace(tags, " *, *", ","), "^ +| +$", "")
+    return F.array_remove(F.array_distinct(F.split(trimmed, ",", -1)), "")
 
 
 def tag_text(tags: Column) -> Column:
@@ -33,7 +33,7 @@ def tag_text(tags: Column) -> Column:
 
     An empty or null array gives null.
     """
-    return F.when(F.size(tags) > 0, F.array_join(F.array_sort(F.array_distinct(tags)), ","))
+    return F.when(F.size(tags) > 0, F.array_join(F.sort_array(F.array_distinct(tags)), ","))
 
 
 def canonical_tags(tags: Column) -> Column:
@@ -52,7 +52,7 @@ def merge_tag_sets(stored: Column, new_tags: Column) -> Column:
     Stored tokens are never trimmed, so ``'5, 17'`` keeps ``' 17'`` and ``''`` gives ``',5'``.
     """
     has_new = new_tags.isNotNull() & (F.size(new_tags) > 0)
-    union = F.array_join(F.array_sort(F.array_union(raw_tokens(stored), new_tags)), ",")
+    union = F.array_join(F.sort_array(F.array_union(raw_tokens(stored), new_tags)), ",")
     return (
         F.when(~has_new, stored)
         .when(stored.isNull(), tag_text(new_tags))

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ruletag.functions.dates import date_key as date_key_expr
 from ruletag.functions.text import increment_age as increment_age_expr
@@ -25,12 +25,13 @@ from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.literal import literal_frame
-from ruletag.operators.mining import demographic_segments, infer_gender
+from ruletag.operators.mining import CODE_COLUMNS, demographic_segments, infer_gender
 from ruletag.operators.matching import (
     distinct_matches,
     exact_matches,
     matches_with_unmatched,
     new_tag_sets,
+    range_bands,
 )
 from ruletag.operators.profiles import (
     holding_all,
@@ -41,12 +42,15 @@ from ruletag.operators.profiles import (
     upsert,
 )
 from ruletag.operators.profiles import profile_tags_long as profile_tags_long_op
+from ruletag.operators.refresh import refreshed_profile
+from ruletag.operators.tag_sets import frequent_tag_sets as frequent_tag_sets_op
 from ruletag.plans import files
 from ruletag.plans.models import (
     AGE_BAND,
     AGE_BAND_REPLACE,
     CATALOG_RUN,
     GENDER,
+    JOB,
     POLICY_AGE,
     REGISTER_COHORT,
     TagModel,
@@ -180,26 +184,17 @@ def increment_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_docs_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents the tagging jobs cannot use, with reasons.
+    """Documents the tagging jobs cannot use, with reasons; written to their own table.
 
-    All documents are written once, partitioned by a ``quarantined`` flag: the
-    quarantined ones with their reasons, the others as they came (their reasons empty),
-    so both sides come from one scan without caching and each is read with partition
-    pruning. Returns the quarantined side.
+    The other documents are ``reports.usable_documents`` of the same table, unchanged.
     """
     docs = _read(spark, folder, "user_docs")
     rules = catalog_src.value_rules(_catalog(spark, folder), GENDER_MODEL_ID)
-    flagged = reports.quarantine_reasons(docs, rules).withColumn("quarantined", F.size("reasons") > 0)
-    out = f"{new_work_dir(spark, 'user_docs_quarantine')}/documents"
-    flagged.write.partitionBy("quarantined").parquet(out)
-    held = f"{out}/quarantined=true"
-    if not files.exists(spark, held):  # nothing was quarantined
-        schema = StructType(
-            [StructField("doc_id", StringType()), StructField("id", LongType()),
-             StructField("reasons", ArrayType(StringType()))]
-        )
-        return literal_frame(spark, [], schema)
-    return spark.read.parquet(held).select("doc_id", "id", "reasons")
+    held = reports.quarantine_reasons(docs, rules).where(F.size("reasons") > 0).select("doc_id", "id", "reasons")
+    out = new_work_dir(spark, "user_docs_quarantine")
+    held.write.parquet(out)
+    log.info("quarantined documents at %s", out)
+    return spark.read.parquet(out)
 
 
 # -- matching --------------------------------------------------------------------------
@@ -220,7 +215,9 @@ def exact_tag_match(spark: SparkSession, folder: str) -> DataFrame:
     table in the run's folder, so they can be inspected.
     """
     p = _prepared(spark, folder, GENDER)
-    quarantine_for(p).write.parquet(f"{new_work_dir(spark, 'exact_tag_match')}/unmatched")
+    unmatched = f"{new_work_dir(spark, 'exact_tag_match')}/unmatched"
+    quarantine_for(p).write.parquet(unmatched)
+    log.info("%d documents match no gender rule; written to %s", spark.read.parquet(unmatched).count(), unmatched)
     return matches_with_unmatched(p.matches())
 
 
@@ -388,6 +385,76 @@ def profile_run_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff.where((F.size("added") > 0) | (F.size("removed") > 0))
 
 
+# Models whose own tags a refresh replaces.
+REFRESHED = (GENDER, JOB, AGE_BAND, POLICY_AGE, REGISTER_COHORT)
+
+
+def profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored profile with each model's old tags replaced by what users match now."""
+    prepared = [_prepared(spark, folder, model) for model in REFRESHED]
+    sources: dict[str, DataFrame] = {}
+    for name in {p.descriptor.source for p in prepared}:
+        own = [p.descriptor for p in prepared if p.descriptor.source == name]
+        fields = dict.fromkeys(f for d in own for f in d.fields)
+        rows = _read(spark, folder, name)
+        if name == "user_docs":
+            rows = latest_per_key(rows.select(*dict.fromkeys([*fields, "modified", "doc_id"])), own[0].key_field)
+        sources[name] = rows.select(*fields)
+    matches = owned = present = None
+    for p in prepared:
+        d = p.descriptor
+        found = p.model.matcher(sources[d.source], p.rules, d).select("userId", "tag")
+        tags = p.rules.select(F.col("id").cast("string").alias("tag"), F.lit(d.source).alias("source"))
+        matches = found if matches is None else matches.union(found)
+        owned = tags if owned is None else owned.union(tags)
+    for name, rows in sources.items():
+        key = next(p.descriptor.key_field for p in prepared if p.descriptor.source == name)
+        # Insurance clients without any tag get no profile of their own.
+        users = rows.where(F.col(key).isNotNull()).select(
+            F.col(key).cast("bigint").alias("userId"), F.lit(name).alias("source"), F.lit(name == "user_docs").alias("listed")
+        )
+        present = users if present is None else present.union(users)
+    store = _store(spark, folder, "profile_refresh")
+    commit = store.commit_snapshot(refreshed_profile(store.current(), matches, owned, present.distinct()))
+    return store.read_commit(commit)
+
+
+def profile_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags each user gained or lost between the first and the third version of a profile."""
+    store = ProfileStore(spark, new_work_dir(spark, "profile_version_diff"))
+    store.commit_snapshot(_read(spark, folder, "user_profile"))
+    for model in (GENDER, AGE_BAND_REPLACE):
+        run_model(spark, model, _catalog(spark, folder), _tables(folder), store)
+    versions = [c.version for c in store.commits()]
+    return store.diff(versions[0], versions[2])
+
+
+def order_stats_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers tagged by their last order, number of orders and total spend."""
+    cat = _read(spark, folder, "model_catalog")
+    money = "decimal(38,6)"
+    matches = None
+    for model_id, kind, figure in (
+        (110, "string", lambda c: F.date_format(F.max(c), "yyyyMMdd")),
+        (120, money, lambda c: F.count(F.lit(1))),
+        (130, money, lambda c: F.round(F.sum(F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).cast("decimal(28,6)")), 2)),
+    ):
+        d = descriptor_for(cat, model_id)
+        orders = read_source(spark, d, _tables(folder)).where(F.col(d.key_field).isNotNull())
+        figures = orders.groupBy(F.col(d.key_field).cast("bigint").alias("userId")).agg(figure(d.attribute_field).cast(kind).alias("_figure"))
+        bands = range_bands(catalog_src.value_rules(cat, model_id))
+        inside = F.col("_figure").between(F.col("_start").cast(kind), F.col("_end").cast(kind))
+        found = figures.join(bands, inside).select("userId", "tag")
+        matches = found if matches is None else matches.union(found)
+    store = ProfileStore(spark, new_work_dir(spark, "order_stats_models"))
+    return store.read_commit(store.commit_snapshot(merged_profile(None, new_tag_sets(matches))))
+
+
+def frequent_tag_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of two or more tags that at least one in a thousand users hold together."""
+    return frequent_tag_sets_op(_read(spark, folder, "user_profile"))
+
+
 def catalog_run_all(spark: SparkSession, folder: str) -> DataFrame:
     """All catalog models run one after another against one profile; invalid ones reported."""
     store = _store(spark, folder, "catalog_run_all")
@@ -511,13 +578,14 @@ def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- mined tags ------------------------------------------------------------------------
-def _latest_docs_persisted(spark, folder) -> DataFrame:
-    return latest_per_key(_read(spark, folder, "user_docs"), "id").persist(StorageLevel.MEMORY_AND_DISK)
+def _latest_docs_persisted(spark, folder, columns) -> DataFrame:
+    docs = _read(spark, folder, "user_docs").select(*dict.fromkeys(["id", *columns, "modified", "doc_id"]))
+    return latest_per_key(docs, "id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted gender for users whose code is unknown; hold-out accuracy saved beside it."""
-    latest = _latest_docs_persisted(spark, folder)
+    latest = _latest_docs_persisted(spark, folder, ["gender", "username"])
     result = infer_gender(latest)
     work = new_work_dir(spark, "gender_inference")
     metrics = {"holdout_accuracy": result.holdout_accuracy, "holdout_users": result.holdout_size}
@@ -530,7 +598,7 @@ def gender_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Demographic segment of every user (k-means over latest documents), saved as a table."""
-    latest = _latest_docs_persisted(spark, folder)
+    latest = _latest_docs_persisted(spark, folder, ["birthday", "registerTime", *CODE_COLUMNS])
     work = new_work_dir(spark, "user_segments")
     demographic_segments(latest).write.parquet(f"{work}/segments")
     latest.unpersist()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.functions.rules import range_end, range_start
+from ruletag.plans.workspace import checkpoint_root
 from ruletag.sources.catalog import MODEL_LEVEL, VALUE_LEVEL
 from ruletag.sources.descriptors import source_descriptors
 
@@ -77,7 +78,8 @@ def catalog_validation(catalog: DataFrame) -> DataFrame:
 
 def model_problems(catalog: DataFrame, model_id: int) -> list[str]:
     """Problems that stop one model from running (one tiny job; empty when runnable)."""
-    rows = catalog_validation(catalog).where(F.col("id") == model_id).collect()
+    own = catalog.where((F.col("id") == model_id) | (F.col("pid") == model_id))
+    rows = catalog_validation(own).where(F.col("id") == model_id).collect()
     if not rows:
         return ["not_a_model"]
     if rows[0]["kind"] != "model":
@@ -133,6 +135,7 @@ def tag_tree_paths(catalog: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.array(F.col("name")).alias("_names"),
         F.lit(False).alias("_broken"),
     )
+    checkpoint_root(catalog.sparkSession)
     iteration = 0
     while state.where(F.col("_next").isNotNull()).limit(1).count() > 0:
         iteration += 1

@@ -3,20 +3,14 @@
 Two rule forms exist:
 
 * **exact** — the attribute written as decimal text equals the rule text (case and spaces
-  count). Implemented as an equi-join on the text.
+  count): an equi-join on the text.
 * **range** — the attribute's date key lies between the rule's start and end, compared as
-  strings, both ends inclusive. Implemented as a join on ``start <= key <= end``.
+  strings, both ends inclusive: an equi-join on a four-digit prefix (the year), followed by the
+  comparison. Each band is repeated for the years it spans, at most 10,000.
 
-Rules come from the catalog and are few, so both joins broadcast the rules — but only
-after collecting at most ``broadcast_limit`` of them (``RANGE_BROADCAST_LIMIT`` for bands,
-which a nested-loop join tests against every document), which proves the bound. Beyond it:
-
-* exact rules are joined with a shuffled equi-join on distinct (user, value) pairs,
-  salted by user so a value held by many users is spread over many tasks;
-* range rules are joined on a bucket number: split points are taken from the rules'
-  own bounds, each key falls in one bucket, and each band is repeated over the buckets
-  it spans (and over the salts, as above). The bucket test is monotone in string order,
-  so the join stays exact.
+Rules stay a DataFrame and the joins carry no hints: Spark broadcasts the rules when their measured size is
+small, and otherwise shuffles both sides, where adaptive execution splits values
+that many documents share.
 
 Documents whose key is null never match. A (user, tag) pair may be returned more than
 once; callers reduce matches to per-user tag sets with a partially aggregated
@@ -26,60 +20,11 @@ the shuffle.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ruletag.functions.dates import date_key
 from ruletag.functions.rules import attribute_text, range_end, range_start
-from ruletag.operators.literal import literal_frame
-
-DEFAULT_BROADCAST_LIMIT = 10_000
-# Range rules are tested against every document in a broadcast nested-loop join, so
-# fewer of them are broadcast; larger band sets use the bucketed join.
-RANGE_BROADCAST_LIMIT = 256
-# Salts of the non-broadcast joins: rule rows are repeated this many times so a value
-# shared by many users is spread over as many tasks.
-JOIN_SALTS = 32
-# Bounds on the number of split points of the bucketed range join.
-MIN_RANGE_BUCKETS = 16
-MAX_RANGE_BUCKETS = 1024
-
-_EXACT_SCHEMA = StructType([StructField("_value", StringType()), StructField("tag", StringType())])
-_BAND_SCHEMA = StructType(
-    [
-        StructField("tag", StringType()),
-        StructField("_start", StringType()),
-        StructField("_end", StringType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class Rules:
-    """Rules as a DataFrame, and whether their size was proven small enough to broadcast."""
-
-    frame: DataFrame
-    small: bool
-
-    def join_side(self) -> DataFrame:
-        return F.broadcast(self.frame) if self.small else self.frame
-
-
-def bounded_rules(rules: DataFrame, schema: StructType, limit: int) -> Rules:
-    """Bring at most ``limit`` rules into a local relation; otherwise keep them distributed.
-
-    The collected rows become a literal relation, so the broadcast side is built in the
-    JVM from the plan itself.
-    """
-    if limit > 0:
-        rows = rules.limit(limit + 1).collect()
-        if len(rows) <= limit:
-            return Rules(literal_frame(rules.sparkSession, rows, schema), True)
-    return Rules(rules, False)
 
 
 def exact_rule_values(rules: DataFrame) -> DataFrame:
@@ -107,13 +52,7 @@ def keyed_documents(source: DataFrame, key: str) -> DataFrame:
 
 
 def exact_matches(
-    source: DataFrame,
-    key: str,
-    attribute: str,
-    rules: DataFrame,
-    *,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    value: Column | None = None,
+    source: DataFrame, key: str, attribute: str, rules: DataFrame, *, value: Column | None = None
 ) -> DataFrame:
     """(userId, tag) for documents with a non-null key; tag null when no rule matched.
 
@@ -122,35 +61,19 @@ def exact_matches(
     docs = keyed_documents(source, key).select(
         "userId", (attribute_text(F.col(attribute)) if value is None else value).alias("_value")
     )
-    side = bounded_rules(exact_rule_values(rules), _EXACT_SCHEMA, broadcast_limit)
-    if side.small:
-        return docs.join(side.join_side(), "_value", "left").select("userId", "tag")
-    return _salted_exact_matches(docs, side.frame)
-
-
-def _salt(user: Column) -> Column:
-    return F.pmod(F.xxhash64(user), F.lit(JOIN_SALTS)).cast("int")
-
-
-def _salts() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
+    return docs.join(exact_rule_values(rules), "_value", "left").select("userId", "tag")
 
 
-def _salted_exact_matches(docs: DataFrame, values: DataFrame) -> DataFrame:
-    """Exact join without broadcasting the rules.
+def year_prefix(text: Column) -> Column:
+    """The first four characters as a number that never decreases as ``text`` grows as a string.
 
-    Documents are first reduced to distinct (user, value) pairs, which a partial
-    aggregate does before the shuffle (repeated copies and a hot user collapse); the
-    pairs are salted by a hash of the user and each rule row is repeated once per salt,
-    so one value held by many users is spread over ``JOIN_SALTS`` tasks.
+    From the first character that is no digit on, nines stand for one above ``9`` and zeros for one
+    below ``0`` or a missing one.
     """
-    pairs = docs.distinct().withColumn("_salt", _salt(F.col("userId")))
-    salted = values.withColumn("_salt", _salts())
-    return pairs.join(salted, ["_value", "_salt"], "left").select("userId", "tag")
-
-
-def _bucket_of(value: Column, splits: Column) -> Column:
-    return F.size(F.filter(splits, lambda s: s <= value))
+    digits = F.regexp_extract(text, "^[0-9]{0,4}", 0)
+    after = F.substring(text, F.length(digits) + 1, F.lit(1))
+    filler = F.when(after > "9", F.lit("9999")).otherwise(F.lit("0000"))
+    return F.substring(F.concat(digits, filler), 1, 4).cast("int")
 
 
 def range_matches(
@@ -159,51 +82,25 @@ def range_matches(
     attribute: str,
     rules: DataFrame,
     *,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     key_column: Column | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Every (userId, tag) with ``start <= date_key(attribute) <= end``; a pair may repeat."""
+    """Every (userId, tag) with ``start <= date_key(attribute) <= end``; a pair may repeat.
+
+    With ``keep_unmatched`` documents in no band give a row with a null tag.
+    """
     docs = keyed_documents(source, key).select(
         "userId",
         (date_key(F.col(attribute)) if key_column is None else key_column).alias("_key"),
-    ).where(F.col("_key").isNotNull())
-    bands = bounded_rules(range_bands(rules), _BAND_SCHEMA, min(broadcast_limit, RANGE_BROADCAST_LIMIT))
-    if bands.small:
-        cond = (F.col("_key") >= F.col("_start")) & (F.col("_key") <= F.col("_end"))
-        return docs.join(bands.join_side(), cond, "inner").select("userId", "tag")
-    return _bucketed_range_matches(docs, bands.frame)
-
-
-def _bucketed_range_matches(docs: DataFrame, bands: DataFrame) -> DataFrame:
-    """Exact range join without broadcasting the bands: equi-join on a bucket number.
-
-    About sqrt(number of bands) distinct band starts are picked by hash as split points (a
-    distributed top-k, so no task sees all bands); each document then tests that many
-    split points and meets about as many candidate bands. Any choice of split points gives
-    the same rows; a hash sample spreads them like quantiles of the starts. bucket(x)
-    counts split points <= x, which never decreases as x grows, so start <= key <= end
-    implies bucket(start) <= bucket(key) <= bucket(end).
-    """
-    starts = bands.select(F.col("_start").alias("s")).distinct()
-    n = starts.count()
-    buckets = max(MIN_RANGE_BUCKETS, min(MAX_RANGE_BUCKETS, int(math.sqrt(n)) + 1))
-    picked = starts.orderBy(F.xxhash64("s")).limit(buckets).collect()
-    splits_list = sorted(row["s"] for row in picked)
-    splits = F.array(*[F.lit(s) for s in splits_list]) if splits_list else F.array().cast("array<string>")
-    # Distinct (user, key) pairs first (partially aggregated), then salted by user so a
-    # bucket holding a popular key is spread over JOIN_SALTS tasks.
-    keyed = (
-        docs.distinct()
-        .withColumn("_bucket", _bucket_of(F.col("_key"), splits))
-        .withColumn("_salt", _salt(F.col("userId")))
-    )
-    spread = (
-        bands.where(F.col("_start") <= F.col("_end"))
-        .withColumn("_bucket", F.explode(F.sequence(_bucket_of(F.col("_start"), splits), _bucket_of(F.col("_end"), splits))))
-        .withColumn("_salt", _salts())
     )
-    cond = (F.col("_key") >= F.col("_start")) & (F.col("_key") <= F.col("_end"))
-    return keyed.join(spread, ["_bucket", "_salt"], "inner").where(cond).select("userId", "tag")
+    if not keep_unmatched:
+        docs = docs.where(F.col("_key").isNotNull())
+    bands = range_bands(rules).where(F.col("_start") <= F.col("_end"))
+    years = F.explode(F.sequence(year_prefix(F.col("_start")), year_prefix(F.col("_end"))))
+    inside = (F.col("_key") >= F.col("_start")) & (F.col("_key") <= F.col("_end"))
+    same_year = F.col("_year") == year_prefix(F.col("_key"))
+    how = "left" if keep_unmatched else "inner"
+    return docs.join(bands.withColumn("_year", years), same_year & inside, how).select("userId", "tag")
 
 
 def new_tag_sets(matches: DataFrame) -> DataFrame:

@@ -63,17 +63,18 @@ class InvalidUpdates(ValueError):
 def with_update_check(updates: DataFrame, key: str, name: str = "_present") -> DataFrame:
     """Add ``name``: True on every row, raising inside the job for a null or repeated key.
 
-    Repeats are found with a partially aggregated count per key (a hot key costs one row
-    per input partition, never a buffered group), joined back on the key. The join
-    leaves the updates hash-partitioned on the key, so a following keyed join reuses it.
+    One aggregate per key returns both the row and the number of rows, so the updates are read
+    once and a hot key costs one row per input partition. The result is hash-partitioned on the
+    key, which a following keyed join reuses.
     """
-    counts = updates.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    others = [c for c in updates.columns if c != key]
+    rows = updates.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*others)).alias("_row"))
     check = (
         F.when(F.col(key).isNull(), F.raise_error(F.lit(f"update with null {key}")))
         .when(F.col("_n") > 1, F.raise_error(F.concat(F.lit(f"repeated update {key} "), F.col(key).cast("string"))))
         .otherwise(F.lit(True))
     )
-    return updates.join(counts, key, "left").withColumn(name, check).drop("_n")
+    return rows.select(key, "_row.*", check.alias(name))
 
 
 def checked_updates(updates: DataFrame, key: str) -> DataFrame:

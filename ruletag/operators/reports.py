@@ -1,9 +1,8 @@
 """Reports over stored profiles and user documents.
 
 Profile reports read tags as *clean tokens* (trimmed, empty dropped, distinct per user).
-Lookups into the tag catalog use a literal map when the catalog is within the lookup
-bound, so a report over the whole profile stays a narrow scan without a shuffle;
-otherwise they use a join (broadcast only when the catalog side is proven small).
+Lookups into the tag catalog are joins without hints, so Spark broadcasts the catalog when
+its measured size allows.
 """
 
 from __future__ import annotations
@@ -12,14 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.functions.tags import clean_tokens
-from ruletag.operators.lookup import DEFAULT_LOOKUP_LIMIT, build_lookup
-from ruletag.operators.matching import (
-    DEFAULT_BROADCAST_LIMIT,
-    bounded_rules,
-    exact_matches,
-    new_tag_sets,
-    range_matches,
-)
+from ruletag.operators.matching import exact_matches, new_tag_sets, range_matches
 from ruletag.operators.profiles import profile_tags_long
 from ruletag.sources.catalog import VALUE_LEVEL
 
@@ -53,17 +45,8 @@ def tag_user_counts_approx(profile: DataFrame, lg_k: int = HLL_LG_K) -> DataFram
     return tokens.groupBy("tag_id").agg(sketch.cast("double").alias("users_est"))
 
 
-def profile_tag_names(profile: DataFrame, catalog: DataFrame, lookup_limit: int = DEFAULT_LOOKUP_LIMIT) -> DataFrame:
+def profile_tag_names(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     """(userId, names): catalog names of a user's known tags, ordered by tag id."""
-    lookup = build_lookup(
-        catalog, F.col("id").cast("string"), F.struct(F.col("id").alias("id"), F.col("name").alias("name")), lookup_limit
-    )
-    if lookup is not None:
-        known = F.filter(
-            F.transform(clean_tokens(F.col("tagsId")), lambda t: lookup.get(t)), lambda x: x.isNotNull()
-        )
-        names = F.transform(F.array_sort(known), lambda x: x["name"])
-        return profile.select("userId", F.coalesce(names, F.array().cast("array<string>")).alias("names"))
     long = profile_tags_long(profile)
     named = long.join(_names(catalog), "tag_id", "inner")
     grouped = named.groupBy("userId").agg(F.array_sort(F.collect_list(F.struct("_cid", "name"))).alias("_n"))
@@ -74,30 +57,12 @@ def profile_tag_names(profile: DataFrame, catalog: DataFrame, lookup_limit: int
     )
 
 
-def conflicting_model_tags(profile: DataFrame, catalog: DataFrame, lookup_limit: int = DEFAULT_LOOKUP_LIMIT) -> DataFrame:
+def conflicting_model_tags(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     """(userId, model_id, tags) for users holding two or more tags of one model.
 
-    With a bounded catalog each profile row is checked on its own (no shuffle): its
-    tokens are mapped to their model and grouped within the row.
+    Value rules without a parent belong to no model.
     """
-    values = catalog.where(F.col("level") == VALUE_LEVEL)
-    lookup = build_lookup(values, F.col("id").cast("string"), F.struct(F.col("pid").alias("pid")), lookup_limit)
-    if lookup is not None:
-        owned = F.filter(
-            F.transform(clean_tokens(F.col("tagsId")), lambda t: F.struct(lookup.get(t)["pid"].alias("pid"), t.alias("tag"))),
-            lambda x: x["pid"].isNotNull(),
-        )
-        per_model = F.transform(
-            F.array_distinct(F.transform(owned, lambda x: x["pid"])),
-            lambda m: F.struct(
-                m.alias("model_id"),
-                F.array_sort(F.transform(F.filter(owned, lambda x: x["pid"] == m), lambda x: x["tag"])).alias("tags"),
-            ),
-        )
-        exploded = profile.select("userId", F.explode(per_model).alias("_m"))
-        return exploded.where(F.size(F.col("_m.tags")) >= 2).select(
-            "userId", F.col("_m.model_id").cast("bigint").alias("model_id"), F.array_join("_m.tags", ",").alias("tags")
-        )
+    values = catalog.where((F.col("level") == VALUE_LEVEL) & F.col("pid").isNotNull())
     long = profile_tags_long(profile)
     owners = values.select(F.col("id").cast("string").alias("tag_id"), F.col("pid").alias("model_id"))
     grouped = long.join(owners, "tag_id", "inner").groupBy("userId", "model_id").agg(
@@ -116,23 +81,19 @@ def orphan_profiles(profile: DataFrame, docs: DataFrame, key: str = "id") -> Dat
     return profile.select("userId", "tagsId").join(ids, "userId", "left_anti")
 
 
-def untagged_users(docs: DataFrame, key: str, attribute: str, rules: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def untagged_users(docs: DataFrame, key: str, attribute: str, rules: DataFrame) -> DataFrame:
     """Distinct non-null user keys none of whose documents falls into any band."""
-    ids = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("userId")).distinct()
-    matched = range_matches(docs, key, attribute, rules, broadcast_limit=broadcast_limit).select("userId").distinct()
-    return ids.join(matched, "userId", "left_anti")
+    matches = range_matches(docs, key, attribute, rules, keep_unmatched=True)
+    return matches.groupBy("userId").agg(F.count("tag").alias("_n")).where("_n = 0").select("userId")
 
 
-def model_coverage(docs: DataFrame, key: str, exact: tuple[int, str, DataFrame], ranged: tuple[int, str, DataFrame], broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def model_coverage(docs: DataFrame, key: str, exact: tuple[int, str, DataFrame], ranged: tuple[int, str, DataFrame]) -> DataFrame:
     """(model_id, users, tagged, untagged, matches) for one exact and one range model."""
     out = None
-    for model_id, attribute, rules, matcher in (
-        (exact[0], exact[1], exact[2], exact_matches),
-        (ranged[0], ranged[1], ranged[2], range_matches),
-    ):
-        docs_keys = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("userId"), F.lit(None).cast("string").alias("tag"))
-        matches = matcher(docs, key, attribute, rules, broadcast_limit=broadcast_limit)
-        per_user = new_tag_sets(matches.unionByName(docs_keys))
+    coded = exact_matches(docs, key, exact[1], exact[2])
+    banded = range_matches(docs, key, ranged[1], ranged[2], keep_unmatched=True)
+    for model_id, matches in ((exact[0], coded), (ranged[0], banded)):
+        per_user = new_tag_sets(matches)
         row = per_user.agg(
             F.count(F.lit(1)).alias("users"),
             F.count_if(F.size("new") > 0).alias("tagged"),
@@ -148,16 +109,12 @@ def model_coverage(docs: DataFrame, key: str, exact: tuple[int, str, DataFrame],
     return out
 
 
-def rule_texts(rules: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT):
-    """Distinct non-null rule texts as a size-checked relation (_value, _hit)."""
-    from pyspark.sql.types import BooleanType, StringType, StructField, StructType
-
-    schema = StructType([StructField("_value", StringType()), StructField("_hit", BooleanType())])
-    texts = rules.where(F.col("rule").isNotNull()).select(F.col("rule").alias("_value")).distinct().withColumn("_hit", F.lit(True))
-    return bounded_rules(texts, schema, broadcast_limit)
+def rule_texts(rules: DataFrame) -> DataFrame:
+    """Distinct non-null rule texts as (_value, _hit)."""
+    return rules.where(F.col("rule").isNotNull()).select(F.col("rule").alias("_value")).distinct().withColumn("_hit", F.lit(True))
 
 
-def quarantine_reasons(docs: DataFrame, gender_rules: DataFrame, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def quarantine_reasons(docs: DataFrame, gender_rules: DataFrame) -> DataFrame:
     """Every document with its sorted ``reasons`` (empty when the document is usable).
 
     Reasons: ``null_id``; ``unmatched_gender`` (gender null or matching no rule text);
@@ -165,8 +122,8 @@ def quarantine_reasons(docs: DataFrame, gender_rules: DataFrame, broadcast_limit
     """
     from ruletag.functions.dates import date_key, is_well_formed_key
 
-    texts = rule_texts(gender_rules, broadcast_limit)
-    tagged = docs.withColumn("_value", F.col("gender").cast("string")).join(texts.join_side(), "_value", "left")
+    texts = rule_texts(gender_rules)
+    tagged = docs.withColumn("_value", F.col("gender").cast("string")).join(texts, "_value", "left")
     reasons = F.array_compact(
         F.array(
             F.when(F.col("id").isNull(), F.lit("null_id")),
@@ -177,6 +134,11 @@ def quarantine_reasons(docs: DataFrame, gender_rules: DataFrame, broadcast_limit
     return tagged.withColumn("reasons", F.array_sort(reasons)).drop("_value", "_hit")
 
 
+def usable_documents(docs: DataFrame, gender_rules: DataFrame) -> DataFrame:
+    """The documents without any quarantine reason, with their own columns only."""
+    return quarantine_reasons(docs, gender_rules).where(F.size("reasons") == 0).select(*docs.columns)
+
+
 def model_tag_shares(profile: DataFrame, catalog: DataFrame) -> DataFrame:
     """(model_id, tag_id, name, users, share): holders of each value-rule tag and their share of profiles.
 
@@ -201,7 +163,7 @@ def stale_model_tags(profile: DataFrame, latest_matches: DataFrame, model_tags:
     """
     current = latest_matches.groupBy("userId").agg(F.collect_set("tag").alias("_now"))
     owned = model_tags.select(F.col("tag").alias("tag_id")).distinct()
-    held = profile_tags_long(profile).join(F.broadcast(owned), "tag_id", "inner")
+    held = profile_tags_long(profile).join(owned, "tag_id", "inner")
     per_user = held.groupBy("userId").agg(F.collect_set("tag_id").alias("_held"))
     joined = per_user.join(current, "userId", "inner")
     stale = F.array_sort(F.array_except("_held", "_now"))

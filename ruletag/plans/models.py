@@ -21,38 +21,20 @@ documents (tag null) so every seen user gets a row, range matchers keep matches
 from __future__ import annotations
 
 import logging
-from collections import Counter
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from ruletag.operators.catalog_checks import (
-    BAD_DESCRIPTOR,
-    DUPLICATE_VALUES,
-    NO_RULES,
-    model_problems,
-)
-from ruletag.operators.literal import literal_frame
-from ruletag.operators.matching import (
-    DEFAULT_BROADCAST_LIMIT,
-    exact_matches,
-    new_tag_sets,
-    range_matches,
-)
+
+from ruletag.operators.catalog_checks import model_problems
+from ruletag.operators.matching import exact_matches, new_tag_sets, range_matches
 from ruletag.operators.profiles import MERGE, REPLACE, merged_profile
 from ruletag.operators.reports import rule_texts
 from ruletag.plans.store import Commit, ProfileStore
-from ruletag.sources.catalog import MODEL_LEVEL, value_rules
-from ruletag.sources.descriptors import (
-    InvalidDescriptor,
-    SourceDescriptor,
-    descriptor_for,
-    descriptor_struct,
-    to_descriptor,
-)
+from ruletag.sources.catalog import value_rules
+from ruletag.sources.descriptors import SourceDescriptor, descriptor_for
 from ruletag.sources.tables import read_source
 
 Matcher = Callable[[DataFrame, DataFrame, SourceDescriptor], DataFrame]
@@ -69,22 +51,14 @@ class ModelRejected(ValueError):
         self.problems = list(problems)
 
 
-def exact_matcher(broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> Matcher:
+def exact_matcher(source: DataFrame, rules: DataFrame, d: SourceDescriptor) -> DataFrame:
     """Attribute as decimal text equals the rule text."""
+    return exact_matches(source, d.key_field, d.attribute_field, rules)
 
-    def match(source: DataFrame, rules: DataFrame, d: SourceDescriptor) -> DataFrame:
-        return exact_matches(source, d.key_field, d.attribute_field, rules, broadcast_limit=broadcast_limit)
-
-    return match
 
-
-def range_matcher(broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> Matcher:
+def range_matcher(source: DataFrame, rules: DataFrame, d: SourceDescriptor) -> DataFrame:
     """Date key of the attribute lies in the rule's ``start-end`` band (string order)."""
-
-    def match(source: DataFrame, rules: DataFrame, d: SourceDescriptor) -> DataFrame:
-        return range_matches(source, d.key_field, d.attribute_field, rules, broadcast_limit=broadcast_limit)
-
-    return match
+    return range_matches(source, d.key_field, d.attribute_field, rules)
 
 
 EXACT = "exact"
@@ -108,13 +82,13 @@ class TagModel:
 
 
 # The catalog's built-in models and how their rules are written.
-GENDER = TagModel(4, exact_matcher(), MERGE, "gender", EXACT)
-JOB = TagModel(8, exact_matcher(), MERGE, "job", EXACT)
-AGE_BAND = TagModel(14, range_matcher(), MERGE, "age band", RANGE)
-AGE_BAND_REPLACE = TagModel(14, range_matcher(), REPLACE, "age band (replace)", RANGE)
-MARRIAGE = TagModel(25, exact_matcher(), MERGE, "marriage", EXACT)
-POLICY_AGE = TagModel(30, range_matcher(), MERGE, "policy client age", RANGE)
-REGISTER_COHORT = TagModel(35, range_matcher(), MERGE, "register cohort", RANGE)
+GENDER = TagModel(4, exact_matcher, MERGE, "gender", EXACT)
+JOB = TagModel(8, exact_matcher, MERGE, "job", EXACT)
+AGE_BAND = TagModel(14, range_matcher, MERGE, "age band", RANGE)
+AGE_BAND_REPLACE = TagModel(14, range_matcher, REPLACE, "age band (replace)", RANGE)
+MARRIAGE = TagModel(25, exact_matcher, MERGE, "marriage", EXACT)
+POLICY_AGE = TagModel(30, range_matcher, MERGE, "policy client age", RANGE)
+REGISTER_COHORT = TagModel(35, range_matcher, MERGE, "register cohort", RANGE)
 
 # Models of a full catalog run, in run order.
 CATALOG_RUN = (GENDER, AGE_BAND, JOB, MARRIAGE, POLICY_AGE, REGISTER_COHORT)
@@ -134,77 +108,12 @@ class PreparedModel:
         return new_tag_sets(self.matches())
 
 
-def _model_spec(catalog: DataFrame, model_id: int, limit: int):
-    """The model row, its parsed descriptor and its value rules in one small job.
-
-    Returns (own rows, child rows) or None when more than ``limit`` rows exist.
-    """
-    candidates = catalog.where((F.col("id") == model_id) | (F.col("pid") == model_id))
-    rows = (
-        candidates.select("id", "rule", "pid", "level", descriptor_struct(F.col("rule")).alias("d"))
-        .limit(limit + 2)
-        .collect()
-    )
-    if len(rows) > limit + 1:
-        return None
-    own = [r for r in rows if r["id"] == model_id]
-    children = [r for r in rows if r["pid"] == model_id]
-    return own, children
-
-
-def spec_problems(own: list, children: list) -> list[str]:
-    """The problems :func:`catalog_validation` reports for a model, from its collected rows."""
-    if not own or own[0]["level"] != MODEL_LEVEL:
-        return ["not_a_model"]
-    problems = []
-    if not own[0]["d"]["valid"]:
-        problems.append(BAD_DESCRIPTOR)
-    if not children:
-        problems.append(NO_RULES)
-    texts = Counter(r["rule"] for r in children if r["rule"] is not None)
-    if any(n > 1 for n in texts.values()):
-        problems.append(DUPLICATE_VALUES)
-    return sorted(problems)
-
-
-_RULES_SCHEMA = StructType([StructField("id", LongType()), StructField("rule", StringType())])
-
-
-def prepare(
-    spark: SparkSession,
-    model: TagModel,
-    catalog: DataFrame,
-    tables,
-    *,
-    validate: bool = True,
-    rule_limit: int = DEFAULT_BROADCAST_LIMIT,
-) -> PreparedModel:
-    """Validate a model and resolve its rules and source (lazy DataFrames).
-
-    A model with at most ``rule_limit`` rules is checked from one small collected job
-    and its rules become a local relation; larger rule sets stay distributed and are
-    checked with :func:`catalog_validation`.
-    """
-    spec = _model_spec(catalog, model.model_id, rule_limit)
-    if spec is not None:
-        own, children = spec
-        if validate:
-            problems = spec_problems(own, children)
-            if problems:
-                raise ModelRejected(model.model_id, problems)
-        if not own:
-            raise InvalidDescriptor(f"catalog has no model with id {model.model_id}")
-        descriptor = to_descriptor(model.model_id, own[0]["d"])
-        rules = literal_frame(spark, [(r["id"], r["rule"]) for r in children], _RULES_SCHEMA)
-    else:
-        if validate:
-            problems = model_problems(catalog, model.model_id)
-            if problems:
-                raise ModelRejected(model.model_id, problems)
-        descriptor = descriptor_for(catalog, model.model_id)
-        rules = value_rules(catalog, model.model_id)
-    source = read_source(spark, descriptor, tables)
-    return PreparedModel(model, descriptor, rules, source)
+def prepare(spark: SparkSession, model: TagModel, catalog: DataFrame, tables, *, validate: bool = True) -> PreparedModel:
+    """Validate a model and resolve its rules and source (lazy DataFrames)."""
+    if validate and (problems := model_problems(catalog, model.model_id)):
+        raise ModelRejected(model.model_id, problems)
+    descriptor = descriptor_for(catalog, model.model_id)
+    return PreparedModel(model, descriptor, value_rules(catalog, model.model_id), read_source(spark, descriptor, tables))
 
 
 @dataclass
@@ -219,7 +128,7 @@ def quarantine_for(prepared: PreparedModel) -> DataFrame:
     """Source rows a model cannot use, with sorted ``reasons``.
 
     ``null_id`` for a null user key; for exact-form models also ``unmatched_code`` when
-    the attribute's text equals no rule (the rule texts are broadcast behind a size check).
+    the attribute's text equals no rule.
     """
     d = prepared.descriptor
     src = prepared.source
@@ -228,7 +137,7 @@ def quarantine_for(prepared: PreparedModel) -> DataFrame:
         reasons = F.array_compact(F.array(null_key))
         return src.withColumn("reasons", reasons).where(F.size("reasons") > 0)
     texts = rule_texts(prepared.rules)
-    flagged = src.withColumn("_value", F.col(d.attribute_field).cast("string")).join(texts.join_side(), "_value", "left")
+    flagged = src.withColumn("_value", F.col(d.attribute_field).cast("string")).join(texts, "_value", "left")
     reasons = F.array_sort(F.array_compact(F.array(null_key, F.when(F.col("_hit").isNull(), F.lit("unmatched_code")))))
     return flagged.withColumn("reasons", reasons).where(F.size("reasons") > 0).drop("_value", "_hit")
 
@@ -255,8 +164,10 @@ def run_model(
     new_sets = prepared.new_sets()
     quarantine = None
     if quarantine_path is not None:
-        quarantine_for(prepared).write.parquet(quarantine_path)
-        quarantine = spark.read.parquet(quarantine_path)
+        own = f"{quarantine_path}/{uuid.uuid4().hex[:12]}"
+        quarantine_for(prepared).write.parquet(own)
+        log.info("model %s quarantined documents at %s", model.model_id, own)
+        quarantine = spark.read.parquet(own)
     meta = {"model_id": model.model_id, "mode": model.mode}
     if as_delta:
         if model.mode != MERGE:

@@ -4,8 +4,7 @@ A descriptor is ``key=value`` pairs joined by ``##`` with the keys inType, esNod
 esIndex, esType and selectFields. Parsing runs as one Spark job over the whole catalog
 (higher-order functions, no Python per row):
 
-* each piece splits at its first ``=``; the value keeps any later ``=``;
-* pieces are matched with regular expressions, which stay inside generated code;
+* the rule splits at every ``##``, from the left, and each piece at its first ``=``; the value keeps any later ``=``;
 * a repeated key takes its last value;
 * ``source`` is esIndex without one trailing ``/_doc``; ``fields`` is selectFields split
   at commas with each name trimmed;
@@ -51,31 +50,26 @@ class SourceDescriptor:
         return self.fields[1]
 
 
-# A piece's value runs to the next "##" or the end of the rule.
-_VALUE = r"((?:(?!##).)*)"
+def _pieces(rule: Column) -> Column:
+    """The rule split at every ``##``, as (key, value); both null for a piece without ``=``."""
+    return F.transform(
+        F.split(rule, "##", -1),
+        lambda p: F.when(
+            F.contains(p, F.lit("=")),
+            F.struct(F.substring_index(p, "=", 1).alias("key"), F.substring(p, F.instr(p, "=") + 1, F.length(p)).alias("value")),
+        ),
+    )
 
 
 def _value_of(rule: Column, key: str) -> Column:
-    """The value of the last piece whose key is ``key``, or null when no piece has that key.
-
-    The greedy prefix makes the match end at the last such piece; the value keeps any
-    later '=' since only the first '=' of a piece separates key and value.
-    """
-    present = rule.rlike(f"(?s)(^|##){key}=")
-    value = F.regexp_extract(rule, f"(?s)^(?:.*##)?{key}={_VALUE}(?:##.*)?$", 1)
-    return F.when(present, value)
+    """The value of the last piece whose key is ``key``, or null when no piece has that key."""
+    return F.try_element_at(F.filter(_pieces(rule), lambda p: p["key"] == key), F.lit(-1))["value"]
 
 
 def _well_formed(rule: Column) -> Column:
     """Every piece is ``key=value`` with one of the five keys, and all five keys occur."""
-    keys = "|".join(DESCRIPTOR_KEYS)
-    piece = f"(?:{keys})=(?:(?!##).)*"
-    shape = rule.rlike(f"(?s)^{piece}(?:##{piece})*$")
-    present = [rule.rlike(f"(?s)(^|##){k}=") for k in DESCRIPTOR_KEYS]
-    out = shape
-    for p in present:
-        out = out & p
-    return out
+    keys = F.transform(_pieces(rule), lambda p: F.coalesce(p["key"], F.lit("")))
+    return F.forall(keys, lambda k: k.isin(*DESCRIPTOR_KEYS)) & (F.size(F.array_distinct(keys)) == len(DESCRIPTOR_KEYS))
 
 
 def descriptor_struct(rule: Column) -> Column:

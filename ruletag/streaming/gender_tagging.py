@@ -63,9 +63,11 @@ def stream_model_tags(
         commit_held = batch_committer(VersionedTable(spark, quarantine_dir), stream_name, QUARANTINE, held_of)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a few narrow columns, read for both tables
         if commit_held is not None:
             commit_held(batch, batch_id)
         commit_tags(batch, batch_id)
+        batch.unpersist()
 
     writer = (
         docs.writeStream.foreachBatch(per_batch)

@@ -14,6 +14,8 @@ EDGE_RULES = [
     "inType=a##esNodes=b##esIndex=i##esType=c##selectFields=id##esUser=reader",
     "inType=a##esNodes=b##esIndex=i##selectFields=id",
     "intype=a##esNodes=b##esIndex=i##esType=c##selectFields=id",
+    "inType=a###esNodes=b##esIndex=i##esType=c##selectFields=id",
+    "inType=a#####esNodes=b##esIndex=i##esType=c##selectFields=id",
     "",
     "##",
     "inType=##esNodes=##esIndex=##esType=##selectFields=",

@@ -68,13 +68,14 @@ def test_canonical_tags(spark):
     assert got == ["16,7", "5", None, None, None, "1001,5,99"]
 
 
-# Names below are made up for the test; they include case-less CJK, an ideographic
+# Names and ages below are made up for the test; they include case-less CJK, an ideographic
 # space, a decomposed accent and the German sharp s.
-NAMES = ["jack", "Rose", "杨伟", "　li ", "zoë", "straße", "", None]
+NAMES = ["mILa7", "Óscar-P", "陈小满", "　wu ", "chloe\u0308", "groß", "", None]
+AGES = [33, 71, 0, None, -1, 104, 26, 12]
 
 
 def test_text_helpers_match_python_and_udfs(spark):
-    df = spark.createDataFrame([(n, a) for n, a in zip(NAMES, [58, 48, 1, 19, -1, None, 0, 3])], "name string, age int")
+    df = spark.createDataFrame([(n, a) for n, a in zip(NAMES, AGES)], "name string, age int")
     rows = df.select(
         "name", "age",
         upper_name(F.col("name")).alias("u"), upper_name_udf(F.col("name")).alias("uu"),

@@ -1,8 +1,11 @@
-"""Matching: broadcast and non-broadcast paths agree; edge keys behave as specified."""
+"""Matching: any number of rules gives the stated matches; edge keys behave as specified."""
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ruletag.operators.matching import exact_matches, range_matches
+from ruletag.operators.matching import exact_matches, range_matches, year_prefix
 
 BANDS = [(15, "19500101-19591231"), (16, "19600101-19691231"), (17, "19700101-19791231"),
          (22, "19650101-19741231"), (23, "1940"), (24, "19400101-19491231-old"), (25, "1-10"), (26, None)]
@@ -29,22 +32,30 @@ def test_range_edges(spark):
     assert (8, "24") in got  # extra parts ignored
 
 
-def test_range_paths_agree(spark):
-    docs = spark.createDataFrame(DOCS * 3, "id bigint, birthday string").repartition(4)
-    rules = spark.createDataFrame(BANDS, "id bigint, rule string")
-    broadcast = _set(range_matches(docs, "id", "birthday", rules))
-    bucketed = _set(range_matches(docs, "id", "birthday", rules, broadcast_limit=0))
-    assert broadcast == bucketed
-
-
-def test_exact_paths_agree_and_text_compare(spark):
+def test_exact_text_compare(spark):
     docs = spark.createDataFrame([(1, 1), (2, 2), (3, 0), (4, None), (5, 3), (None, 1), (1, 2)], "id bigint, gender int")
     rules = spark.createDataFrame([(5, "1"), (6, "2"), (7, "0"), (57, None), (13, "5 ")], "id bigint, rule string")
-    a = _set(exact_matches(docs, "id", "gender", rules))
-    b = _set(exact_matches(docs, "id", "gender", rules, broadcast_limit=0))
-    assert a == b
-    assert (5, None) in [(u, t) for u, t in a] and (4, None) in a
-    assert all(u is not None for u, _ in a)
+    expected = {(1, "5"), (1, "6"), (2, "6"), (3, "7"), (4, None), (5, None)}
+    assert set(_set(exact_matches(docs, "id", "gender", rules))) == expected
+
+
+@pytest.mark.parametrize("n", [10, 20_000])
+def test_rule_count_does_not_change_the_matches(spark, n):
+    docs = spark.createDataFrame([(i, i % 12, f"{1900 + i}-03-04") for i in range(40)], "id bigint, code int, day string")
+    codes = spark.range(n).selectExpr("id", "cast(id as string) AS rule")
+    assert set(_set(exact_matches(docs, "id", "code", codes))) == {(i, str(i % 12) if i % 12 < n else None) for i in range(40)}
+    years = spark.range(n).selectExpr("id", "concat(1900 + id, '0101-', 1900 + id, '1231') AS rule")
+    # Five-digit years start with the same digits as others but hold longer bounds.
+    found = {(u, t) for u, t in _set(range_matches(docs, "id", "day", years)) if int(t) < 8100}
+    assert found == {(i, str(i)) for i in range(40) if i < n}
+
+
+@given(texts=st.lists(st.text(alphabet="019/:a -", max_size=6), min_size=2, max_size=20))
+@settings(max_examples=10, deadline=None)
+def test_year_prefix_keeps_string_order(spark, texts):
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", year_prefix(F.col("t")).alias("y")).collect()
+    years = [r["y"] for r in sorted(rows, key=lambda r: r["t"])]
+    assert years == sorted(years)
 
 
 def test_plans_stay_in_the_jvm(spark, sf001):
@@ -69,7 +80,7 @@ def test_scans_prune_and_push_filters(spark, sf001):
     assert "PushedFilters: [Or(EqualTo(id,4),EqualTo(pid,4))]" in plan
 
 
-def test_many_bands_use_bucketed_join_and_match_brute_force(spark):
+def test_many_bands_match_brute_force(spark):
     # One band per year and one per decade (overlapping), built from a rule, not typed in.
     bands = [(1000 + y, f"{y}0101-{y}1231") for y in range(1900, 2200)]
     bands += [(5000 + d, f"{d}0101-{d + 9}1231") for d in range(1900, 2200, 10)]
@@ -88,7 +99,6 @@ def test_many_bands_use_bucketed_join_and_match_brute_force(spark):
             if start <= key <= end:
                 expected.add((uid, str(tag)))
     assert sorted(set(got)) == sorted(expected)
-    assert len(bands) > 256
 
 
 def test_hot_key_is_combined_before_the_shuffle(spark):
@@ -110,13 +120,9 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert latest.where("id = 1").first()["modified"] == "2024-01-28"
 
 
-def test_fallback_joins_are_salted_and_preaggregated(spark):
+def test_code_shared_by_many_users(spark):
     # Generated rows: a third of users share one code, and one user repeats many times.
     rows = [(i, 1 if i % 3 == 0 else i % 50) for i in range(2000)] + [(7, 3)] * 500
     docs = spark.createDataFrame(rows, "id bigint, code int")
     rules = spark.createDataFrame([(100 + c, str(c)) for c in range(50)], "id bigint, rule string")
-    salted = exact_matches(docs, "id", "code", rules, broadcast_limit=0)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "BroadcastNestedLoopJoin" not in plan
-    assert plan.count("HashAggregate") >= 2  # distinct pairs: partial before the shuffle, final after
-    assert _set(salted) == _set(exact_matches(docs, "id", "code", rules))
+    assert set(_set(exact_matches(docs, "id", "code", rules))) == {(u, str(100 + c)) for u, c in rows}

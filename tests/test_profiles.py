@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ruletag import jobs
-from ruletag.operators.catalog_checks import catalog_validation
+from ruletag.operators.catalog_checks import catalog_validation, model_problems
 from ruletag.operators.profiles import upsert
-from ruletag.plans.models import CATALOG_RUN, GENDER, prepare, run_catalog, run_model, spec_problems, _model_spec
+from ruletag.plans.models import CATALOG_RUN, GENDER, prepare, run_catalog, run_model
 from ruletag.plans.store import ProfileStore
 from ruletag.sources.catalog import model_rule
 from ruletag.sources.tables import ParquetTables
@@ -44,12 +44,11 @@ def test_model_rule_missing_fails(spark, sf001):
         model_rule(catalog, 123456).collect()
 
 
-def test_collected_checks_agree_with_catalog_validation(spark, odd):
+def test_one_model_check_agrees_with_catalog_validation(spark, odd):
     catalog = spark.read.parquet(f"{odd}/tag_catalog.parquet")
     full = {r["id"]: list(r["problems"]) for r in catalog_validation(catalog).where(F.col("kind") == "model").collect()}
     for model_id, problems in full.items():
-        own, children = _model_spec(catalog, model_id, 10_000)
-        assert spec_problems(own, children) == problems, model_id
+        assert model_problems(catalog, model_id) == problems, model_id
 
 
 def test_bootstrap_absent_vs_unreadable(spark, sf001):
@@ -107,7 +106,7 @@ def test_source_scan_rejects_invalid_descriptor(spark, sf001):
     assert invalid
     for model_id in invalid:
         with pytest.raises(ModelRejected) as rejected:
-            prepare(spark, TagModel(model_id, exact_matcher()), catalog, ParquetTables(sf001))
+            prepare(spark, TagModel(model_id, exact_matcher), catalog, ParquetTables(sf001))
         assert "bad_descriptor" in rejected.value.problems
 
 
