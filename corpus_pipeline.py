@@ -15,25 +15,25 @@ from ruletag.llm.near_duplicates import near_duplicate_components
 from ruletag.llm.packing import pack_documents
 from ruletag.llm.perplexity_filter import judge_quality
 from ruletag.llm.personal_data import find_personal_data
-from ruletag.llm.tables import read_table, stored
+from ruletag.llm.tables import few_ids, read_table, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
     rejected = judge_quality(docs, read_table(spark, sf_dir, "labels")).where("NOT kept")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(few_ids(rejected.select("doc_id"), "rejected-ids"), "doc_id", "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     others = near_duplicate_components(docs).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(few_ids(others.select("doc_id"), "duplicate-ids"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    return docs.join(few_ids(leaks, "leaked-ids"), "doc_id", "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

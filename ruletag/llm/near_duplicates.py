@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ruletag.llm.characters import text_runs
 from ruletag.llm.components import connected_components
 from ruletag.llm.shingles import mix, shingle_sets
-from ruletag.llm.tables import read_table, stored
+from ruletag.llm.tables import few_ids, read_table, stored
 
 BANDS, ROWS = 48, 4
 BLOCK_SHINGLES = 1_000_000
@@ -162,7 +162,7 @@ def _exact_links(documents: DataFrame, regions: DataFrame, percent: int, block_s
     placed = regions.join(sizes, "region").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     # The pivot, a region's smallest document, belongs to all of its blocks.
     own = F.when(F.col("id") == F.col("region"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
-    placed = stored(placed.select("id", "region", "blocks", F.explode(own).alias("block")), "region-blocks")
+    placed = few_ids(placed.select("id", "region", "blocks", F.explode(own).alias("block")), "region-blocks")
     by_block = documents.join(placed, "id").withColumn("first", F.col("id") == F.col("region"))
     columns = ["region", "block", "id", "first", "text"]
     linked = by_block.select(*columns).repartition("region", "block").sortWithinPartitions("region", "block")

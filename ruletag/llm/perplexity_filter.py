@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruletag.llm.characters import code_points, text_runs, window_sums
-from ruletag.llm.tables import read_table, stored
+from ruletag.llm.tables import few_ids, read_table, stored
 
 CLASSES = 32
 ORDER = 4
@@ -129,6 +129,7 @@ def judge_quality(
     """
     rows = documents.select(F.col(id_col).alias("_id"), F.col("lang").alias("_lang"), "text")
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col(id_col).alias("_id")).distinct()
+    good = few_ids(good, "trusted-ids")
     model = train(rows.join(good, "_id", "left_semi"))
     if model is None:
         return documents.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ruletag.plans.workspace import new_work_dir
 
@@ -20,3 +21,16 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def few_ids(ids: DataFrame, name: str) -> DataFrame:
+    """``ids`` (narrow rows of ids), stored, as the side of a join with a table of texts.
+
+    Up to ``BROADCAST_ROWS`` rows, some tens of megabytes, are broadcast, so that the texts stay where they
+    are; more rows are left to an ordinary shuffled join.
+    """
+    ids = stored(ids, name)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
