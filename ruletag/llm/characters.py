@@ -7,19 +7,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CHARS_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 400_000
 
 
-def text_runs(batch: pa.RecordBatch, column: str, size: int = CHARS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Consecutive slices of ``batch`` with their texts (null: empty), about ``size`` characters each."""
-    texts = [t or "" for t in batch.column(column).to_pylist()]
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text)
-        if held >= size or i == len(texts) - 1:
-            yield batch.slice(start, i + 1 - start), texts[start : i + 1]
-            start, held = i + 1, 0
+def text_runs(batch: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Consecutive slices of ``batch`` with their texts (null: empty), at most ``size`` bytes each or one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        part = batch.slice(start, stop - start)
+        yield part, [t or "" for t in part.column(column).to_pylist()]
+        start, done = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

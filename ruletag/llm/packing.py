@@ -31,7 +31,7 @@ from ruletag.llm.tables import read_table, stored
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_TOKEN = 2
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 200_000
 ROWS_PER_RANKING = 50_000
 
 

@@ -43,7 +43,7 @@ def word_hashes(texts: list[str], fold: bool = False) -> tuple[np.ndarray, np.nd
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
-    up, down = _powers(max(21, len(data).bit_length()))
+    up, down = _powers(max(19, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     first = np.cumsum([1, *(len(r) + 1 for r in raw)])
