@@ -139,7 +139,8 @@ def judge_quality(
     kind = rows.schema["_id"].dataType.simpleString()
     scores = stored(rows.mapInArrow(_scorer(table, model[1]), f"_id {kind}, _lang string, _score double"), "perplexity")
     trusted = scores.join(good, "_id", "left_semi")
-    limit = F.percentile_approx("_score", quantile, 10000) + margin
+    # Exact over rounded scores: few distinct values to merge, and the same limit in every run.
+    limit = F.percentile(F.round("_score", 3), quantile) + margin
     by_lang = trusted.where("_lang IS NOT NULL").groupBy(F.col("_lang").alias("_l")).agg(limit.alias("_own"))
     overall = trusted.agg(limit.alias("_all"))
     most = F.coalesce("_own", "_all")
