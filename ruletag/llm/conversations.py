@@ -4,44 +4,54 @@ Such a log holds each conversation many times, as ever longer snapshots. Every t
 rolling hash of the conversation up to it (128 bits, from its position, role and text). A
 conversation whose whole hash occurs as a shorter prefix of another is dropped by an
 anti-join; of equal ones the smallest id stays. What remains is rendered with role markers.
+All of this happens on hashes: texts are shuffled once, and only those of conversations that stay.
 
-Turns are ordered by ``turn``, then role and text; a repeated row counts once; null turns come
-first; null roles and texts render as empty. Rows without a conversation id are left out.
-Long conversations are hashed and rendered in blocks of turns, so none has to fit one task: the
-result has one row per block, and its ``text`` joined in order of ``part`` is the conversation.
+Turns are ordered by ``turn``, those with the same number by a hash of role and text; a repeated row
+counts once; null turns come first; null roles and texts render as empty. Rows without a conversation
+id are left out. Long conversations are hashed and rendered in blocks of turns, so none has to fit one
+task: the result has one row per block, and its ``text`` joined in order of ``part`` is the conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ruletag.llm.tables import read_table, stored
+from ruletag.llm.tables import few_ids, read_table, stored
 
 BLOCK_TURNS = 1000
 PREFIX = ["_k", "_h1", "_h2"]
 
 
+def _block_of(turn: str, block: int) -> Column:
+    return F.coalesce(F.floor(F.col(turn) / block), F.lit(-(2**40)))
+
+
+def _said(seed: str) -> Column:
+    """Hash of a turn's role and text, in which null differs from empty."""
+    return F.xxhash64(F.lit(seed), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
+
+
 def prefix_hashes(turns: DataFrame, block: int = BLOCK_TURNS) -> DataFrame:
-    """Distinct turns with position ``_k`` (from 1) and the hashes of the conversation so far."""
-    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").distinct()
-    rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / block), F.lit(-(2**40))))
+    """Per distinct turn its position ``_k`` (from 1) and the hashes of the conversation so far."""
+    rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", _said("a").alias("_s1"), _said("b").alias("_s2")).distinct()
+    rows = rows.withColumn("part", _block_of("turn", block))
     sizes = rows.groupBy("conv_id", "part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    in_block = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_block = Window.partitionBy("conv_id", "part").orderBy("turn", "_s1", "_s2")
     rows = rows.withColumn("_row", F.row_number().over(in_block)).join(sizes.drop("_n"), ["conv_id", "part"])
     rows = rows.withColumn("_k", F.col("_row") + F.col("_before"))
     # Hashes tagged with their position may be combined in any order, hence block by block.
-    said = [F.col("_k"), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0"))]
-    rows = rows.withColumn("_t1", F.xxhash64(*said)).withColumn("_t2", F.xxhash64(F.lit("second"), *said))
+    for i in (1, 2):
+        rows = rows.withColumn(f"_t{i}", F.xxhash64("_k", f"_s{i}"))
     blocks = rows.groupBy("conv_id", "part").agg(*(F.bit_xor(f"_t{i}").alias(f"_b{i}") for i in (1, 2)))
     blocks = blocks.select("conv_id", "part", *(F.coalesce(F.bit_xor(f"_b{i}").over(earlier), F.lit(0)).alias(f"_p{i}") for i in (1, 2)))
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.join(blocks, ["conv_id", "part"])
     for i in (1, 2):
         rows = rows.withColumn(f"_h{i}", F.bit_xor(f"_t{i}").over(so_far).bitwiseXOR(F.col(f"_p{i}")))
-    return rows.select("conv_id", "part", "turn", "role", "text", *PREFIX)
+    return rows.select("conv_id", *PREFIX)
 
 
 def maximal_conversations(hashed: DataFrame) -> DataFrame:
@@ -54,14 +64,16 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 
 def format_conversations(turns: DataFrame, block: int = BLOCK_TURNS) -> DataFrame:
     """Maximal conversations as (conv_id, part, n_turns, text)."""
-    hashed = stored(prefix_hashes(turns, block), "turn-prefixes")
+    kept = few_ids(maximal_conversations(stored(prefix_hashes(turns, block), "turn-prefixes")), "maximal-conversations")
     rendered = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
-    lines = F.sort_array(F.collect_list(F.struct("_k", rendered.alias("line"))))
+    rows = turns.select("conv_id", "turn", _said("a").alias("_s1"), _said("b").alias("_s2"), rendered.alias("line"))
+    lines = F.sort_array(F.collect_set(F.struct("turn", "_s1", "_s2", "line")))
     return (
-        hashed.join(maximal_conversations(hashed), "conv_id")
-        .groupBy("conv_id", "part", "n_turns")
+        rows.join(kept, "conv_id")
+        .groupBy("conv_id", _block_of("turn", block).alias("part"), "n_turns")
         .agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias("text"))
         .withColumn("part", F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1)
+        .select("conv_id", "part", "n_turns", "text")
     )
 
 
