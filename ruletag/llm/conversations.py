@@ -10,6 +10,7 @@ Turns are ordered by ``turn``, those with the same number by a hash of role and
 counts once; null turns come first; null roles and texts render as empty. Rows without a conversation
 id are left out. Long conversations are hashed and rendered in blocks of turns, so none has to fit one
 task: the result has one row per block, and its ``text`` joined in order of ``part`` is the conversation.
+Parts are numbered by turn number, so a number may be missing between two parts.
 """
 
 from __future__ import annotations
@@ -72,7 +73,6 @@ def format_conversations(turns: DataFrame, block: int = BLOCK_TURNS) -> DataFram
         rows.join(kept, "conv_id")
         .groupBy("conv_id", _block_of("turn", block).alias("part"), "n_turns")
         .agg(F.array_join(F.transform(lines, lambda x: x["line"]), "").alias("text"))
-        .withColumn("part", F.row_number().over(Window.partitionBy("conv_id").orderBy("part")) - 1)
         .select("conv_id", "part", "n_turns", "text")
     )
 
