@@ -25,7 +25,7 @@ from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.literal import literal_frame
-from ruletag.operators.mining import CODE_COLUMNS, demographic_segments, infer_gender
+from ruletag.operators.mining import CODE_COLUMNS, GUEST_ID, cohort_segments, demographic_segments, infer_gender
 from ruletag.operators.matching import (
     distinct_matches,
     exact_matches,
@@ -49,10 +49,13 @@ from ruletag.plans.models import (
     AGE_BAND,
     AGE_BAND_REPLACE,
     CATALOG_RUN,
+    CLIENT_GENDER,
     GENDER,
     JOB,
+    JOB_GROUP,
     POLICY_AGE,
     REGISTER_COHORT,
+    VIP_LEVEL,
     TagModel,
     prepare,
     quarantine_for,
@@ -64,13 +67,14 @@ from ruletag.plans.workspace import new_work_dir
 from ruletag.sources import catalog as catalog_src
 from ruletag.sources.descriptors import descriptor_for
 from ruletag.sources.descriptors import source_descriptors as source_descriptors_op
-from ruletag.sources.tables import ParquetTables, is_missing_path, read_source
+from ruletag.sources.tables import CatalogTables, ParquetTables, is_missing_path, read_source
 from ruletag.streaming.gender_tagging import stream_gender_tags
 from ruletag.streaming.keyed_copy import mirror_after_copy, stream_keyed_copy
 from ruletag.streaming.profile_upsert import profile_after_updates, stream_profile_updates
 
 GENDER_MODEL_ID = 4
 AGE_MODEL_ID = 14
+SEGMENT_MODEL_ID = 101
 # Catalog models whose value rules are date bands.
 RANGE_MODEL_IDS = (14, 30, 35, 51)
 # Audience example: male users born in the 1980s.
@@ -459,9 +463,25 @@ def catalog_run_all(spark: SparkSession, folder: str) -> DataFrame:
     """All catalog models run one after another against one profile; invalid ones reported."""
     store = _store(spark, folder, "catalog_run_all")
     profile, report = run_catalog(spark, _catalog(spark, folder), _tables(folder), store, "run-1", CATALOG_RUN)
+    _publish_report(spark, store, report)
+    return profile
+
+
+def _publish_report(spark: SparkSession, store: ProfileStore, report: list[dict]) -> None:
     files.publish_text(spark, f"{store.root}/_reports/run-1.json", json.dumps(report))
     for entry in report:
         log.info("model %s: %s %s", entry["model_id"], entry["status"], ",".join(entry["problems"]))
+
+
+def mixed_source_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Models over Parquet files and registered tables run against one profile; unknown kinds reported."""
+    catalog, models = _read(spark, folder, "model_catalog"), (CLIENT_GENDER, VIP_LEVEL, JOB_GROUP)
+    for name in ("user_docs", "policy_holders"):
+        _read(spark, folder, name).createOrReplaceTempView(name)
+    store = _store(spark, folder, "mixed_source_run")
+    kinds = {"parquet": _tables(folder), "table": CatalogTables()}
+    profile, report = run_catalog(spark, catalog, kinds, store, "run-1", models)
+    _publish_report(spark, store, report)
     return profile
 
 
@@ -603,3 +623,15 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     demographic_segments(latest).write.parquet(f"{work}/segments")
     latest.unpersist()
     return spark.read.parquet(f"{work}/segments")
+
+
+def segment_tags_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Birth and registration cohorts mined from the latest documents, merged into the profile as catalog tags."""
+    rules = catalog_src.value_rules(_read(spark, folder, "model_catalog"), SEGMENT_MODEL_ID)
+    latest = _latest_docs_persisted(spark, folder, ["birthday", "registerTime"])
+    segments = cohort_segments(latest.where(F.col("id") != GUEST_ID), k=rules.count())
+    store = _store(spark, folder, "segment_tags_model")
+    new_sets = new_tag_sets(exact_matches(segments, "userId", "segment", rules))
+    commit = store.commit_snapshot(merged_profile(store.current(), new_sets), {"model_id": SEGMENT_MODEL_ID})
+    latest.unpersist()
+    return store.read_commit(commit)

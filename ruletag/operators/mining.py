@@ -7,6 +7,8 @@
   hashed features, trained on a hash-chosen 80% of labelled users and scored on the rest.
 * :func:`demographic_segments` — k-means over birth year, registration time and the
   coded attributes (one-hot), each user tagged with a segment number.
+* :func:`cohort_segments` — k-means over birth year and registration time, numbered from
+  the oldest to the youngest segment.
 
 Both run as Spark ML pipelines over the latest document per user, so training and
 scoring are distributed and nothing but model coefficients reaches the driver. Both
@@ -29,7 +31,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ruletag.functions.dates import date_key, is_well_formed_key
@@ -143,3 +145,27 @@ def demographic_segments(latest_docs: DataFrame, k: int = 8, seed: int = 7) -> D
     kmeans = KMeans(k=k, seed=seed, maxIter=20, initSteps=2)
     model = Pipeline(stages=[onehot, assemble, scale, kmeans]).fit(prepared)
     return model.transform(prepared).select("userId", F.col("prediction").cast("int").alias("segment"))
+
+
+def cohort_segments(latest_docs: DataFrame, k: int, seed: int = 7) -> DataFrame:
+    """(userId, segment): k-means segment from 1 to ``k``, by rising mean birth year.
+
+    Segments are fitted on users whose birth key is a real date; the others are put at the mean
+    year. Both features are scaled to variance 1.
+    """
+    year = F.year(F.try_to_timestamp(date_key(F.col("birthday")), F.lit("yyyyMMdd"))).cast("double")
+    users = latest_docs.select(
+        F.col("id").alias("userId"), year.alias("_year"), F.unix_seconds(F.col("registerTime").cast("timestamp")).cast("double").alias("_reg")
+    )
+    mean = users.agg(F.avg("_year").alias("year"), F.avg("_reg").alias("reg")).first()
+    known = F.col("_year").isNotNull()
+    users = users.select("userId", "_year", known.alias("_known"), *(F.coalesce(f"_{c}", F.lit(mean[c]), F.lit(0.0)).alias(f"_f_{c}") for c in ("year", "reg")))
+    stages = [
+        VectorAssembler(inputCols=["_f_year", "_f_reg"], outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True),
+        KMeans(k=k, seed=seed, maxIter=30),
+    ]
+    found = Pipeline(stages=stages).fit(users.where("_known")).transform(users).select("userId", "_year", "prediction")
+    by_year = found.groupBy("prediction").agg(F.avg("_year").alias("_mean"))
+    numbers = by_year.select("prediction", F.row_number().over(Window.orderBy("_mean", "prediction")).alias("segment"))
+    return found.join(numbers, "prediction").select("userId", "segment")

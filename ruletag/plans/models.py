@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +90,11 @@ MARRIAGE = TagModel(25, exact_matcher, MERGE, "marriage", EXACT)
 POLICY_AGE = TagModel(30, range_matcher, MERGE, "policy client age", RANGE)
 REGISTER_COHORT = TagModel(35, range_matcher, MERGE, "register cohort", RANGE)
 
+# Models over several kinds of source.
+CLIENT_GENDER = TagModel(140, exact_matcher, MERGE, "client gender", EXACT)
+VIP_LEVEL = TagModel(150, exact_matcher, MERGE, "vip level", EXACT)
+JOB_GROUP = TagModel(160, exact_matcher, MERGE, "job group", EXACT)
+
 # Models of a full catalog run, in run order.
 CATALOG_RUN = (GENDER, AGE_BAND, JOB, MARRIAGE, POLICY_AGE, REGISTER_COHORT)
 
@@ -109,10 +114,18 @@ class PreparedModel:
 
 
 def prepare(spark: SparkSession, model: TagModel, catalog: DataFrame, tables, *, validate: bool = True) -> PreparedModel:
-    """Validate a model and resolve its rules and source (lazy DataFrames)."""
+    """Validate a model and resolve its rules and source (lazy DataFrames).
+
+    ``tables`` is a table locator, or one per kind of source (the descriptor's ``inType``); a
+    model whose kind has none is rejected.
+    """
     if validate and (problems := model_problems(catalog, model.model_id)):
         raise ModelRejected(model.model_id, problems)
     descriptor = descriptor_for(catalog, model.model_id)
+    if isinstance(tables, Mapping):
+        if descriptor.in_type not in tables:
+            raise ModelRejected(model.model_id, [f"unknown source kind: {descriptor.in_type}"])
+        tables = tables[descriptor.in_type]
     return PreparedModel(model, descriptor, value_rules(catalog, model.model_id), read_source(spark, descriptor, tables))
 
 

@@ -6,10 +6,11 @@ is decided by a *table locator*, chosen by the caller:
 * :class:`ParquetTables` — each source is ``<root>/<source>.parquet`` (files or a folder);
 * :class:`CatalogTables` — each source is a table in the session catalog;
 * :class:`ElasticsearchIndices` — each source is read through the Elasticsearch Spark
-  connector using the descriptor's nodes (needs the connector on the classpath).
+  connector from the given nodes (needs the connector on the classpath).
 
 Only the listed fields are selected right after the scan, so Parquet reads prune to
-them. An absent source can be treated as empty; any other read failure is raised.
+them. An absent source can be treated as empty; any other read failure is raised. What Spark
+reports for an absent one is each locator's ``absent``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ruletag.sources.descriptors import SourceDescriptor
 class ParquetTables:
     """Sources stored as Parquet under one root folder."""
 
+    absent = "PATH_NOT_FOUND"
+
     def __init__(self, root: str, suffix: str = ".parquet"):
         self.root = root.rstrip("/")
         self.suffix = suffix
@@ -38,7 +41,9 @@ class ParquetTables:
 
 
 class CatalogTables:
-    """Sources registered as tables in the session catalog."""
+    """Sources registered as tables or views in the session catalog."""
+
+    absent = "TABLE_OR_VIEW_NOT_FOUND"
 
     def __init__(self, database: str | None = None):
         self.database = database
@@ -49,7 +54,13 @@ class CatalogTables:
 
 
 class ElasticsearchIndices:
-    """Sources read through the Elasticsearch Spark connector."""
+    """Sources read through the Elasticsearch Spark connector.
+
+    The connector itself returns no rows for an absent index if ``options`` has
+    ``es.index.read.missing.as.empty``.
+    """
+
+    absent = None
 
     def __init__(self, nodes: str, options: dict[str, str] | None = None):
         self.nodes = nodes
@@ -64,7 +75,7 @@ class ElasticsearchIndices:
 
 def is_missing_path(error: AnalysisException) -> bool:
     """True only for a location that does not exist (not for one that cannot be read)."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+    return error.getCondition() == ParquetTables.absent
 
 
 def read_source(
@@ -84,7 +95,7 @@ def read_source(
     try:
         df = tables.read(spark, descriptor.source)
     except AnalysisException as error:
-        if missing_ok and is_missing_path(error):
+        if missing_ok and error.getCondition() == tables.absent:
             if schema is None:
                 raise ValueError("an absent source needs a declared schema") from error
             return literal_frame(spark, [], schema).select(*fields)

@@ -1,13 +1,18 @@
 """Profile refresh, order figures and tag sets against plain restatements of their rules."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from ruletag import jobs
 from ruletag.operators.refresh import refreshed_profile
 from ruletag.operators.tag_sets import frequent_tag_sets
+from ruletag.sources.descriptors import SourceDescriptor
+from ruletag.sources.tables import CatalogTables, ParquetTables, read_source
 
 
 def tokens(text):
@@ -73,3 +78,51 @@ def test_version_diff_starts_from_the_stored_profile(spark, sf001):
     for r in diff:
         before = set() if stored.get(r.userId) is None else set(stored[r.userId].split(","))
         assert set(r.removed) <= before and not set(r.added) & before
+
+
+def test_models_over_several_kinds_of_source(spark, sf001):
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("model_catalog", "user_docs", "policy_holders", "user_profile")}
+    rules = [r for r in tables["model_catalog"].collect() if r.pid in (140, 150)]
+    expected = {r.userId: r.tagsId for r in tables["user_profile"].collect()}
+    new = defaultdict(set)
+    for model, name in ((140, "policy_holders"), (150, "user_docs")):
+        fields = next(r.rule for r in tables["model_catalog"].collect() if r.id == model).split("selectFields=")[1].split("##")[0].split(",")
+        tag_of = {r.rule: str(r.id) for r in rules if r.pid == model}
+        for user, value in tables[name].select(*(f.strip() for f in fields[:2])).collect():
+            if user is not None:
+                new[user] |= {tag_of[str(value)]} if value is not None and str(value) in tag_of else set()
+    for user, tags in new.items():
+        stored = expected.get(user)
+        if tags or user not in expected:
+            expected[user] = ",".join(sorted(tags | (set() if stored is None else set(stored.split(","))))) or None
+    assert {r.userId: r.tagsId for r in jobs.mixed_source_run(spark, sf001).collect()} == expected
+
+
+def test_segments_rise_with_birth_year_and_are_compact(spark, sf001):
+    tag_ids = {str(r.id): int(r.rule) for r in spark.read.parquet(f"{sf001}/model_catalog.parquet").collect() if r.pid == 101}
+    profile = {r.userId: tokens(r.tagsId) for r in jobs.segment_tags_model(spark, sf001).collect()}
+    points = defaultdict(list)
+    for r in jobs.latest_user_docs(spark, sf001).collect():
+        if r.id is None or r.id == 1:
+            continue
+        (segment,) = (tag_ids[t] for t in profile[r.id] if t in tag_ids)
+        key = (r.birthday or "")[:10].replace("-", "")
+        try:
+            points[segment].append((datetime.strptime(key if len(key) == 8 else "", "%Y%m%d").year, r.registerTime.timestamp()))
+        except ValueError:
+            points[segment] += []
+    assert sorted(points) == [1, 2, 3, 4, 5, 6]
+    means = [np.mean([p[0] for p in points[s]]) for s in sorted(points)]
+    assert means == sorted(set(means))
+    every = np.concatenate([np.array(p) for p in points.values() if p])
+    within = sum(len(p) * (np.var(np.array(p) / every.std(axis=0), axis=0).sum()) for p in points.values() if p)
+    assert within <= 0.35 * 2 * len(every)
+    assert all(tokens(r.tagsId) <= profile[r.userId] for r in spark.read.parquet(f"{sf001}/user_profile.parquet").collect())
+
+
+def test_absent_sources_count_as_empty_for_every_locator(spark, tmp_path):
+    descriptor = SourceDescriptor(1, "table", "local", "no_such_table", "_doc", "no_such_table", ("id", "birthday"))
+    for tables in (ParquetTables(str(tmp_path)), CatalogTables()):
+        assert read_source(spark, descriptor, tables, missing_ok=True, schema=jobs.ARCHIVED_SCHEMA).columns == ["id", "birthday"]
+        with pytest.raises(AnalysisException):
+            read_source(spark, descriptor, tables)
