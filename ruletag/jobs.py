@@ -498,10 +498,8 @@ def interrupted_catalog_run(spark: SparkSession, folder: str, stops=(("publish",
     """
     store = _store(spark, folder, "interrupted_catalog_run")
     pending = list(stops)
-    current_model = {"id": None}
 
     def on_step(step, model_id):
-        current_model["id"] = model_id
         if pending and pending[0] == (step, model_id):
             pending.pop(0)
             raise StopRun(f"stopped before {step} of model {model_id}")

@@ -92,10 +92,6 @@ class VersionedTable:
         ]
         return max(versions, default=0)
 
-    def has_commit(self, **meta) -> bool:
-        """True when a committed version carries all the given metadata values."""
-        return any(all(c.meta.get(k) == v for k, v in meta.items()) for c in self.commits())
-
     def commit(
         self,
         df: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.profiles import upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, start
+from ruletag.streaming.sinks import FOLD_EVERY, batch_committer, batch_versions, file_stream, start
 
 LATEST_DOCS = "latest_docs"
 COPIED = ("id", "birthday", "modified", "doc_id")
@@ -33,6 +33,7 @@ def stream_keyed_copy(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     stream_name: str = "docs",
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery | None:
     """Copy arriving documents as latest-per-id versions (until caught up, or continuously with ``trigger``)."""
     docs = file_stream(spark, docs_path, docs_schema, max_files_per_trigger).select(*COPIED)
@@ -40,10 +41,8 @@ def stream_keyed_copy(
     def latest(batch: DataFrame, batch_id: int) -> DataFrame:
         return latest_per_key(batch, "id")
 
-    writer = (
-        docs.writeStream.foreachBatch(batch_committer(table, stream_name, LATEST_DOCS, latest))
-        .option("checkpointLocation", checkpoint)
-    )
+    commit = batch_committer(table, stream_name, LATEST_DOCS, latest, lambda rows: latest_per_key(rows, "id"), fold_every)
+    writer = docs.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 

@@ -15,11 +15,17 @@ from pyspark.sql.types import StructType
 
 from ruletag.operators.profiles import checked_updates, upsert
 from ruletag.plans.store import VersionedTable
-from ruletag.streaming.sinks import batch_committer, batch_versions, file_stream, start
+from ruletag.streaming.sinks import FOLD_EVERY, batch_committer, batch_versions, file_stream, start
 
 TAG_UPDATES = "tag_updates"
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per user the update of the latest batch."""
+    last = updates.groupBy("userId").agg(F.max(F.struct("_batch", "tagsId")).alias("_w"))
+    return last.select("userId", F.col("_w.tagsId").alias("tagsId"), F.col("_w._batch").alias("_batch"))
+
+
 def stream_profile_updates(
     spark: SparkSession,
     updates_path: str,
@@ -31,6 +37,7 @@ def stream_profile_updates(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     stream_name: str = "updates",
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery | None:
     """Commit arriving updates as batch versions (until caught up, or continuously with ``trigger``)."""
     updates = file_stream(spark, updates_path, updates_schema, max_files_per_trigger).select(F.col(key_column).alias("userId"), "tagsId")
@@ -38,10 +45,8 @@ def stream_profile_updates(
     def checked(batch: DataFrame, batch_id: int) -> DataFrame:
         return checked_updates(batch, "userId").withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
-    writer = (
-        updates.writeStream.foreachBatch(batch_committer(table, stream_name, TAG_UPDATES, checked))
-        .option("checkpointLocation", checkpoint)
-    )
+    commit = batch_committer(table, stream_name, TAG_UPDATES, checked, latest_updates, fold_every)
+    writer = updates.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
@@ -51,7 +56,5 @@ def profile_after_updates(table: VersionedTable, profile: DataFrame, stream_name
     if not versions:
         return profile.select("userId", "tagsId")
     applied = profile.sparkSession.read.parquet(*[c.path for c in versions])
-    winners = applied.groupBy("userId").agg(F.max(F.struct("_batch", "tagsId")).alias("_w")).select(
-        "userId", F.col("_w.tagsId").alias("tagsId")
-    )
+    winners = latest_updates(applied).select("userId", "tagsId")
     return upsert(profile.select("userId", "tagsId"), winners, "userId", ["tagsId"], validate=False)

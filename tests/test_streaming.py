@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ruletag import jobs
@@ -86,3 +88,29 @@ def test_continuous_trigger_returns_running_query(spark, sf001):
         query.stop()
     got = mirror_after_copy(table, spark.read.parquet(tables.path("user_mirror")))
     assert _rows(got) == _rows(jobs.keyed_copy(spark, sf001))
+
+
+@pytest.mark.parametrize("stream, read, source, target, job", [
+    (stream_keyed_copy, mirror_after_copy, "user_docs", "user_mirror", jobs.keyed_copy),
+    (stream_profile_updates, profile_after_updates, "user_mirror", "user_profile", jobs.profile_upsert),
+])
+def test_stream_stopped_while_committing_resumes_and_folds(spark, sf001, stream, read, source, target, job):
+    tables = ParquetTables(sf001)
+    folder, schema = _split_copy(spark, tables.path(source), 5)
+    work = tempfile.mkdtemp(prefix="ruletag-stream-")
+    stops = [3, 4]  # the third version is a batch, the fourth a batch or a fold
+
+    def stop(version, meta):
+        if stops and version == stops[0]:
+            stops.pop(0)
+            raise RuntimeError("stopped after the data was written")
+
+    for _ in range(2):
+        table = VersionedTable(spark, f"{work}/versions")
+        table.before_publish = stop
+        with pytest.raises(StreamingQueryException):
+            stream(spark, folder, schema, table, f"{work}/cp", max_files_per_trigger=1, fold_every=3)
+    table = VersionedTable(spark, f"{work}/versions")
+    stream(spark, folder, schema, table, f"{work}/cp", max_files_per_trigger=1, fold_every=3)
+    assert {c.meta["batch"] for c in table.commits()} == set(range(5)) and any(c.meta.get("folded") for c in table.commits())
+    assert _rows(read(table, spark.read.parquet(tables.path(target)))) == _rows(job(spark, sf001))
