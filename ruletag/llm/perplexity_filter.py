@@ -1,15 +1,21 @@
-"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model.
+"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model of characters.
 
-The model predicts each character's class from the three before it. It is trained on the
-trusted documents (good and not toxic by their labels): tasks count the four-grams of their
-texts, Spark adds the counts up sharded by n-gram. There are 32 character classes, hence at most
-32**4 n-grams: the finished probability table always fits a broadcast.
+The model predicts each character from the four before it. It is trained on trusted documents (good and
+not toxic by their labels). All its tables are Spark tables with a row per n-gram, so they may grow with the
+corpus: tasks count the five-grams of their texts, and counts, continuation counts and probabilities follow
+by grouping and joining on n-grams.
 
-A document's score is its mean negative log-probability per character, pulled towards the
-model's own mean by ``PRIOR_CHARS`` characters so that a short text isn't judged on chance. A
-document is rejected if its score exceeds its language's limit: a high quantile of the
-trusted documents in that language plus a margin. Languages without trusted
-documents, and null ones, use the limit over all of them.
+For scoring, documents are taken in slices of some megabytes. Each slice asks for its distinct five-grams,
+which are joined with the model, and meets the answers in one task. Texts are shuffled once, compressed.
+
+A document has two scores. One is its mean negative log-probability per character, pulled towards
+the model's own mean by ``PRIOR_CHARS`` characters so that a short text isn't judged on chance. The other is its
+share of surprising words, which finds a few insults in a long text that reads well otherwise. A word is surprising
+if its own mean, pulled towards the model's by ``PRIOR_LETTERS`` letters, exceeds nearly all those in trusted text by a margin.
+
+One in ``HELD_OUT`` trusted documents isn't learned from: the limits of both scores are high quantiles of these
+documents in the same language, plus a margin. Languages without such documents, and null ones, use the limits
+over all of them.
 
 Null and empty texts score the model's mean and are kept. Without trusted documents nothing is
 rejected.
@@ -17,111 +23,199 @@ rejected.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruletag.llm.characters import code_points, text_runs, window_sums
+from ruletag.llm.characters import code_points, lower_letters, text_runs, window_sums
+from ruletag.llm.shingles import mix, runs_of
 from ruletag.llm.tables import few_ids, read_table, stored
 
-CLASSES = 32
-ORDER = 4
+ORDER = 5
+#: Stands before each text, so that its first characters have a context, too.
+START = "\x02" * (ORDER - 1)
 PRIOR_CHARS = 60
+PRIOR_LETTERS = 3
+#: Words without surprise added to each text, so that a short one isn't judged on chance.
+PRIOR_WORDS = 50
+HELD_OUT = 4
+SLICE_CHARS = 16_000_000
+#: Word scores are counted in steps of this size.
+STEP = 0.05
+
+
+def whole_grams(bounds: np.ndarray) -> np.ndarray:
+    """Where n-grams start that lie wholly in one text."""
+    inside = np.ones(bounds[-1], bool)
+    for back in range(1, ORDER):
+        inside[bounds[1:] - back] = False
+    return np.flatnonzero(inside)
+
+
+def gram_hashes(codes: np.ndarray) -> np.ndarray:
+    """Hash of the n-gram starting at each position."""
+    return runs_of(mix(codes.astype(np.uint64) + np.uint64(1)), ORDER)
+
+
+class GramCounts:
+    """Distinct n-grams of many texts with their counts."""
 
+    def __init__(self) -> None:
+        self.hashes, self.counts, self.grams = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, ORDER), np.uint32)
 
-@lru_cache(maxsize=1)
-def character_classes() -> np.ndarray:
-    """0-25: a to z; then other lower-case or caseless letters, capitals, digits, spaces, punctuation, symbols."""
-    out = np.full(0x110000, 31, np.uint32)
-    for i in range(0x110000):
-        c = chr(i)
-        if c.isalpha():
-            out[i] = i - 97 if 97 <= i <= 122 else 27 if c.isupper() else 26
-        elif c.isdigit():
-            out[i] = 28
-        elif c.isspace():
-            out[i] = 29
-        elif c in ".,;:!?'\"()-":
-            out[i] = 30
-    return out
-
-
-def gram_codes(codes: np.ndarray) -> np.ndarray:
-    """The n-gram starting at each position, as one number."""
-    k = character_classes()[codes]
-    if len(k) < ORDER:
-        return np.zeros(0, np.uint32)
-    out = k[: len(k) - ORDER + 1].copy()
-    for i in range(1, ORDER):
-        out *= np.uint32(CLASSES)
-        out += k[i : len(k) - ORDER + 1 + i]
-    return out
+    def add(self, texts: list[str]) -> None:
+        codes, bounds = code_points([START + t for t in texts])
+        at = whole_grams(bounds)
+        found, first, n = np.unique(gram_hashes(codes)[at], return_index=True, return_counts=True)
+        place = np.searchsorted(self.hashes, found)
+        known = np.append(self.hashes, np.uint64(0))[place] == found
+        known &= place < len(self.hashes)
+        self.counts[place[known]] += n[known]
+        new = ~known
+        self.hashes = np.insert(self.hashes, place[new], found[new])
+        self.counts = np.insert(self.counts, place[new], n[new])
+        self.grams = np.insert(self.grams, place[new], codes[at[first[new]][:, None] + np.arange(ORDER)], axis=0)
+
+    def texts(self) -> pa.Array:
+        joined = self.grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        return pa.array([joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], pa.string())
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES**ORDER, np.int64)
+    total = GramCounts()
     for batch in batches:
         for _, texts in text_runs(batch, "text"):
-            codes, bounds = code_points(texts)
-            grams = gram_codes(codes)
-            inside = np.ones(len(codes), bool)
-            for back in range(1, ORDER):
-                inside[np.maximum(bounds[1:] - back, 0)] = False
-            total += np.bincount(grams[inside[: len(grams)]], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
+            total.add(texts)
+    yield pa.RecordBatch.from_arrays([total.texts(), pa.array(total.counts)], names=["gram", "n"])
+
+
+def _slices(batches: Iterator[pa.RecordBatch], take) -> Iterator[tuple[int, list]]:
+    """Name of each slice, which follows from its texts alone, and ``take(part, texts)`` of its parts."""
+    name, size, taken = hashlib.blake2b(digest_size=8), 0, []
+    for batch in batches:
+        for part, texts in text_runs(batch, "text"):
+            for text in texts:
+                name.update(b"%d " % len(text) + text.encode("utf-8", "surrogatepass"))
+            size += sum(map(len, texts))
+            taken.append(take(part, texts))
+            if size >= SLICE_CHARS:
+                yield int.from_bytes(name.digest(), "little", signed=True), taken
+                name, size, taken = hashlib.blake2b(digest_size=8), 0, []
+    if taken:
+        yield int.from_bytes(name.digest(), "little", signed=True), taken
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = GramCounts()
+    for name, _ in _slices(batches, lambda part, texts: own.add(texts)):
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own.hashes), name)), own.texts()], names=["slice", "gram"])
+        own.__init__()
+
+
+def _compress(part: pa.RecordBatch, texts: list[str]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(part)
+    return sink.getvalue().to_pybytes()
 
 
-def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney log-probability of every n-gram's last class.
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, parts in _slices(batches, _compress):
+        yield pa.RecordBatch.from_arrays([pa.array([name] * len(parts), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "part"])
 
-    The highest order uses the counts, each lower one the number of distinct classes seen
+
+def _shorter(start: int, length: int) -> Column:
+    return F.substring("gram", start, length)
+
+
+def train(counts: DataFrame) -> DataFrame:
+    """``gram``, ``n`` and ``log_p`` of its last character, for each row of ``counts`` (``gram``, ``n``; n may be 0).
+
+    The highest order uses the counts, each lower one the number of distinct characters seen
     before its n-grams; three discounts per order come from the counts of counts.
     """
-    tables = [np.zeros((CLASSES,) * ORDER)]
-    tables[0].reshape(-1)[grams] = counts
-    for _ in range(ORDER - 1):
-        tables.append((tables[-1] > 0).sum(axis=0).astype(float))
-    p = np.full((), 1 / CLASSES)
-    for c in reversed(tables):
-        n1, n2, n3, n4 = ((c == k).sum() for k in (1, 2, 3, 4))
+    orders = {ORDER: stored(counts, f"grams-{ORDER}")}
+    for k in range(ORDER - 1, 0, -1):
+        shorter = orders[k + 1].groupBy(_shorter(2, k).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        orders[k] = stored(shorter, f"grams-{k}")
+    few = None
+    for k, grams in orders.items():
+        own = grams.agg(F.lit(k).alias("k"), F.count_if(F.col("n") > 0).alias("all"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)))
+        few = own if few is None else few.union(own)
+    sizes = {row["k"]: row for row in few.collect()}
+
+    # Characters that were never seen share the place of one.
+    p = None
+    for k in range(1, ORDER + 1):
+        n1, n2, n3, n4 = (sizes[k][f"n{i}"] for i in (1, 2, 3, 4))
         y = n1 / (n1 + 2 * n2) if n1 else 0.5
-        cut = [0.0, *(np.clip(k - (k + 1) * y * b / a if a else k / 2, 0.1 * k, 0.9 * k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))]
-        off = np.choose(np.minimum(c, 3).astype(int), cut)
-        mass = c.sum(axis=-1, keepdims=True)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            p = np.where(mass > 0, (c - off) / mass + off.sum(axis=-1, keepdims=True) / mass * p, p)
-    return np.log(p).reshape(-1)
-
-
-def train(trusted: DataFrame) -> tuple[np.ndarray, float] | None:
-    """Log-probability table and mean negative log-probability of the ``text`` column."""
-    found = trusted.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    if found.empty:
-        return None
-    table = kneser_ney(found["gram"].to_numpy(), found["n"].to_numpy())
-    return table.astype(np.float32), float(-np.average(table[found["gram"]], weights=found["n"]))
-
-
-def _scorer(table, mean: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_p = table.value
-        for batch in batches:
-            for part, texts in text_runs(batch, "text"):
-                codes, bounds = code_points(texts)
-                total, n = window_sums(log_p[gram_codes(codes)], bounds, ORDER)
-                own = (PRIOR_CHARS * mean - total) / (n + PRIOR_CHARS)
-                yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("_lang"), pa.array(own)], names=["_id", "_lang", "_score"])
+        cut = [min(max(i - (i + 1) * y * b / a if a else i / 2, 0.1 * i), 0.9 * i) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        n = F.col("n")
+        off = F.when(n == 0, 0.0).when(n == 1, cut[0]).when(n == 2, cut[1]).otherwise(cut[2])
+        sums = [F.sum("n").alias("total"), F.sum(off).alias("spare")]
+        if k == 1:
+            rows = orders[k].withColumn("lower", F.lit(1 / (sizes[1]["all"] + 1))).join(F.broadcast(orders[k].agg(*sums)))
+        else:
+            rows = orders[k].withColumns({"context": _shorter(1, k - 1), "ending": _shorter(2, k - 1)})
+            rows = rows.join(orders[k].groupBy(_shorter(1, k - 1).alias("context")).agg(*sums), "context").join(p, "ending")
+        own = F.when(F.col("total") > 0, (n - off + F.col("spare") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
+        if k < ORDER:
+            p = rows.select(F.col("gram").alias("ending"), own.alias("lower"))
+    return stored(rows.select("gram", "n", F.log(own).cast("float").alias("log_p")), "gram-probabilities")
+
+
+def word_scores(log_p: np.ndarray, codes: np.ndarray, bounds: np.ndarray, mean: float) -> tuple[np.ndarray, np.ndarray]:
+    """Number of its text and score of each word; ``log_p`` has a value per n-gram start."""
+    letter = np.concatenate([[False], lower_letters()[codes] != 32, [False]])
+    edges = np.flatnonzero(letter[1:] != letter[:-1])
+    start, end = edges[::2], edges[1::2]
+    total = np.concatenate([np.zeros(ORDER), np.cumsum(log_p, dtype=np.float64)])
+    own = (PRIOR_LETTERS * mean + total[start] - total[end]) / (PRIOR_LETTERS + end - start)
+    return np.searchsorted(bounds, start, side="right") - 1, own
+
+
+def _scorer(mean: float):
+    def score(parts: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes = gram_hashes(code_points(answers.column("gram").to_pylist())[0])[::ORDER]
+        order = np.argsort(hashes)
+        hashes, log_p = np.append(hashes[order], np.uint64(0)), np.append(answers.column("log_p").to_numpy()[order], np.float32(0))
+        out = []
+        for packed in parts.column("part"):
+            for batch in pa.ipc.open_stream(packed.as_buffer()):
+                codes, bounds = code_points([START + (t or "") for t in batch.column("text").to_pylist()])
+                grams, whole = gram_hashes(codes), whole_grams(bounds)
+                at = np.searchsorted(hashes[:-1], grams)
+                if (hashes[at[whole]] != grams[whole]).any():
+                    raise RuntimeError("the documents were not the same when read again")
+                found = np.zeros(len(grams), np.float32)
+                found[whole] = log_p[at[whole]]
+                total, n = window_sums(found, bounds, ORDER)
+                text, surprise = word_scores(found, codes, bounds, mean)
+                steps = (surprise / STEP).astype(np.int64)
+                width = int(steps.max(initial=0)) + 1
+                words = np.bincount(text * width + steps, minlength=len(n) * width).astype(np.int32)
+                columns = {
+                    "_id": batch.column("_id"),
+                    "_lang": batch.column("_lang"),
+                    "_score": pa.array((PRIOR_CHARS * mean - total) / (n + PRIOR_CHARS)),
+                    "_words": pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * width), pa.array(words)),
+                }
+                out.append(pa.table(columns))
+        return pa.concat_tables(out)
 
     return score
 
 
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, x: a + x)
+
+
 def judge_quality(
-    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", quantile: float = 0.995, margin: float = 0.2
+    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", quantile: float = 0.995, margin: float = 0.2, word_quantile: float = 0.9999
 ) -> DataFrame:
     """``id_col``, ``lang``, ``perplexity``, ``max_perplexity`` and ``kept`` for each document.
 
@@ -130,20 +224,38 @@ def judge_quality(
     rows = documents.select(F.col(id_col).alias("_id"), F.col("lang").alias("_lang"), "text")
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col(id_col).alias("_id")).distinct()
     good = few_ids(good, "trusted-ids")
-    model = train(rows.join(good, "_id", "left_semi"))
-    if model is None:
+    held_out = F.pmod(F.xxhash64("_id"), F.lit(HELD_OUT)) == 0
+    parts = {row["held"] for row in rows.select("_id").join(good, "_id", "left_semi").select(held_out.alias("held")).distinct().collect()}
+    if not parts:
         return documents.select(
             id_col, "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("max_perplexity"), F.lit(True).alias("kept")
         )
-    table = documents.sparkSession.sparkContext.broadcast(model[0])
+    # Too few to part: all of them serve both ends.
+    learned, judged = (good.where(~held_out), good.where(held_out)) if len(parts) == 2 else (good, good)
+
+    asked = stored(rows.mapInArrow(_ask, "slice long, gram string"), "asked-grams")
+    counts = rows.join(learned, "_id", "left_semi").select("text").mapInArrow(_count, "gram string, n long")
+    counts = counts.union(asked.select("gram", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n"))
+    model = train(counts)
+    mean = model.agg(-F.sum(F.col("n") * F.col("log_p")) / F.nullif(F.sum("n"), F.lit(0))).first()[0] or 0.0
+
+    packed = rows.mapInArrow(_pack, "slice long, part binary").groupBy("slice")
+    answers = asked.join(model.select("gram", "log_p"), "gram").select("slice", "gram", "log_p").groupBy("slice")
     kind = rows.schema["_id"].dataType.simpleString()
-    scores = stored(rows.mapInArrow(_scorer(table, model[1]), f"_id {kind}, _lang string, _score double"), "perplexity")
-    trusted = scores.join(good, "_id", "left_semi")
+    scores = packed.cogroup(answers).applyInArrow(_scorer(mean), f"_id {kind}, _lang string, _score double, _words array<int>")
+    scores = stored(scores, "perplexity")
+
+    steps = scores.join(judged, "_id", "left_semi").select(F.posexplode("_words").alias("step", "n")).groupBy("step").agg(F.sum("n").alias("n"))
+    usual = steps.agg(F.percentile("step", word_quantile, F.col("n"))).first()[0] or 0.0
+    surprising = _sum(F.slice("_words", int(usual + margin / STEP) + 2, F.size("_words"))) / (_sum(F.col("_words")) + PRIOR_WORDS)
+    scores = scores.select("_id", "_lang", "_score", surprising.alias("_share"))
+
+    trusted = scores.join(judged, "_id", "left_semi")
     # Exact over rounded scores: few distinct values to merge, and the same limit in every run.
-    limit = F.percentile(F.round("_score", 3), quantile) + margin
-    by_lang = trusted.where("_lang IS NOT NULL").groupBy(F.col("_lang").alias("_l")).agg(limit.alias("_own"))
-    overall = trusted.agg(limit.alias("_all"))
-    most = F.coalesce("_own", "_all")
+    limits = [F.percentile(F.round("_score", 3), quantile) + margin, F.percentile(F.round("_share", 4), quantile) + 0.0001]
+    by_lang = trusted.where("_lang IS NOT NULL").groupBy(F.col("_lang").alias("_l")).agg(*(x.alias(f"_own{i}") for i, x in enumerate(limits)))
+    overall = trusted.agg(*(x.alias(f"_all{i}") for i, x in enumerate(limits)))
+    most, most_words = (F.coalesce(f"_own{i}", f"_all{i}") for i in (0, 1))
     return (
         scores.join(by_lang, F.col("_lang") == F.col("_l"), "left")
         .join(F.broadcast(overall))

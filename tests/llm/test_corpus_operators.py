@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -20,7 +21,7 @@ from ruletag.llm.language_id import identify_languages
 from ruletag.llm.license_scan import scan_licenses
 from ruletag.llm.near_duplicates import near_duplicate_components
 from ruletag.llm.packing import pack_documents, packing_plan
-from ruletag.llm.perplexity_filter import judge_quality
+from ruletag.llm.perplexity_filter import judge_quality, train
 from ruletag.llm.personal_data import find_personal_data, pattern_spans, redacted
 from ruletag.llm.quality_rules import apply_quality_rules
 from ruletag.llm.web_archives import convert_archives, read_warc, write_warc
@@ -153,6 +154,21 @@ def test_perplexity_rejects_text_unlike_the_trusted(spark):
     assert all(r.kept for r in judge_quality(docs, labels.limit(0)).collect())
 
 
+def test_gram_probabilities_add_up(spark):
+    """Over all characters, seen or not, the probabilities after each context sum to 1."""
+    chars = "abcd"
+    counts = {"".join(g): 0 for g in itertools.product(chars, repeat=5)}
+    rng = random.Random(10)
+    text = "".join(rng.choice("aab" if i % 3 else "abc") for i in range(400))
+    for i in range(len(text) - 4):
+        counts[text[i : i + 5]] += 1
+    sums = defaultdict(float)
+    for r in train(spark.createDataFrame(list(counts.items()), "gram string, n long")).collect():
+        sums[r.gram[:4]] += np.exp(r.log_p)
+    # "d" never occurs and stands for all characters like it.
+    assert len(sums) == 4**4 and all(abs(total - 1) < 1e-4 for total in sums.values())
+
+
 def test_language_id_on_held_out_rows(spark):
     rng = random.Random(6)
     german = "der fluss floss langsam durch die alte stadt und viele leute gingen abends nach hause".split()
