@@ -264,7 +264,7 @@ def judge_quality(
             F.col("_lang").alias("lang"),
             F.exp("_score").alias("perplexity"),
             F.exp(most).alias("max_perplexity"),
-            (F.col("_score") <= most).alias("kept"),
+            ((F.col("_score") <= most) & (F.col("_share") <= most_words)).alias("kept"),
         )
     )
 

@@ -154,6 +154,19 @@ def test_perplexity_rejects_text_unlike_the_trusted(spark):
     assert all(r.kept for r in judge_quality(docs, labels.limit(0)).collect())
 
 
+def test_perplexity_finds_insults_and_knows_every_script(spark):
+    # Made-up texts; one holds a few insults among many good words.
+    rng = random.Random(9)
+    russian = "река текла медленно мимо старых домов пока люди шли домой вечером".split()
+    rows = [(i, " ".join(rng.choice((WORDS, russian)[i % 2]) for _ in range(300)), ("en", "ru")[i % 2]) for i in range(80)]
+    insulted = sentence(rng, 300).split()
+    insulted[50::60] = ["idiot", "scum", "moron", "idiot", "scum"]
+    rows += [(80, " ".join(insulted), "en"), (81, " ".join("".join(rng.sample(w, len(w))) for w in rows[1][1].split()), "ru")]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality long, toxic long")
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert sorted(r.doc_id for r in found if not r.kept) == [80, 81]
+
+
 def test_gram_probabilities_add_up(spark):
     """Over all characters, seen or not, the probabilities after each context sum to 1."""
     chars = "abcd"
