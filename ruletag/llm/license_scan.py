@@ -1,15 +1,17 @@
-"""Licence scan: lines and paragraphs compared with licence statements.
+"""Licence scan: every passage of a text compared with licence statements.
 
 Text is normalised (lower case, no punctuation) and compared by the Dice coefficient of the sets of
-its word bigrams with those of each template. A coefficient of at least ``t`` needs set sizes within a
-factor of ``(2 - t) / t``, so most passages drop out by their size, and most others because too
-few of their bigrams occur in any template.
+its word bigrams with those of each template. Windows as long as the template, and up to the longest that can
+reach the coefficient, slide over the words of the whole text, so line ends don't matter. A coefficient of at
+least ``t`` needs ``t / (2 - t)`` of the template's bigrams; only windows with so many are compared.
 
-Null and empty texts hold no licence. Templates of fewer than two words are not allowed.
+Version numbers and words such as NonCommercial or Lesser must be the same in both. Of overlapping passages the
+best stays. Null and empty texts hold no licence. Templates of fewer than two words are not allowed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,11 @@ from ruletag.llm.characters import text_runs
 from ruletag.llm.shingles import runs_of, word_hashes
 from ruletag.llm.tables import read_table
 
+WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
+VERSION = re.compile(r"\b(?:version|v)[\s.]*(\d+(?:\.\d+)?)|\b(\d\.\d)\b")
+#: Words that tell a licence from its neighbours.
+DECISIVE = {"noncommercial", "nc", "sharealike", "sa", "noderivatives", "noderivs", "nd", "lesser", "library", "affero", "endorse"}
+
 #: Licence statements as authors commonly write them, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -38,35 +45,52 @@ TEMPLATES = [
 ]
 
 
-def _scanner(names: list[str], sets: list[np.ndarray], least: float, longest: int):
+def decisive(text: str) -> set[str]:
+    """Version numbers and telling words of a text."""
+    text = text.lower()
+    return DECISIVE.intersection(WORD.findall(text)) | {(a or b).removesuffix(".0") for a, b in VERSION.findall(text)}
+
+
+def _passages(pairs: np.ndarray, bounds: np.ndarray, template: np.ndarray, hits: np.ndarray, least: float) -> Iterator[tuple[float, int, int, int]]:
+    """Dice coefficient, text, first and last bigram of passages like a template; ``hits``: where its bigrams stand."""
+    owners = np.searchsorted(bounds, hits, side="right") - 1
+    for length in np.unique((len(template) * np.array([1, (1 + (2 - least) / least) / 2, (2 - least) / least])).astype(int)):
+        stop = np.minimum(np.searchsorted(hits, hits + length), np.searchsorted(hits, bounds[owners + 1] - 1))
+        for i in np.flatnonzero(stop - np.arange(len(hits)) >= len(template) * least / (2 - least) - 1e-9).tolist():
+            first, last = int(hits[i]), int(hits[stop[i] - 1])
+            own = np.unique(pairs[first : last + 1])
+            dice = 2 * np.isin(own, template).sum() / (len(own) + len(template))
+            if dice >= least:
+                yield float(dice), int(owners[i]), first, last
+
+
+def _scanner(templates: list[tuple[str, str]], sets: list[np.ndarray], least: float):
     known = np.unique(np.concatenate(sets))
+    needed = [decisive(text) for _, text in templates]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_runs(batch, "text"):
-                passages, owners = [], []
-                for i, text in enumerate(texts):
-                    lines = text.split("\n")
-                    own = lines if len(lines) == 1 else lines + [p for p in text.split("\n\n") if "\n" in p and len(p) <= longest]
-                    passages += own
-                    owners += [i] * len(own)
-                words, bounds = word_hashes(passages, fold=True)
+                words, bounds = word_hashes(texts, fold=True)
                 pairs = runs_of(words, 2)
-                at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-                hits = np.append(0, np.cumsum(known[at] == pairs))
-                n = np.maximum(np.diff(bounds) - 1, 0)
-                start = np.minimum(bounds[:-1], len(pairs))
-                # Two thirds of a passage's bigrams at least are in the template if their coefficient is 0.8.
-                likely = (n > 0) & (hits[start + n] - hits[start] >= n * least / (2 - least))
-                found = set()
-                for p in np.flatnonzero(likely).tolist():
-                    own = np.unique(pairs[start[p] : start[p] + n[p]])
-                    for name, template in zip(names, sets, strict=True):
-                        if least / (2 - least) <= len(own) / len(template) <= (2 - least) / least:
-                            dice = 2 * np.isin(own, template).sum() / (len(own) + len(template))
-                            if dice >= least:
-                                found.add((owners[p], passages[p].strip(), name, float(dice)))
-                rows = sorted(found)
+                at = np.flatnonzero(known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs)
+                # A bigram across two texts belongs to neither.
+                at = at[~np.isin(at + 1, bounds)]
+                found, places = [], {}
+                for k, template in enumerate(sets):
+                    for dice, i, first, last in _passages(pairs, bounds, template, at[np.isin(pairs[at], template)], least):
+                        if i not in places:
+                            places[i] = [m.span() for m in WORD.finditer(texts[i])]
+                        passage = texts[i][places[i][first - bounds[i]][0] : places[i][last + 1 - bounds[i]][1]]
+                        if decisive(passage) == needed[k]:
+                            found.append((-dice, first - last, i, first, last, templates[k][0], passage))
+                taken: dict[int, list[tuple[int, int]]] = {}
+                rows = set()
+                for dice, _, i, first, last, name, passage in sorted(found):
+                    if all(last < a or first > b for a, b in taken.setdefault(i, [])):
+                        taken[i].append((first, last))
+                        rows.add((i, passage, name, -dice))
+                rows = sorted(rows)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("_id").take(pa.array([r[0] for r in rows], pa.int64())),
@@ -90,8 +114,7 @@ def scan_licenses(
         sets.append(np.unique(runs_of(words, 2)))
     rows = documents.select(F.col(id_col).alias("_id"), "text")
     kind = rows.schema["_id"].dataType.simpleString()
-    longest = 3 * max(len(text) for _, text in templates)
-    scan = _scanner([name for name, _ in templates], sets, least, longest)
+    scan = _scanner(templates, sets, least)
     return rows.mapInArrow(scan, f"_id {kind}, license string, dice double, passage string").withColumnRenamed("_id", id_col)
 
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from ruletag.llm.conversations import format_conversations
 from ruletag.llm.decontamination import find_leaks
 from ruletag.llm.language_id import identify_languages
-from ruletag.llm.license_scan import scan_licenses
+from ruletag.llm.license_scan import TEMPLATES, scan_licenses
 from ruletag.llm.near_duplicates import near_duplicate_components
 from ruletag.llm.packing import pack_documents, packing_plan
 from ruletag.llm.perplexity_filter import judge_quality, train
@@ -242,6 +242,18 @@ def test_licences(spark):
         scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), [("X", "word")])
 
 
+def test_licences_inside_longer_text(spark):
+    mit = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 100)
+    rows = [
+        (1, "Copyright 2020 Example Authors. All rights reserved. Released under the MIT License."),
+        (2, "x = 1\r\n" + mit.replace(", ", ",\r\n") + "\r\ndef f(): pass"),
+        (3, "Released under the"), (4, "MIT License."),
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(1, "MIT"), (2, "MIT")]
+    assert found[0].passage == "Released under the MIT License"
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_stay(spark, block):
     # Made-up chat turns.
