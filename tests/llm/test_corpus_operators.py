@@ -254,6 +254,14 @@ def test_licences_inside_longer_text(spark):
     assert found[0].passage == "Released under the MIT License"
 
 
+def test_licences_are_told_from_their_neighbours(spark):
+    rows = list(enumerate(text for _, text in TEMPLATES))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in found] == [(i, name) for i, (name, _) in enumerate(TEMPLATES)]
+    other = [(1, "This work is licensed under the GNU General Public License, version 7.")]
+    assert scan_licenses(spark.createDataFrame(other, "doc_id long, text string")).count() == 0
+
+
 @pytest.mark.parametrize("block", [1000, 2])
 def test_only_maximal_conversations_stay(spark, block):
     # Made-up chat turns.
