@@ -4,7 +4,8 @@ Per document the filter counts words, symbols, repeated lines and repeated word
 Instead of one fixed cutoff per measure, every (language, source) pair gets its own fence,
 read from mergeable KLL quantile sketches: the median plus a multiple of the distance from
 the median to the upper quartile, never closer to the median than the measure's
-smallest spread. Pairs with few documents use the merged sketches of their language.
+smallest spread. That distance is at most the one in the whole language, so that a source with much junk
+doesn't widen its own fence. Pairs with few documents use the merged sketches of their language.
 
 Everything is DataFrame functions, so documents never leave the JVM. Sketches have a fixed
 size and are merged map-side; a source that holds most of the corpus is no hot spot.
@@ -129,9 +130,10 @@ def adaptive_fences(
     )
 
     def fence(m: Measure) -> Column:
-        sketch = F.when(F.col("_n") >= min_group, F.col(m.name)).otherwise(F.col(f"_all_{m.name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return middle + F.greatest(F.lit(m.least_spread), spreads * (upper - middle))
+        whole = F.col(f"_all_{m.name}")
+        own = F.when(F.col("_n") >= min_group, F.col(m.name)).otherwise(whole)
+        (middle, upper), (all_middle, all_upper) = ([F.kll_sketch_get_quantile_double(x, F.lit(q)) for q in (0.5, 0.75)] for x in (own, whole))
+        return middle + F.greatest(F.lit(m.least_spread), spreads * F.least(upper - middle, all_upper - all_middle))
 
     return by_pair.join(by_lang, F.col(lang).eqNullSafe(F.col("_lang"))).select(
         F.col(lang).alias("_lang"), F.col(source).alias("_source"), *(fence(m).alias(f"_max_{m.name}") for m in MEASURES)

@@ -144,6 +144,13 @@ def test_quality_fence_follows_the_source(spark):
     assert not found.pop(400) and all(found.values())
 
 
+def test_quality_fence_holds_in_a_source_with_much_junk(spark):
+    """Words never repeat, so that only symbols count."""
+    rows = [(i, " ".join(f"w{k}" + "#" * (i >= 740) for k in range(60)), "en", "s0" if i < 600 else "s1") for i in range(800)]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(740, 800))
+
+
 def test_perplexity_rejects_text_unlike_the_trusted(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 80), "en") for i in range(60)]
