@@ -1,7 +1,7 @@
 """Word shingles of texts as sets of 64-bit hashes, computed for many texts at once.
 
-Words are runs of bytes other than ASCII white space, with A-Z in lower case; with ``fold``, all
-letters are in lower case and ASCII punctuation separates words, too.
+Words are runs of bytes other than ASCII white space, with A-Z in lower case unless ``keep_case``; with ``fold``,
+all letters are in lower case and ASCII punctuation separates words, too.
 """
 
 from __future__ import annotations
@@ -33,13 +33,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: list[str], fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str], fold: bool = False, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and the index of each text's first word (with the end as last item)."""
     if fold:
         raw = [t.lower().encode("utf-8", "surrogatepass").translate(LETTERS_ONLY) for t in texts]
     else:
         raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b" " + b" ".join(raw).lower() + b" ", np.uint8)
+    joined = b" ".join(raw)
+    data = np.frombuffer(b" " + (joined if keep_case else joined.lower()) + b" ", np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     start, end = edges[::2], edges[1::2]
