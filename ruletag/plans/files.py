@@ -65,3 +65,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run, with all in it."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
