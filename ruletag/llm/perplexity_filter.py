@@ -11,14 +11,15 @@ which are joined with the model, and meets the answers in one task. Texts are sh
 A document has two scores. One is its mean negative log-probability per character, pulled towards
 the model's own mean by ``PRIOR_CHARS`` characters so that a short text isn't judged on chance. The other is its
 share of surprising words, which finds a few insults in a long text that reads well otherwise. A word is surprising
-if its own mean, pulled towards the model's by ``PRIOR_LETTERS`` letters, exceeds nearly all those in trusted text by a margin.
+if its own mean, pulled towards the model's by ``PRIOR_LETTERS`` letters, exceeds nearly all those in trusted text of its language by a margin.
 
 One in ``HELD_OUT`` trusted documents isn't learned from: the limits of both scores are high quantiles of these
 documents in the same language, plus a margin. Languages without such documents, and null ones, use the limits
 over all of them.
 
 Null and empty texts score the model's mean and are kept. Without trusted documents nothing is
-rejected.
+rejected. Equal texts get equal scores. Texts are read twice, once to ask and once to score, and both times in
+the same order: ``documents`` must be a stored table, not the outcome of a shuffle, or the job stops with an error.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ruletag.llm.characters import code_points, lower_letters, text_runs, window_sums
 from ruletag.llm.shingles import mix, runs_of
-from ruletag.llm.tables import few_ids, read_table, stored
+from ruletag.llm.tables import WorkTables, few_ids, read_table, stored
 
 ORDER = 5
 #: Stands before each text, so that its first characters have a context, too.
@@ -43,7 +44,9 @@ PRIOR_LETTERS = 3
 #: Words without surprise added to each text, so that a short one isn't judged on chance.
 PRIOR_WORDS = 50
 HELD_OUT = 4
-SLICE_CHARS = 16_000_000
+SLICE_CHARS = 32_000_000
+#: Distinct n-grams that a task counts before it passes them on.
+GRAMS_AT_ONCE = 1_000_000
 #: Word scores are counted in steps of this size.
 STEP = 0.05
 
@@ -66,23 +69,33 @@ class GramCounts:
 
     def __init__(self) -> None:
         self.hashes, self.counts, self.grams = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, ORDER), np.uint32)
+        self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.n_waiting = 0
 
     def add(self, texts: list[str]) -> None:
         codes, bounds = code_points([START + t for t in texts])
         at = whole_grams(bounds)
         found, first, n = np.unique(gram_hashes(codes)[at], return_index=True, return_counts=True)
-        place = np.searchsorted(self.hashes, found)
-        known = np.append(self.hashes, np.uint64(0))[place] == found
-        known &= place < len(self.hashes)
-        self.counts[place[known]] += n[known]
-        new = ~known
-        self.hashes = np.insert(self.hashes, place[new], found[new])
-        self.counts = np.insert(self.counts, place[new], n[new])
-        self.grams = np.insert(self.grams, place[new], codes[at[first[new]][:, None] + np.arange(ORDER)], axis=0)
+        self.waiting.append((found, n, codes[at[first][:, None] + np.arange(ORDER)]))
+        self.n_waiting += len(found)
+        # Merging costs as much as the table is long, so it waits for as many new rows.
+        if self.n_waiting > max(len(self.hashes), GRAMS_AT_ONCE // 4):
+            self.merge()
+
+    def merge(self) -> None:
+        hashes, counts, grams = (np.concatenate(x) for x in zip((self.hashes, self.counts, self.grams), *self.waiting, strict=True))
+        self.hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        self.counts = np.bincount(place, counts, len(first)).astype(np.int64)
+        self.grams = grams[first]
+        self.waiting, self.n_waiting = [], 0
 
     def texts(self) -> pa.Array:
-        joined = self.grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        return pa.array([joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], pa.string())
+        """The n-grams as strings, in the order of ``hashes``."""
+        self.merge()
+        sizes = (1 + (self.grams >= 0x80) + (self.grams >= 0x800) + (self.grams >= 0x10000)).sum(axis=1)
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        joined = self.grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(ends), pa.py_buffer(joined))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +103,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_runs(batch, "text"):
             total.add(texts)
+            if len(total.hashes) >= GRAMS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([total.texts(), pa.array(total.counts)], names=["gram", "n"])
+                total = GramCounts()
     yield pa.RecordBatch.from_arrays([total.texts(), pa.array(total.counts)], names=["gram", "n"])
 
 
@@ -112,8 +128,9 @@ def _slices(batches: Iterator[pa.RecordBatch], take) -> Iterator[tuple[int, list
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     own = GramCounts()
     for name, _ in _slices(batches, lambda part, texts: own.add(texts)):
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own.hashes), name)), own.texts()], names=["slice", "gram"])
-        own.__init__()
+        grams = own.texts()
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), name)), grams], names=["slice", "gram"])
+        own = GramCounts()
 
 
 def _compress(part: pa.RecordBatch, texts: list[str]) -> bytes:
@@ -132,16 +149,16 @@ def _shorter(start: int, length: int) -> Column:
     return F.substring("gram", start, length)
 
 
-def train(counts: DataFrame) -> DataFrame:
+def train(counts: DataFrame, tables: WorkTables) -> DataFrame:
     """``gram``, ``n`` and ``log_p`` of its last character, for each row of ``counts`` (``gram``, ``n``; n may be 0).
 
     The highest order uses the counts, each lower one the number of distinct characters seen
     before its n-grams; three discounts per order come from the counts of counts.
     """
-    orders = {ORDER: stored(counts, f"grams-{ORDER}")}
+    orders = {ORDER: tables.stored(counts, f"grams-{ORDER}")}
     for k in range(ORDER - 1, 0, -1):
         shorter = orders[k + 1].groupBy(_shorter(2, k).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
-        orders[k] = stored(shorter, f"grams-{k}")
+        orders[k] = tables.stored(shorter, f"grams-{k}")
     few = None
     for k, grams in orders.items():
         own = grams.agg(F.lit(k).alias("k"), F.count_if(F.col("n") > 0).alias("all"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)))
@@ -165,7 +182,7 @@ def train(counts: DataFrame) -> DataFrame:
         own = F.when(F.col("total") > 0, (n - off + F.col("spare") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
         if k < ORDER:
             p = rows.select(F.col("gram").alias("ending"), own.alias("lower"))
-    return stored(rows.select("gram", "n", F.log(own).cast("float").alias("log_p")), "gram-probabilities")
+    return tables.stored(rows.select("gram", "n", F.log(own).cast("float").alias("log_p")), "gram-probabilities")
 
 
 def word_scores(log_p: np.ndarray, codes: np.ndarray, bounds: np.ndarray, mean: float) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +197,8 @@ def word_scores(log_p: np.ndarray, codes: np.ndarray, bounds: np.ndarray, mean:
 
 def _scorer(mean: float):
     def score(parts: pa.Table, answers: pa.Table) -> pa.Table:
-        hashes = gram_hashes(code_points(answers.column("gram").to_pylist())[0])[::ORDER]
+        grams = "".join(answers.column("gram").to_pylist()).encode("utf-32-le", "surrogatepass")
+        hashes = gram_hashes(np.frombuffer(grams, "<u4"))[::ORDER]
         order = np.argsort(hashes)
         hashes, log_p = np.append(hashes[order], np.uint64(0)), np.append(answers.column("log_p").to_numpy()[order], np.float32(0))
         out = []
@@ -233,10 +251,11 @@ def judge_quality(
     # Too few to part: all of them serve both ends.
     learned, judged = (good.where(~held_out), good.where(held_out)) if len(parts) == 2 else (good, good)
 
-    asked = stored(rows.mapInArrow(_ask, "slice long, gram string"), "asked-grams")
+    tables = WorkTables(documents.sparkSession)
+    asked = tables.stored(rows.mapInArrow(_ask, "slice long, gram string"), "asked-grams")
     counts = rows.join(learned, "_id", "left_semi").select("text").mapInArrow(_count, "gram string, n long")
     counts = counts.union(asked.select("gram", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n"))
-    model = train(counts)
+    model = train(counts, tables)
     mean = model.agg(-F.sum(F.col("n") * F.col("log_p")) / F.nullif(F.sum("n"), F.lit(0))).first()[0] or 0.0
 
     packed = rows.mapInArrow(_pack, "slice long, part binary").groupBy("slice")
@@ -244,10 +263,16 @@ def judge_quality(
     kind = rows.schema["_id"].dataType.simpleString()
     scores = packed.cogroup(answers).applyInArrow(_scorer(mean), f"_id {kind}, _lang string, _score double, _words array<int>")
     scores = stored(scores, "perplexity")
-
-    steps = scores.join(judged, "_id", "left_semi").select(F.posexplode("_words").alias("step", "n")).groupBy("step").agg(F.sum("n").alias("n"))
-    usual = steps.agg(F.percentile("step", word_quantile, F.col("n"))).first()[0] or 0.0
-    surprising = _sum(F.slice("_words", int(usual + margin / STEP) + 2, F.size("_words"))) / (_sum(F.col("_words")) + PRIOR_WORDS)
+    tables.drop()
+
+    steps = scores.join(judged, "_id", "left_semi").select("_lang", F.posexplode("_words").alias("step", "n"))
+    steps = steps.groupBy("_lang", "step").agg(F.sum("n").alias("n"))
+    usual = F.percentile("step", word_quantile, F.col("n"))
+    overall = steps.agg(usual.alias("_all"))
+    usual = steps.where("_lang IS NOT NULL").groupBy(F.col("_lang").alias("_l")).agg(usual.alias("_own"))
+    first = (F.coalesce("_own", "_all", F.lit(0.0)) + margin / STEP).cast("int") + 2
+    surprising = _sum(F.slice("_words", first, F.size("_words"))) / (_sum(F.col("_words")) + PRIOR_WORDS)
+    scores = scores.join(usual, F.col("_lang") == F.col("_l"), "left").join(F.broadcast(overall))
     scores = scores.select("_id", "_lang", "_score", surprising.alias("_share"))
 
     trusted = scores.join(judged, "_id", "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruletag.plans.files import delete_folder
 from ruletag.plans.workspace import new_work_dir
 
 
@@ -23,6 +24,24 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that only the steps of one operator read; they go once its result is stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.paths = spark, []
+
+    def stored(self, frame: DataFrame, name: str) -> DataFrame:
+        path = new_work_dir(self.spark, name)
+        self.paths.append(path)
+        frame.write.parquet(path)
+        return self.spark.read.schema(frame.schema).parquet(path)
+
+    def drop(self) -> None:
+        for path in self.paths:
+            delete_folder(self.spark, path)
+        self.paths.clear()
+
+
 BROADCAST_ROWS = 1_000_000
 
 

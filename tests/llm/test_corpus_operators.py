@@ -24,6 +24,7 @@ from ruletag.llm.packing import pack_documents, packing_plan
 from ruletag.llm.perplexity_filter import judge_quality, train
 from ruletag.llm.personal_data import find_personal_data, pattern_spans, redacted
 from ruletag.llm.quality_rules import apply_quality_rules
+from ruletag.llm.tables import WorkTables
 from ruletag.llm.web_archives import convert_archives, read_warc, write_warc
 
 WORDS = "the river ran past old stone houses while people walked slowly home under grey evening light near market".split()
@@ -183,7 +184,7 @@ def test_gram_probabilities_add_up(spark):
     for i in range(len(text) - 4):
         counts[text[i : i + 5]] += 1
     sums = defaultdict(float)
-    for r in train(spark.createDataFrame(list(counts.items()), "gram string, n long")).collect():
+    for r in train(spark.createDataFrame(list(counts.items()), "gram string, n long"), WorkTables(spark)).collect():
         sums[r.gram[:4]] += np.exp(r.log_p)
     # "d" never occurs and stands for all characters like it.
     assert len(sums) == 4**4 and all(abs(total - 1) < 1e-4 for total in sums.values())
