@@ -7,7 +7,8 @@ anti-join; of equal ones the smallest id stays. What remains is rendered with ro
 All of this happens on hashes: texts are shuffled once, and only those of conversations that stay.
 
 Turns are ordered by ``turn``, those with the same number by a hash of role and text; a repeated row
-counts once; null turns come first; null roles and texts render as empty. Rows without a conversation
+counts once; null turns come first; null roles and texts render as empty. Role markers inside a role or text
+are spaced out, as in ``<| im_end |>``, so that no text can forge a turn. Rows without a conversation
 id are left out. Long conversations are hashed and rendered in blocks of turns, so none has to fit one
 task: the result has one row per block, and its ``text`` joined in order of ``part`` is the conversation.
 Parts are numbered by turn number, so a number may be missing between two parts.
@@ -33,6 +34,11 @@ def _said(seed: str) -> Column:
     return F.xxhash64(F.lit(seed), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
 
 
+def _plain(part: str) -> Column:
+    """A role or text in which role markers have no effect."""
+    return F.regexp_replace(F.coalesce(part, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def prefix_hashes(turns: DataFrame, block: int = BLOCK_TURNS) -> DataFrame:
     """Per distinct turn its position ``_k`` (from 1) and the hashes of the conversation so far."""
     rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", _said("a").alias("_s1"), _said("b").alias("_s2")).distinct()
@@ -66,7 +72,7 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
 def format_conversations(turns: DataFrame, block: int = BLOCK_TURNS) -> DataFrame:
     """Maximal conversations as (conv_id, part, n_turns, text)."""
     kept = few_ids(maximal_conversations(stored(prefix_hashes(turns, block), "turn-prefixes")), "maximal-conversations")
-    rendered = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("")), F.lit("\n"), F.coalesce("text", F.lit("")), F.lit("<|im_end|>\n"))
+    rendered = F.concat(F.lit("<|im_start|>"), _plain("role"), F.lit("\n"), _plain("text"), F.lit("<|im_end|>\n"))
     rows = turns.select("conv_id", "turn", _said("a").alias("_s1"), _said("b").alias("_s2"), rendered.alias("line"))
     lines = F.sort_array(F.collect_set(F.struct("turn", "_s1", "_s2", "line")))
     return (

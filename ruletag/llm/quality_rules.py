@@ -97,7 +97,7 @@ def text_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
         F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
     )
-    kept = [c for c in documents.columns if c != text_col]
+    kept = [c for c in documents.columns if c not in (text_col, *RESULTS) and not c.startswith("_")]
     return documents.select(*kept, counts.alias("_counts")).select(
         *kept,
         F.col("_counts.words.n").alias("n_words"),
@@ -109,6 +109,7 @@ def text_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "base_failed", "kept")
 MEASURES = (
     Measure("symbol_share", "n_symbols", "word_chars", 0.04),
     Measure("repeat_share", "n_repeat_words", "n_words", 0.25),
@@ -149,6 +150,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """``documents`` without text, with counts, ``base_failed`` and ``kept``.
 
+    Columns of ``documents`` that have the name of a result, or start with ``_``, are left out.
+
     ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` percent of
     them repeated. ``kept``: not failed, and no measure above its group's fence.
     """

@@ -19,8 +19,9 @@ def word_features(words: list[str]) -> list[list[str]]:
     own = []
     for w in words:
         shape, digits = _shape(w), sum(c.isdigit() for c in w)
-        own.append([f"shape={shape[:20]}", f"short={re.sub(r'(.)\1+', r'\1', shape)[:20]}", f"digits={min(digits, 20)}", f"word={w.lower().strip('.,:;!?')[:20]}"])
-    edge = ["shape=", "short=", "digits=-1", "word="]
+        kinds = "".join(sorted(set(shape) - set(".,;:!?")))
+        own.append([f"shape={shape[:20]}", f"kinds={kinds[:8]}", f"size={min(len(w), 24) // 4}", f"short={re.sub(r'(.)\1+', r'\1', shape)[:20]}", f"digits={min(digits, 20)}", f"word={w.lower().strip('.,:;!?')[:20]}"])
+    edge = ["shape=", "kinds=", "size=0", "short=", "digits=-1", "word="]
     return [
         ["bias", *here, *(f"-1{f}" for f in before), *(f"+1{f}" for f in after)]
         for before, here, after in zip([edge, *own[:-1]], own, [*own[1:], edge], strict=True)
@@ -64,7 +65,7 @@ class SequenceTagger:
         return [[self.labels[x] for x in row[:n]] for row, n in zip(found, lengths, strict=True)]
 
 
-def train_tagger(rows: list[tuple[list[str], list[str]]], steps: int = 200, penalty: float = 0.02) -> SequenceTagger:
+def train_tagger(rows: list[tuple[list[str], list[str]]], steps: int = 100, penalty: float = 0.02) -> SequenceTagger:
     """Fit by gradient ascent on the penalised conditional likelihood of (words, labels) rows."""
     labels = sorted({OUTSIDE, *(x for _, own in rows for x in own)}, key=lambda x: (x != OUTSIDE, x))
     named = [word_features(words) for words, _ in rows]
@@ -82,20 +83,24 @@ def train_tagger(rows: list[tuple[list[str], list[str]]], steps: int = 200, pena
     gold_change = np.einsum("nta,ntb->ab", gold[:, :-1], gold[:, 1:])
     emission, change = np.zeros((len(features) + 1, k)), np.zeros((k, k))
     moments = [np.zeros_like(emission), np.zeros_like(change)]
+    going = inside[:, :, None]
     for _ in range(steps):
+        # Probabilities, scaled to sum up to 1 at each position, so that long lines don't vanish.
         score = emission[ids].sum(axis=2)
-        forward, backward = np.zeros((2, n, longest, k))
-        forward[:, 0] = score[:, 0]
+        local, moves = np.exp(score - score.max(axis=2, keepdims=True)), np.exp(change)
+        forward, backward = np.ones((2, n, longest, k))
+        forward[:, 0] = local[:, 0] / local[:, 0].sum(axis=1, keepdims=True)
         for t in range(1, longest):
-            step = np.logaddexp.reduce(forward[:, t - 1, :, None] + change, axis=1) + score[:, t]
-            forward[:, t] = np.where(inside[:, t, None], step, forward[:, t - 1])
+            step = (forward[:, t - 1] @ moves) * local[:, t]
+            forward[:, t] = np.where(going[:, t], step / step.sum(axis=1, keepdims=True), forward[:, t - 1])
         for t in range(longest - 2, -1, -1):
-            step = np.logaddexp.reduce(change + (score[:, t + 1] + backward[:, t + 1])[:, None, :], axis=2)
-            backward[:, t] = np.where(inside[:, t + 1, None], step, 0)
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)[:, None, None]
-        expected = np.exp(forward + backward - total) * inside[:, :, None]
-        pairs = forward[:, :-1, :, None] + change + (score[:, 1:] + backward[:, 1:])[:, :, None, :] - total[..., None]
-        expected_change = (np.exp(np.where(inside[:, 1:, None, None], pairs, -np.inf))).sum(axis=(0, 1))
+            step = (local[:, t + 1] * backward[:, t + 1]) @ moves.T
+            backward[:, t] = np.where(going[:, t + 1], step / step.sum(axis=1, keepdims=True), 1)
+        expected = forward * backward
+        expected = expected / expected.sum(axis=2, keepdims=True) * going
+        after = local[:, 1:] * backward[:, 1:]
+        total = np.einsum("nta,ab,ntb->nt", forward[:, :-1], moves, after, optimize=True)[:, :, None]
+        expected_change = moves * np.einsum("nta,ntb->ab", forward[:, :-1], after / total * going[:, 1:])
         slope = np.zeros_like(emission)
         np.add.at(slope, ids, (gold - expected)[:, :, None, :])
         slope[-1] = 0

@@ -8,8 +8,10 @@ SHA-1 digest of the payload (the body of an HTTP response, else the whole record
 
 Of records with equal payloads of at least ``min_bytes``, the one in the last file by name stays a
 response; the others become revisits that refer to it and hold no payload. A record cut short by
-the end of its file is kept and marked as truncated. Null or empty files have no records; content after a
-header line that can't be parsed is left out.
+the end of its file is kept and marked as truncated. Null or empty files have no records. Spaces inside a URL belong to
+it. Where no header line can be read, as after a wrong length, reading goes on at the next one; the bytes skipped are
+reported with the record that follows. Archives and WARC files may be compressed, as a whole
+or record by record. Equal files under one name give records with equal ids.
 """
 
 from __future__ import annotations
@@ -28,33 +30,60 @@ from ruletag.plans.workspace import new_work_dir
 
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 1000
+#: Size of the records that a task passes on together.
+BYTES_AT_ONCE = 8_000_000
 ARC_FIELDS = {
     b"1": ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"],
     b"2": ["URL", "IP-address", "Archive-date", "Content-type", "Result-code", "Checksum", "Location", "Offset", "Filename", "Archive-length"],
 }
-INDEX = {"path": pa.string(), "record_id": pa.string(), "uri": pa.string(), "date": pa.string(), "content_type": pa.string(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "truncated": pa.bool_()}
+INDEX = {"path": pa.string(), "record_id": pa.string(), "uri": pa.string(), "date": pa.string(), "content_type": pa.string(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "truncated": pa.bool_(), "skipped_bytes": pa.int64()}
 TYPES = {pa.string(): "string", pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary"}
 
 
-def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, bool]]:
-    """Header fields, content and whether it is cut short, for each record after the version block."""
-    fields, at = ARC_FIELDS[b"1"], 0
+def plain_content(content: bytes) -> bytes:
+    """The content of a file, decompressed if it is gzipped; each of its records may be a gzip member of its own."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    out = []
+    while content.startswith(b"\x1f\x8b"):
+        member = zlib.decompressobj(wbits=31)
+        try:
+            out.append(member.decompress(content))
+        except zlib.error:
+            break
+        content = member.unused_data.lstrip(b"\0")
+    return b"".join(out)
+
+
+def _header(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """Fields of a record's header line; the URL takes the spaces that are left over."""
+    values = line.rsplit(b" ", len(fields) - 1)
+    date = fields.index("Archive-date")
+    if len(values) != len(fields) or not values[-1].isdigit() or not re.fullmatch(rb"[0-9]{4,17}", values[date]) or b":" not in values[0]:
+        return None
+    return dict(zip(fields, (v.decode("utf-8", "replace") for v in values), strict=True))
+
+
+def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes, bool, int]]:
+    """Header fields, content, whether it is cut short, and bytes skipped before it, for each record after the version block."""
+    fields, at, skipped = ARC_FIELDS[b"1"], 0, 0
     while at < len(content):
         end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].strip()
-        at = end + 1 if end >= 0 else len(content)
+        end = len(content) if end < 0 else end
+        line, start, at = content[at:end].strip(), at, end + 1
         if not line:
             continue
-        values = line.split(b" ")
-        if line.startswith(b"filedesc://"):
+        version_block = line.startswith(b"filedesc://")
+        if version_block:
             fields = ARC_FIELDS.get(content[at : at + 1], fields)
-        elif len(values) != len(fields):
-            return
-        if not values[-1].isdigit():
-            return
-        stop = at + int(values[-1])
-        if not line.startswith(b"filedesc://"):
-            yield dict(zip(fields, (v.decode("utf-8", "replace") for v in values), strict=True)), content[at:stop], stop > len(content)
+        head = _header(line, ARC_FIELDS[b"1"] if version_block else fields)
+        if head is None:
+            skipped += end - start + 1
+            continue
+        stop = at + int(head["Archive-length"])
+        if not version_block:
+            yield head, content[at:stop], stop > len(content), skipped
+            skipped = 0
         at = stop
 
 
@@ -62,24 +91,32 @@ def payload_of(block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
 
 
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    kinds = [*INDEX.values(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names=names)
+
+
 def _converter(with_block: bool):
     names = [*INDEX, "block"][: len(INDEX) + with_block]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist(), strict=True):
-                for number, (head, block, truncated) in enumerate(arc_records(content or b"")):
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                rows, size, path = [], 0, path.as_py()
+                for number, (head, block, truncated, skipped) in enumerate(arc_records(plain_content(content.as_py() or b""))):
                     payload = payload_of(block)
                     digest = hashlib.sha1(payload).hexdigest()
                     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {number} {head['URL']} {digest}")
                     d = head["Archive-date"].ljust(14, "0")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
                     kind = "application/http;msgtype=response" if block.startswith(b"HTTP/") else head["Content-type"]
-                    rows.append((path, f"<urn:uuid:{name}>", head["URL"], date, kind, digest, len(payload), truncated, block)[: len(names)])
-            columns = list(zip(*rows, strict=True)) or [()] * len(names)
-            kinds = [*INDEX.values(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names=names)
+                    rows.append((path, f"<urn:uuid:{name}>", head["URL"], date, kind, digest, len(payload), truncated, skipped, block)[: len(names)])
+                    size += len(block) * with_block + 500
+                    if size >= BYTES_AT_ONCE:
+                        yield _batch(rows, names)
+                        rows, size = [], 0
+                yield _batch(rows, names)
 
     return convert
 
@@ -148,7 +185,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows = []
-            for head, block in warc_records(zlib.decompress(content.as_py(), wbits=47)):
+            for head, block in warc_records(plain_content(content.as_py())):
                 payload = payload_of(block)
                 rows.append((*(head.get(name) for name in WARC.values()), hashlib.sha1(payload).hexdigest(), len(payload)))
             columns = list(zip(*rows, strict=True)) or [()] * (len(WARC) + 2)
