@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -12,6 +13,18 @@ import pyarrow.compute as pc
 BYTES_AT_ONCE = 400_000
 
 
+@lru_cache(maxsize=1)
+def _trim():
+    """The C library's call that gives freed memory back to the system, where there is one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def release_memory() -> None:
+    """Return unused memory: a Python worker lives on for the tasks of later stages."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def text_runs(batch: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Consecutive slices of ``batch`` with their texts (null: empty), at most ``size`` bytes each or one text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -21,7 +34,7 @@ def text_runs(batch: pa.RecordBatch, column: str, size: int = BYTES_AT_ONCE) ->
         part = batch.slice(start, stop - start)
         yield part, [t or "" for t in part.column(column).to_pylist()]
         start, done = stop, int(ends[stop - 1])
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,10 @@ HELD_OUT = 4
 SLICE_CHARS = 32_000_000
 #: Distinct n-grams that a task counts before it passes them on.
 GRAMS_AT_ONCE = 1_000_000
+#: Runs of texts that are compressed as one, and how hard.
+PARTS_TOGETHER, PACK_LEVEL = 8, 6
+#: Slices whose n-grams one task merges before they are shuffled.
+SLICES_TOGETHER = 8
 #: Word scores are counted in steps of this size.
 STEP = 0.05
 
@@ -133,16 +137,29 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = GramCounts()
 
 
-def _compress(part: pa.RecordBatch, texts: list[str]) -> bytes:
+def _compress(parts: list[pa.RecordBatch]) -> bytes:
+    """Rows as a compressed Arrow stream; texts taken together compress better."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(part)
+    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", PACK_LEVEL))) as writer:
+        writer.write_table(pa.Table.from_batches(parts).combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, parts in _slices(batches, _compress):
-        yield pa.RecordBatch.from_arrays([pa.array([name] * len(parts), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "part"])
+    packed, waiting = [], []
+
+    def take(part: pa.RecordBatch, texts: list[str]) -> None:
+        waiting.append(part)
+        if len(waiting) >= PARTS_TOGETHER:
+            packed.append(_compress(waiting))
+            waiting.clear()
+
+    for name, _ in _slices(batches, take):
+        if waiting:
+            packed.append(_compress(waiting))
+        yield pa.RecordBatch.from_arrays([pa.array([name] * len(packed), pa.int64()), pa.array(packed, pa.binary())], names=["slice", "part"])
+        packed.clear()
+        waiting.clear()
 
 
 def _shorter(start: int, length: int) -> Column:
@@ -195,6 +212,11 @@ def word_scores(log_p: np.ndarray, codes: np.ndarray, bounds: np.ndarray, mean:
     return np.searchsorted(bounds, start, side="right") - 1, own
 
 
+def _runs(packed: pa.BinaryScalar) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    for batch in pa.ipc.open_stream(packed.as_buffer()):
+        yield from text_runs(batch, "text")
+
+
 def _scorer(mean: float):
     def score(parts: pa.Table, answers: pa.Table) -> pa.Table:
         grams = "".join(answers.column("gram").to_pylist()).encode("utf-32-le", "surrogatepass")
@@ -203,8 +225,8 @@ def _scorer(mean: float):
         hashes, log_p = np.append(hashes[order], np.uint64(0)), np.append(answers.column("log_p").to_numpy()[order], np.float32(0))
         out = []
         for packed in parts.column("part"):
-            for batch in pa.ipc.open_stream(packed.as_buffer()):
-                codes, bounds = code_points([START + (t or "") for t in batch.column("text").to_pylist()])
+            for batch, texts in _runs(packed):
+                codes, bounds = code_points([START + t for t in texts])
                 grams, whole = gram_hashes(codes), whole_grams(bounds)
                 at = np.searchsorted(hashes[:-1], grams)
                 if (hashes[at[whole]] != grams[whole]).any():
@@ -254,7 +276,8 @@ def judge_quality(
     tables = WorkTables(documents.sparkSession)
     asked = tables.stored(rows.mapInArrow(_ask, "slice long, gram string"), "asked-grams")
     counts = rows.join(learned, "_id", "left_semi").select("text").mapInArrow(_count, "gram string, n long")
-    counts = counts.union(asked.select("gram", F.lit(0).cast("long"))).groupBy("gram").agg(F.sum("n").alias("n"))
+    merged = asked.select("gram", F.lit(0).cast("long")).coalesce(len(asked.inputFiles()) // SLICES_TOGETHER + 1)
+    counts = counts.union(merged).groupBy("gram").agg(F.sum("n").alias("n"))
     model = train(counts, tables)
     mean = model.agg(-F.sum(F.col("n") * F.col("log_p")) / F.nullif(F.sum("n"), F.lit(0))).first()[0] or 0.0
 
@@ -272,7 +295,7 @@ def judge_quality(
     usual = steps.where("_lang IS NOT NULL").groupBy(F.col("_lang").alias("_l")).agg(usual.alias("_own"))
     first = (F.coalesce("_own", "_all", F.lit(0.0)) + margin / STEP).cast("int") + 2
     surprising = _sum(F.slice("_words", first, F.size("_words"))) / (_sum(F.col("_words")) + PRIOR_WORDS)
-    scores = scores.join(usual, F.col("_lang") == F.col("_l"), "left").join(F.broadcast(overall))
+    scores = scores.join(few_ids(usual, "usual-words"), F.col("_lang") == F.col("_l"), "left").join(F.broadcast(overall))
     scores = scores.select("_id", "_lang", "_score", surprising.alias("_share"))
 
     trusted = scores.join(judged, "_id", "left_semi")
@@ -282,7 +305,7 @@ def judge_quality(
     overall = trusted.agg(*(x.alias(f"_all{i}") for i, x in enumerate(limits)))
     most, most_words = (F.coalesce(f"_own{i}", f"_all{i}") for i in (0, 1))
     return (
-        scores.join(by_lang, F.col("_lang") == F.col("_l"), "left")
+        scores.join(few_ids(by_lang, "language-limits"), F.col("_lang") == F.col("_l"), "left")
         .join(F.broadcast(overall))
         .select(
             F.col("_id").alias(id_col),
