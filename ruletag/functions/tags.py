@@ -24,7 +24,7 @@ def raw_tokens(tags: Column) -> Column:
 
 def clean_tokens(tags: Column) -> Column:
     """Distinct tokens trimmed of ASCII spaces with empty ones dropped; null stays null."""
-    trimmed = F.regexp_replace(F.regexp_replace(tags, " *, *", ","), "^ +| +$", "")
+    trimmed = F.regexp_replace(F.regexp_replace(tags, " *, *", ","), r"^ +| +\z", "")
     return F.array_remove(F.array_distinct(F.split(trimmed, ",", -1)), "")
 
 

@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of tables.
 
 Each job takes a SparkSession and the folder holding the tables (``<folder>/<table>.parquet``:
-tag_catalog, user_docs, user_profile, policy_holders, user_mirror) and returns a
+tag_catalog, user_docs, user_profile and others that the job names) and returns a
 DataFrame. Jobs that write (profile runs, upserts, copies) write to a fresh folder under
 the session's checkpoint directory, never over their inputs, and return what they read
 back from the committed result.
@@ -31,7 +31,7 @@ from ruletag.operators.matching import (
     exact_matches,
     matches_with_unmatched,
     new_tag_sets,
-    range_bands,
+    number_matches,
 )
 from ruletag.operators.profiles import (
     holding_all,
@@ -43,8 +43,10 @@ from ruletag.operators.profiles import (
 )
 from ruletag.operators.profiles import profile_tags_long as profile_tags_long_op
 from ruletag.operators.refresh import refreshed_profile
+from ruletag.operators.sessions import session_figures, user_sessions, with_later_login
 from ruletag.operators.tag_sets import frequent_tag_sets as frequent_tag_sets_op
 from ruletag.plans import files
+from ruletag.plans.incremental import apply_changes
 from ruletag.plans.models import (
     AGE_BAND,
     AGE_BAND_REPLACE,
@@ -75,6 +77,8 @@ from ruletag.streaming.profile_upsert import profile_after_updates, stream_profi
 GENDER_MODEL_ID = 4
 AGE_MODEL_ID = 14
 SEGMENT_MODEL_ID = 101
+# Catalog models on visits, with the figure each of them bands.
+SESSION_FIGURES = {210: "sessions", 220: "minutes"}
 # Catalog models whose value rules are date bands.
 RANGE_MODEL_IDS = (14, 30, 35, 51)
 # Audience example: male users born in the 1980s.
@@ -423,6 +427,26 @@ def profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_commit(commit)
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gender and age tags kept right from a feed of changed documents; a tag goes with the last document behind it."""
+    store = _store(spark, folder, "incremental_refresh")
+    docs, changes = (_read(spark, folder, name) for name in ("user_docs", "doc_changes"))
+    return store.read_commit(apply_changes(spark, _catalog(spark, folder), docs, changes, store))
+
+
+def session_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Users tagged by number and mean length of their sessions, merged into the profile; visits before a login count."""
+    catalog = _read(spark, folder, "activity_catalog")
+    visits = _read(spark, folder, "visits").select("visit_id", "ts", "userId", "device_id")
+    figures = session_figures(user_sessions(with_later_login(visits)))
+    store = _store(spark, folder, "session_tags")
+    matches = None
+    for model_id, figure in SESSION_FIGURES.items():
+        found = number_matches(figures, figure, catalog_src.value_rules(catalog, model_id))
+        matches = found if matches is None else matches.union(found)
+    return store.read_commit(store.commit_snapshot(merged_profile(store.current(), new_tag_sets(matches))))
+
+
 def profile_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Tags each user gained or lost between the first and the third version of a profile."""
     store = ProfileStore(spark, new_work_dir(spark, "profile_version_diff"))
@@ -436,19 +460,20 @@ def profile_version_diff(spark: SparkSession, folder: str) -> DataFrame:
 def order_stats_models(spark: SparkSession, folder: str) -> DataFrame:
     """Customers tagged by their last order, number of orders and total spend."""
     cat = _read(spark, folder, "model_catalog")
-    money = "decimal(38,6)"
+    last, number, spend = (descriptor_for(cat, model_id) for model_id in (110, 120, 130))
+    price = F.coalesce(F.nanvl(F.col(spend.attribute_field).cast("double"), F.lit(0.0)), F.lit(0.0)).cast("decimal(28,6)")
+    # All three models read one table by one key, so it is aggregated once.
+    if {(d.source, d.key_field) for d in (number, spend)} != {(last.source, last.key_field)}:
+        raise ValueError("the order models must share their table and key")
+    orders = _read(spark, folder, last.source)
+    figures = orders.where(F.col(last.key_field).isNotNull()).groupBy(F.col(last.key_field).cast("bigint").alias("userId")).agg(
+        F.date_format(F.max(last.attribute_field), "yyyyMMdd").alias("last_order"),
+        F.count(F.lit(1)).alias("orders"),
+        F.round(F.sum(price), 2).alias("spend"),
+    )
     matches = None
-    for model_id, kind, figure in (
-        (110, "string", lambda c: F.date_format(F.max(c), "yyyyMMdd")),
-        (120, money, lambda c: F.count(F.lit(1))),
-        (130, money, lambda c: F.round(F.sum(F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).cast("decimal(28,6)")), 2)),
-    ):
-        d = descriptor_for(cat, model_id)
-        orders = read_source(spark, d, _tables(folder)).where(F.col(d.key_field).isNotNull())
-        figures = orders.groupBy(F.col(d.key_field).cast("bigint").alias("userId")).agg(figure(d.attribute_field).cast(kind).alias("_figure"))
-        bands = range_bands(catalog_src.value_rules(cat, model_id))
-        inside = F.col("_figure").between(F.col("_start").cast(kind), F.col("_end").cast(kind))
-        found = figures.join(bands, inside).select("userId", "tag")
+    for d, figure in ((last, "last_order"), (number, "orders"), (spend, "spend")):
+        found = number_matches(figures, figure, catalog_src.value_rules(cat, d.model_id))
         matches = found if matches is None else matches.union(found)
     store = ProfileStore(spark, new_work_dir(spark, "order_stats_models"))
     return store.read_commit(store.commit_snapshot(merged_profile(None, new_tag_sets(matches))))

@@ -103,6 +103,26 @@ def range_matches(
     return docs.join(bands.withColumn("_year", years), same_year & inside, how).select("userId", "tag")
 
 
+def magnitude(number: Column) -> Column:
+    """Digits before the decimal point (0 below 1, negative for negative numbers); never decreases as ``number`` grows."""
+    digits = F.length(F.floor(F.abs(number)).cast("string"))
+    size = F.when(F.abs(number) < 1, 0).otherwise(digits)
+    return F.when(number < 0, -size).otherwise(size)
+
+
+def number_matches(figures: DataFrame, figure: str, rules: DataFrame, kind: str = "decimal(38,6)") -> DataFrame:
+    """(userId, tag) for each row of ``figures`` whose figure lies between a rule's bounds, compared as numbers.
+
+    An equi-join on the magnitude, for which each band is repeated, comes before the comparison.
+    """
+    start, end = F.col("_start").cast(kind), F.col("_end").cast(kind)
+    bands = range_bands(rules).select("tag", start.alias("_from"), end.alias("_to")).where("_from <= _to")
+    bands = bands.withColumn("_size", F.explode(F.sequence(magnitude(F.col("_from")), magnitude(F.col("_to")))))
+    rows = figures.select("userId", F.col(figure).cast(kind).alias("_figure"))
+    inside = (F.col("_size") == magnitude(F.col("_figure"))) & F.col("_figure").between(F.col("_from"), F.col("_to"))
+    return rows.join(bands, inside).select("userId", "tag")
+
+
 def new_tag_sets(matches: DataFrame) -> DataFrame:
     """Per user: (userId, new) where new is the array of distinct matched tags (maybe empty)."""
     return matches.groupBy("userId").agg(F.collect_set("tag").alias("new"))

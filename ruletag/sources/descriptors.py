@@ -80,7 +80,7 @@ def descriptor_struct(rule: Column) -> Column:
         values["esNodes"].alias("esNodes"),
         values["esIndex"].alias("esIndex"),
         values["esType"].alias("esType"),
-        F.regexp_replace(values["esIndex"], "/_doc$", "").alias("source"),
+        F.regexp_replace(values["esIndex"], r"/_doc\z", "").alias("source"),
         F.transform(F.split(values["selectFields"], ",", -1), lambda f: F.trim(f)).alias("fields"),
         F.coalesce(_well_formed(rule), F.lit(False)).alias("valid"),
     )

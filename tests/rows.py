@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("tag_catalog", "user_docs", "user_profile", "policy_holders", "user_mirror")
+TABLES = ("tag_catalog", "user_docs", "user_profile", "policy_holders", "user_mirror", "model_catalog", "activity_catalog", "doc_changes", "visits", "orders")
 SQL_DIR = Path(__file__).resolve().parents[1] / "ruletag" / "sql"
 
 

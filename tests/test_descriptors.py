@@ -71,3 +71,10 @@ def test_catalog_descriptors_match_reference(spark, sf001):
         row = (r["inType"], r["esNodes"], r["esIndex"], r["esType"], r["source"],
                None if r["fields"] is None else tuple(r["fields"]), r["valid"])
         assert row == expected(m["rule"]), m["id"]
+
+
+def test_only_a_suffix_at_the_very_end_is_removed(spark):
+    rule = "inType=x##esNodes=x##esIndex={}##esType=x##selectFields=id"
+    rows = [(1, rule.format("i/_doc"), 4), (2, rule.format("i/_doc\n"), 4)]
+    found = source_descriptors(spark.createDataFrame(rows, "id long, rule string, level int")).collect()
+    assert {r[0]: r["source"] for r in found} == {1: "i", 2: "i/_doc\n"}
