@@ -24,6 +24,7 @@ from ruletag.functions.text import name_length as name_length_expr
 from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
 from ruletag.operators.latest import latest_per_key
+from ruletag.operators.linkage import clean_person, link_people
 from ruletag.operators.literal import literal_frame
 from ruletag.operators.mining import CODE_COLUMNS, GUEST_ID, cohort_segments, demographic_segments, infer_gender
 from ruletag.operators.matching import (
@@ -290,6 +291,13 @@ def profile_tag_names(spark: SparkSession, folder: str) -> DataFrame:
     return reports.profile_tag_names(_read(spark, folder, "user_profile"), _catalog(spark, folder))
 
 
+def audience_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated users that any two catalog tags reach together, in common or one without the other, from one stored sketch per tag."""
+    path = f"{new_work_dir(spark, 'audience_reach')}/sketches"
+    reports.tag_sketches(_read(spark, folder, "user_profile"), _catalog(spark, folder)).write.parquet(path)
+    return reports.pair_reach(spark.read.parquet(path))
+
+
 def model_tag_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Holders of each model's tags and their share of all stored profiles."""
     return reports.model_tag_shares(_read(spark, folder, "user_profile"), _catalog(spark, folder))
@@ -648,6 +656,31 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/segments")
 
 
+def linked_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The user each client lead is, with the probability; quality on a fifth of the known links saved beside it."""
+    leads, docs = _read(spark, folder, "client_leads"), _read(spark, folder, "user_docs")
+    sex = F.when(F.col("gender") == 1, "M").when(F.col("gender") == 2, "F")
+    users = docs.where(F.col("id").isNotNull() & (F.col("id") != GUEST_ID))
+    columns = [F.col(c) for c in ("birthday", "mobile", "email")]
+    users = users.select(F.col("id").alias("userId"), *clean_person(F.col("username"), *columns, sex)).distinct()
+    work = new_work_dir(spark, "linked_clients")
+    users.write.parquet(f"{work}/users")
+    # A fifth of the known links is searched like the unknown ones, to see how many come out right.
+    held_out = F.col("userId").isNotNull() & (F.pmod(F.xxhash64("lead_id"), F.lit(5)) == 0)
+    searched = leads.where(F.col("userId").isNull() | held_out).select("lead_id", *clean_person(F.col("name"), *columns, F.col("gender")))
+    link_people(searched, spark.read.parquet(f"{work}/users"), f"{work}/pairs").write.parquet(f"{work}/found")
+
+    links = spark.read.parquet(f"{work}/found").withColumnRenamed("userId", "_found")
+    both = leads.select("lead_id", "userId").join(links, "lead_id", "left")
+    right, wrong = F.count_if(F.col("userId") == F.col("_found")), F.count_if(F.col("userId") != F.col("_found"))
+    known, n_right, n_wrong = both.where(held_out).agg(F.count(F.lit(1)), right, wrong).first()
+    metrics = {"held_out": known, "found": n_right / known if known else None, "wrong": n_wrong / known if known else None}
+    log.info("of %d known links held out, %d were found and %d went to another user", known, n_right, n_wrong)
+    files.publish_text(spark, f"{work}/metrics.json", json.dumps(metrics))
+    given = F.col("userId").isNotNull()
+    return both.select("lead_id", F.coalesce("userId", "_found").alias("userId"), F.when(given, 1.0).otherwise(F.col("confidence")).alias("confidence"))
+
+
 def segment_tags_model(spark: SparkSession, folder: str) -> DataFrame:
     """Birth and registration cohorts mined from the latest documents, merged into the profile as catalog tags."""
     rules = catalog_src.value_rules(_read(spark, folder, "model_catalog"), SEGMENT_MODEL_ID)

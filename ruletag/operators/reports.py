@@ -7,7 +7,7 @@ its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.functions.tags import clean_tokens
@@ -168,3 +168,33 @@ def stale_model_tags(profile: DataFrame, latest_matches: DataFrame, model_tags:
     joined = per_user.join(current, "userId", "inner")
     stale = F.array_sort(F.array_except("_held", "_now"))
     return joined.select("userId", stale.alias("stale")).where(F.size("stale") > 0)
+
+
+def tag_sketches(profile: DataFrame, catalog: DataFrame, log_size: int = 14) -> DataFrame:
+    """(tag_id, users): a theta sketch of each catalog tag's users, of at most ``2 ** log_size`` hashes.
+
+    Sketches of parts of the users, merged by ``theta_union_agg``, are as good as one of all.
+    """
+    tags = catalog.select(F.col("id").cast("string").alias("tag_id")).distinct()
+    held = tags.join(profile_tags_long(profile), "tag_id", "left")
+    return held.groupBy("tag_id").agg(F.theta_sketch_agg("userId", log_size).alias("users"))
+
+
+def pair_reach(sketches: DataFrame, log_size: int = 14) -> DataFrame:
+    """(tag_a, tag_b, any_of, both_of, only_a) for all pairs of tags, estimated from their sketches alone.
+
+    The result has every pair of the catalog's tags by definition, so this join of one row per tag needs no key.
+    """
+    a = sketches.select(F.col("tag_id").alias("tag_a"), F.col("users").alias("_a"))
+    b = sketches.select(F.col("tag_id").alias("tag_b"), F.col("users").alias("_b"))
+    pairs = a.join(b, F.col("tag_a") < F.col("tag_b"))
+
+    def users(sketch: Column) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return pairs.select(
+        "tag_a", "tag_b",
+        users(F.theta_union("_a", "_b", log_size)).alias("any_of"),
+        users(F.theta_intersection("_a", "_b")).alias("both_of"),
+        users(F.theta_difference("_a", "_b")).alias("only_a"),
+    )
