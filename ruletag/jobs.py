@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ruletag.functions.dates import date_key as date_key_expr
+from ruletag.functions.tags import tag_text
 from ruletag.functions.text import increment_age as increment_age_expr
 from ruletag.functions.text import name_length as name_length_expr
 from ruletag.functions.text import upper_name as upper_name_expr
 from ruletag.operators import catalog_checks, reports
+from ruletag.operators.audiences import audience_members, contact_list
+from ruletag.operators.history import in_force
+from ruletag.operators.lapse import AHEAD_DAYS, DAY, lapse_risks, risk_quality, stayed_away
 from ruletag.operators.latest import latest_per_key
 from ruletag.operators.linkage import clean_person, link_people
 from ruletag.operators.literal import literal_frame
@@ -33,7 +37,10 @@ from ruletag.operators.matching import (
     matches_with_unmatched,
     new_tag_sets,
     number_matches,
+    range_matches,
 )
+from ruletag.operators.paths import session_actions, shared_paths
+from ruletag.operators.people import connected, device_links, person_tags
 from ruletag.operators.profiles import (
     holding_all,
     merged_profile,
@@ -44,7 +51,7 @@ from ruletag.operators.profiles import (
 )
 from ruletag.operators.profiles import profile_tags_long as profile_tags_long_op
 from ruletag.operators.refresh import refreshed_profile
-from ruletag.operators.sessions import session_figures, user_sessions, with_later_login
+from ruletag.operators.sessions import microseconds, session_figures, user_sessions, with_later_login
 from ruletag.operators.tag_sets import frequent_tag_sets as frequent_tag_sets_op
 from ruletag.plans import files
 from ruletag.plans.incremental import apply_changes
@@ -71,6 +78,7 @@ from ruletag.sources import catalog as catalog_src
 from ruletag.sources.descriptors import descriptor_for
 from ruletag.sources.descriptors import source_descriptors as source_descriptors_op
 from ruletag.sources.tables import CatalogTables, ParquetTables, is_missing_path, read_source
+from ruletag.streaming.activity_tags import profile_with_activity, stream_activity
 from ruletag.streaming.gender_tagging import stream_gender_tags
 from ruletag.streaming.keyed_copy import mirror_after_copy, stream_keyed_copy
 from ruletag.streaming.profile_upsert import profile_after_updates, stream_profile_updates
@@ -80,6 +88,8 @@ AGE_MODEL_ID = 14
 SEGMENT_MODEL_ID = 101
 # Catalog models on visits, with the figure each of them bands.
 SESSION_FIGURES = {210: "sessions", 220: "minutes"}
+ACTIVITY_MODEL_ID = 201
+LAPSE_MODEL_ID = 230
 # Catalog models whose value rules are date bands.
 RANGE_MODEL_IDS = (14, 30, 35, 51)
 # Audience example: male users born in the 1980s.
@@ -298,6 +308,48 @@ def audience_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reports.pair_reach(spark.read.parquet(path))
 
 
+def audience_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact lists of the gender and age audiences, each in its own folder, no number twice; users left out are counted beside them."""
+    audiences = _catalog(spark, folder).where(F.col("pid").isin(GENDER_MODEL_ID, AGE_MODEL_ID)).select("id")
+    docs = latest_per_key(_read(spark, folder, "user_docs").select("id", "mobile", "modified", "doc_id"), "id")
+    work = new_work_dir(spark, "audience_export")
+    audience_members(_read(spark, folder, "user_profile"), audiences, docs).write.parquet(f"{work}/members")
+    members = spark.read.parquet(f"{work}/members")
+    left_out = members.groupBy("tag_id").agg(F.count_if(F.col("mobile").isNull()).alias("left_out"))
+    left_out.write.parquet(f"{work}/left_out")
+    lists = contact_list(members)
+    lists.write.partitionBy("tag_id").parquet(f"{work}/lists")
+    return spark.read.schema(lists.schema).parquet(f"{work}/lists").select("tag_id", "mobile", "userId")
+
+
+def tags_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit of a known user with the gender and age tags of the user's document in force at that moment."""
+    catalog = _catalog(spark, folder)
+    gender, age = (descriptor_for(catalog, m.model_id) for m in (GENDER, AGE_BAND))
+    docs = _read(spark, folder, "user_docs").withColumn("at", microseconds(_read(spark, folder, "user_docs"), "modified"))
+    docs = docs.withColumnRenamed(gender.key_field, "userId")
+    visits = _read(spark, folder, "visits").where("userId IS NOT NULL").select("visit_id", "userId", "ts").distinct()
+    visits = visits.select("visit_id", "userId", microseconds(visits, "ts").alias("at"))
+    work = new_work_dir(spark, "tags_at_visit")
+    version = F.struct("at", "doc_id", gender.attribute_field, age.attribute_field)
+    found = in_force(visits, docs, "userId", version).select("visit_id", "userId", "version.*")
+    found.write.parquet(f"{work}/documents")
+    found = spark.read.parquet(f"{work}/documents")
+    matches = exact_matches(found, "visit_id", gender.attribute_field, catalog_src.value_rules(catalog, GENDER_MODEL_ID)).union(
+        range_matches(found, "visit_id", age.attribute_field, catalog_src.value_rules(catalog, AGE_MODEL_ID))
+    )
+    tags = new_tag_sets(matches).select(F.col("userId").alias("visit_id"), tag_text(F.col("new")).alias("tagsId"))
+    return found.join(tags, "visit_id", "left").select("visit_id", "userId", "doc_id", "tagsId")
+
+
+def visit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of actions that at least one in a hundred sessions contain, and how many of those sessions buy."""
+    visits = _read(spark, folder, "visits")
+    known = visits.where(F.col("userId").isNotNull() & (F.col("userId") != GUEST_ID))
+    rows = known.select("userId", microseconds(visits, "ts").alias("at"), "visit_id", "action").distinct()
+    return shared_paths(session_actions(rows), new_work_dir(spark, "visit_paths"))
+
+
 def model_tag_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Holders of each model's tags and their share of all stored profiles."""
     return reports.model_tag_shares(_read(spark, folder, "user_profile"), _catalog(spark, folder))
@@ -455,6 +507,21 @@ def session_tags(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_commit(store.commit_snapshot(merged_profile(store.current(), new_tag_sets(matches))))
 
 
+def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account with its person, known by shared devices, and the tags of all that person's accounts."""
+    visits, profile = _read(spark, folder, "visits"), _read(spark, folder, "user_profile")
+    uses = visits.where(F.col("userId").isNotNull() & (F.col("userId") != GUEST_ID)).select("device_id", "userId")
+    work = new_work_dir(spark, "person_profiles")
+    links = connected(device_links(uses), f"{work}/links").withColumnRenamed("node", "userId")
+    accounts = uses.select("userId").union(profile.where(F.col("userId") != GUEST_ID).select("userId")).distinct()
+    accounts.join(links, "userId", "left").select("userId", F.coalesce("root", "userId").alias("personId")).write.parquet(f"{work}/accounts")
+    accounts = spark.read.parquet(f"{work}/accounts")
+    tags = person_tags(profile_tags_long_op(profile), accounts)
+    persons = accounts.select("personId").distinct().join(tags, "personId", "left").select("personId", tag_text(F.col("tags")).alias("tagsId"))
+    persons.write.parquet(f"{work}/persons")
+    return accounts.join(spark.read.parquet(f"{work}/persons"), "personId").select("userId", "personId", "tagsId")
+
+
 def profile_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Tags each user gained or lost between the first and the third version of a profile."""
     store = ProfileStore(spark, new_work_dir(spark, "profile_version_diff"))
@@ -628,6 +695,19 @@ def streaming_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/profile")
 
 
+def expiring_activity_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile with tags for what users did in the last 14 days of the visits' stream; run, then restarted."""
+    work = new_work_dir(spark, "expiring_activity_tags")
+    table = VersionedTable(spark, f"{work}/actions")
+    rules = catalog_src.value_rules(_read(spark, folder, "activity_catalog"), ACTIVITY_MODEL_ID)
+    path = _tables(folder).path("visits")
+    schema = spark.read.parquet(path).schema
+    for _ in range(2):
+        stream_activity(spark, rules, path, schema, table, f"{work}/checkpoint")
+    profile_with_activity(table, _read(spark, folder, "user_profile")).write.parquet(f"{work}/profile")
+    return spark.read.parquet(f"{work}/profile")
+
+
 # -- mined tags ------------------------------------------------------------------------
 def _latest_docs_persisted(spark, folder, columns) -> DataFrame:
     docs = _read(spark, folder, "user_docs").select(*dict.fromkeys(["id", *columns, "modified", "doc_id"]))
@@ -681,6 +761,28 @@ def linked_clients(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("lead_id", F.coalesce("userId", "_found").alias("userId"), F.when(given, 1.0).otherwise(F.col("confidence")).alias("confidence"))
 
 
+def lapse_risk_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Users' risk to stay away for the next 30 days, with its tag; the profile with these tags and the quality on the last 30 days are saved."""
+    visits = _read(spark, folder, "visits")
+    end = visits.select(microseconds(visits, "ts").alias("at")).agg(F.max("at")).first()[0] or 0
+    visits = visits.where(F.col("userId").isNotNull() & (F.col("userId") != GUEST_ID)).select("userId", microseconds(visits, "ts").alias("at"))
+    work = new_work_dir(spark, "lapse_risk_tags")
+    before = end - AHEAD_DAYS * DAY
+    quality = risk_quality(lapse_risks(visits, before), stayed_away(visits, before))
+    log.info("lapse risk on the last %d days: %s", AHEAD_DAYS, quality)
+    files.publish_text(spark, f"{work}/metrics.json", json.dumps(quality))
+
+    lapse_risks(visits, end).write.parquet(f"{work}/risks")
+    risks = spark.read.parquet(f"{work}/risks")
+    rules = catalog_src.value_rules(_read(spark, folder, "activity_catalog"), LAPSE_MODEL_ID)
+    tags = number_matches(risks, "risk", rules)
+    store = _store(spark, folder, "lapse_risk_profile")
+    owned = rules.select(F.col("id").cast("string").alias("tag"), F.lit("visits").alias("source"))
+    present = risks.select("userId", F.lit("visits").alias("source"), F.lit(True).alias("listed"))
+    store.commit_snapshot(refreshed_profile(store.current(), tags, owned, present), {"model_id": LAPSE_MODEL_ID})
+    return risks.join(tags, "userId", "left").select("userId", "risk", F.col("tag").alias("tagsId"))
+
+
 def segment_tags_model(spark: SparkSession, folder: str) -> DataFrame:
     """Birth and registration cohorts mined from the latest documents, merged into the profile as catalog tags."""
     rules = catalog_src.value_rules(_read(spark, folder, "model_catalog"), SEGMENT_MODEL_ID)
