@@ -84,7 +84,8 @@ def near_words(counts: DataFrame, min_length: int) -> DataFrame:
     signed = counts.select("word", "n").mapInArrow(_sign(min_length // 2), "signature long, word string, n long")
     others = signed.select("signature", F.col("word").alias("other"), F.col("n").alias("other_n"))
     near = (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    pairs = signed.join(others, "signature").where(near).select("word", "n", "other", "other_n").distinct()
+    # Words have dozens of signatures each, which the size of their file doesn't tell: neither side may be broadcast.
+    pairs = signed.join(others.hint("merge"), "signature").where(near).select("word", "n", "other", "other_n").distinct()
     back = F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     return pairs.select(F.inline(F.array(F.struct("word", "n", "other", "other_n"), back)))
 

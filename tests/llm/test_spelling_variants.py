@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from ruletag.llm.spelling_variants import spelling_variants, text_words
+from ruletag.llm.spelling_variants import near_words, spelling_variants, text_words
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -49,6 +49,11 @@ def test_variants_equal_all_pairs(spark):
     assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in found} == want
 
 
+def test_signatures_are_not_broadcast(spark, capsys):
+    near_words(spark.createDataFrame([("letter", 9), ("letters", 5)], "word string, n long"), 6).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_no_words_give_no_variants(spark):
     assert spelling_variants(spark.createDataFrame([], "word string")).collect() == []
 
