@@ -29,13 +29,17 @@ FIRST_GUESS = {EQUAL: 0.8, NEAR: 0.05, DIFFERENT: 0.15}
 RANDOM_PAIRS = 1_000_000
 ROUNDS = 30
 LONGEST_TYPED = 24
+#: Keys that a person has, about.
+KEYS_EACH = 16
+#: Marks that a row of a bitmap holds, and the most rows of one (64 MB).
+MARKS, MOST_BITMAPS = 32_768, 16_384
 PLACEHOLDER_BIRTHDAY = "19700101"
 
 
 def clean_person(name: Column, birthday: Column, mobile: Column, email: Column, gender: Column) -> list[Column]:
     """The fields in one way of writing; placeholders, unreadable dates and empty values become null."""
     parts = [F.regexp_extract(birthday, r"^\s*(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?!\d)", i) for i in (1, 2, 3)]
-    day = F.concat(parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
+    day = F.when(parts[0] != "", F.concat(parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0")))
     digits = F.regexp_replace(mobile, "[^0-9]", "")
 
     def known(value: Column, *placeholders: str) -> Column:
@@ -70,6 +74,23 @@ def with_keys(people: DataFrame) -> DataFrame:
     return people.withColumn("key", F.explode(F.array_distinct(keys)))
 
 
+def likely_met(rows: DataFrame, others: DataFrame, column: str, n: int) -> DataFrame:
+    """``rows`` without most of those whose ``column`` has a value that ``others`` lack; none that meets another is lost.
+
+    The values of ``others``, about ``n``, are marked in a bitmap of bounded size, so that the rows left out needn't be shuffled.
+    """
+    bitmaps = min(16 * n // MARKS + 1, MOST_BITMAPS)
+    place = F.xxhash64(column)
+    bitmap, mark = F.pmod(place, F.lit(bitmaps)), F.shiftrightunsigned(place, 40) % MARKS
+    # Marks are brought together first: a bitmap from every task would be larger than they are.
+    marks = others.select(bitmap.alias("_bitmap"), mark.alias("_mark")).repartition("_bitmap")
+    marks = marks.groupBy("_bitmap").agg(F.bitmap_construct_agg("_mark").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (mark / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("getbit(_byte, _bit)")
+    met = rows.withColumn("_bitmap", bitmap).join(F.broadcast(marks), "_bitmap")
+    return met.withColumns({"_byte": byte, "_bit": (mark % 8).cast("int")}).where(marked == 1).select(*rows.columns)
+
+
 def outcomes() -> Column:
     """The outcomes of a pair, a letter per field; the second row's fields start with ``u_``."""
 
@@ -127,7 +148,8 @@ def link_people(leads: DataFrame, users: DataFrame, pairs_path: str, least: floa
     # Rows meet by a random number instead of a key.
     groups = n_leads * n_users // RANDOM_PAIRS + 1
     mixed = leads.withColumn("_g", F.pmod(F.xxhash64("lead_id"), F.lit(groups)))
-    random = mixed.join(others.withColumn("_g", F.pmod(F.xxhash64("userId", F.lit(1)), F.lit(groups))), "_g").select(outcomes().alias("outcomes"))
+    others = likely_met(others.withColumn("_g", F.pmod(F.xxhash64("userId", F.lit(1)), F.lit(groups))), mixed, "_g", n_leads)
+    random = mixed.join(others, "_g").select(outcomes().alias("outcomes"))
     by_chance = _shares({r[0]: r[1] for r in random.groupBy("outcomes").count().collect()}, start=0.5)
     for shares, field in zip(by_chance, FIELDS, strict=True):
         # Few random pairs are equal; how often they would be follows from the values' frequencies.
@@ -136,7 +158,10 @@ def link_people(leads: DataFrame, users: DataFrame, pairs_path: str, least: floa
         if total:
             shares[EQUAL] = squares / total**2
 
-    found = with_keys(leads).join(with_keys(users).select("key", "userId", *(F.col(f).alias(f"u_{f}") for f in FIELDS)), "key")
+    keyed = with_keys(leads)
+    others = likely_met(with_keys(users), keyed, "key", KEYS_EACH * n_leads).select("key", "userId", *(F.col(f).alias(f"u_{f}") for f in FIELDS))
+    # Rows have many keys each, which the size of their file doesn't tell: neither side may be broadcast.
+    found = keyed.join(others.hint("merge"), "key")
     found.select("lead_id", "userId", outcomes().alias("outcomes")).distinct().write.parquet(pairs_path)
     found = spark.read.parquet(pairs_path)
     odds = fit_odds({r[0]: r[1] for r in found.groupBy("outcomes").count().collect()}, by_chance, 1 / n_users)

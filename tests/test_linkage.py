@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from ruletag import jobs
-from ruletag.operators.linkage import clean_person, link_people
+from ruletag.operators.linkage import clean_person, likely_met, link_people
 
 FIELDS = ["name", "birthday", "mobile", "email", "gender"]
 
@@ -32,6 +32,21 @@ def test_people_are_found_despite_typing_errors(spark, tmp_path):
     assert all(r.lead_id == r.userId and 0.7 <= r.confidence <= 1 for r in found) and len(found) >= 190
 
 
+def test_unreadable_birthdays_are_unknown(spark):
+    days = ["unknown", "", "0000-00-00", "1970-01-01", None, "1984/5/31", "1984-05-31 10:00:00"]
+    rows = people(spark, [(i, None, day, None, None, None) for i, day in enumerate(days)], "lead_id").orderBy("lead_id").collect()
+    assert [r.birthday for r in rows] == [None] * 5 + ["19840531"] * 2
+
+
+def test_rows_that_meet_no_other_are_left_out_early(spark):
+    rows = spark.range(-40_000, 40_000).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    others = spark.range(-2000, 2000, 2).select(F.col("id").alias("key"))
+    left = likely_met(rows, others, "key", 2000)
+    assert left.columns == ["key", "name"] and left.join(others, "key").count() == 2000
+    assert left.count() < 12_000
+    assert likely_met(rows, others.limit(0), "key", 0).count() == 0
+
+
 def test_no_people(spark, tmp_path):
     none = people(spark, [], "lead_id")
     assert link_people(none, people(spark, [], "userId"), f"{tmp_path}/pairs").collect() == []
