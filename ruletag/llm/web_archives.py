@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruletag.llm.tables import stored
 from ruletag.plans.workspace import new_work_dir
 
 END = "\r\n\r\n"
@@ -130,7 +131,8 @@ def convert_archives(files: DataFrame, with_block: bool = True) -> DataFrame:
 def write_warc(files: DataFrame, min_bytes: int = 1000) -> str:
     """Write the records of ARC files as gzipped WARC files to a new folder, and return it."""
     index = convert_archives(files, with_block=False).select("path", "record_id", "uri", "date", "payload_digest", "payload_bytes")
-    index = index.where(F.col("payload_bytes") >= min_bytes)
+    # Read twice below; the archives are parsed for it once.
+    index = stored(index.where(F.col("payload_bytes") >= min_bytes), "archive-index")
     newest = index.groupBy("payload_digest").agg(F.max(F.struct("path", "record_id", "uri", "date")).alias("newest"), F.count(F.lit(1)).alias("_n"))
     revisits = index.join(newest.where("_n > 1"), "payload_digest").where("record_id != newest.record_id").select("record_id", "newest")
     records = convert_archives(files).join(revisits, "record_id", "left")

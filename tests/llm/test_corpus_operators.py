@@ -193,6 +193,20 @@ def test_gram_probabilities_add_up(spark):
     assert len(sums) == 4**4 and all(abs(total - 1) < 1e-4 for total in sums.values())
 
 
+def test_archives_are_parsed_once_for_their_index(spark):
+    # A made-up archive; its rows are counted as they are read.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    frame = spark.createDataFrame([Row(path="a.arc", content=arc_file("1", [("http://a", b"x" * 2000)]))], "path string, content binary")
+    write_warc(frame.mapInArrow(counted, frame.schema))
+    assert read.value == 2
+
+
 def test_language_id_on_held_out_rows(spark):
     rng = random.Random(6)
     german = "der fluss floss langsam durch die alte stadt und viele leute gingen abends nach hause".split()
