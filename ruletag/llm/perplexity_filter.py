@@ -94,8 +94,12 @@ class GramCounts:
         self.waiting, self.n_waiting = [], 0
 
     def texts(self) -> pa.Array:
-        """The n-grams as strings, in the order of ``hashes``."""
+        """The n-grams as strings, with the other columns in their order: sorted, as neighbours that begin alike compress well."""
         self.merge()
+        codes = self.grams.astype(np.uint64)
+        shift = np.uint64(21)
+        order = np.lexsort((codes[:, 3] << shift | codes[:, 4], (codes[:, 0] << shift | codes[:, 1]) << shift | codes[:, 2]))
+        self.hashes, self.counts, self.grams = self.hashes[order], self.counts[order], self.grams[order]
         sizes = (1 + (self.grams >= 0x80) + (self.grams >= 0x800) + (self.grams >= 0x10000)).sum(axis=1)
         ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         joined = self.grams.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
@@ -172,10 +176,11 @@ def train(counts: DataFrame, tables: WorkTables) -> DataFrame:
     The highest order uses the counts, each lower one the number of distinct characters seen
     before its n-grams; three discounts per order come from the counts of counts.
     """
-    orders = {ORDER: tables.stored(counts, f"grams-{ORDER}")}
+    steps = WorkTables(counts.sparkSession)
+    orders = {ORDER: steps.stored(counts, f"grams-{ORDER}")}
     for k in range(ORDER - 1, 0, -1):
         shorter = orders[k + 1].groupBy(_shorter(2, k).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
-        orders[k] = tables.stored(shorter, f"grams-{k}")
+        orders[k] = steps.stored(shorter, f"grams-{k}")
     few = None
     for k, grams in orders.items():
         own = grams.agg(F.lit(k).alias("k"), F.count_if(F.col("n") > 0).alias("all"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)))
@@ -194,12 +199,15 @@ def train(counts: DataFrame, tables: WorkTables) -> DataFrame:
         if k == 1:
             rows = orders[k].withColumn("lower", F.lit(1 / (sizes[1]["all"] + 1))).join(F.broadcast(orders[k].agg(*sums)))
         else:
-            rows = orders[k].withColumns({"context": _shorter(1, k - 1), "ending": _shorter(2, k - 1)})
-            rows = rows.join(orders[k].groupBy(_shorter(1, k - 1).alias("context")).agg(*sums), "context").join(p, "ending")
+            # Joined on parts of the n-gram, so that these aren't shuffled beside it.
+            contexts = orders[k].groupBy(_shorter(1, k - 1).alias("context")).agg(*sums)
+            rows = orders[k].join(contexts, _shorter(1, k - 1) == F.col("context")).join(p, _shorter(2, k - 1) == F.col("ending"))
         own = F.when(F.col("total") > 0, (n - off + F.col("spare") * F.col("lower")) / F.col("total")).otherwise(F.col("lower"))
         if k < ORDER:
             p = rows.select(F.col("gram").alias("ending"), own.alias("lower"))
-    return tables.stored(rows.select("gram", "n", F.log(own).cast("float").alias("log_p")), "gram-probabilities")
+    model = tables.stored(rows.select("gram", "n", F.log(own).cast("float").alias("log_p")), "gram-probabilities")
+    steps.drop()
+    return model
 
 
 def word_scores(log_p: np.ndarray, codes: np.ndarray, bounds: np.ndarray, mean: float) -> tuple[np.ndarray, np.ndarray]:

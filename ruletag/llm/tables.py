@@ -33,7 +33,7 @@ class WorkTables:
     def stored(self, frame: DataFrame, name: str) -> DataFrame:
         path = new_work_dir(self.spark, name)
         self.paths.append(path)
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def drop(self) -> None:

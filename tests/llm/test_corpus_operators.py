@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,13 +23,14 @@ from ruletag.llm.language_id import identify_languages
 from ruletag.llm.license_scan import TEMPLATES, scan_licenses
 from ruletag.llm.near_duplicates import near_duplicate_components
 from ruletag.llm.packing import pack_documents, packing_plan
-from ruletag.llm.perplexity_filter import judge_quality, train
+from ruletag.llm.perplexity_filter import GramCounts, judge_quality, train
 from ruletag.llm.personal_data import find_personal_data, labelled_lines, labelled_words, pattern_spans, redacted
 from ruletag.llm.quality_rules import apply_quality_rules
 from ruletag.llm.sequence_tagger import train_tagger
 from ruletag.llm.tables import WorkTables
 from ruletag.llm.shingles import word_hashes
 from ruletag.llm.web_archives import convert_archives, read_warc, write_warc
+from ruletag.plans.workspace import checkpoint_root
 
 WORDS = "the river ran past old stone houses while people walked slowly home under grey evening light near market".split()
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -193,6 +195,25 @@ def test_gram_probabilities_add_up(spark):
     assert len(sums) == 4**4 and all(abs(total - 1) < 1e-4 for total in sums.values())
 
 
+def test_grams_come_sorted_with_their_counts():
+    own = GramCounts()
+    own.add(["banana banana", "ананас 😀", ""])
+    own.add(["banana"])
+    grams = own.texts().to_pylist()
+    texts = ["\x02" * 4 + t for t in ("banana banana", "ананас 😀", "", "banana")]
+    expected = Counter(t[i : i + 5] for t in texts for i in range(len(t) - 4))
+    assert grams == sorted(expected) and own.counts.tolist() == [expected[g] for g in grams]
+
+
+def test_work_tables_of_training_are_deleted(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "ruletag"
+    tables = WorkTables(spark)
+    before = set(root.glob("grams-*"))
+    train(spark.createDataFrame([("abcde", 2), ("bcdea", 1)], "gram string, n long"), tables)
+    assert set(root.glob("grams-*")) == before and len(tables.paths) == 1
+    tables.drop()
+
+
 def test_archives_are_parsed_once_for_their_index(spark):
     # A made-up archive; its rows are counted as they are read.
     read = spark.sparkContext.accumulator(0)
